@@ -11,7 +11,14 @@ def build_session(app_name: str = "tillwatch", settings: Mapping[str, str] | Non
 
     Any other session works as well: no result depends on its time zone or ANSI mode.
     """
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.sql.adaptive.enabled": "true"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        # Split a hot join key even where the next step then needs a shuffle of its own.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Recording the Python line of every column expression costs more than planning the query.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 

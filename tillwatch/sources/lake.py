@@ -20,6 +20,10 @@ from tillwatch.sources.scratch import scratch_folder
 from tillwatch.sources.table import Table, folder_name, folder_value
 
 
+class MissingLayer(LookupError):
+    """A job needs a layer that the run does not have."""
+
+
 def require_run_id(run_id: str | None) -> str:
     """Return the run id, or fail if it is missing or unfit to name a folder."""
     if not run_id or not re.fullmatch(r"\w[\w.-]*", run_id):
@@ -60,7 +64,7 @@ class Lake:
         """A run's bronze, silver, funnel or fraud layer. Fails if it has not been built, as with a mistyped id."""
         layers = {"bronze": self.bronze, "silver": self.silver, "funnel": self.funnel_mart, "fraud": self.fraud_mart}
         if run_id not in layers[layer].runs():
-            raise LookupError(f"run {run_id} has no {layer} layer under {self.root}")
+            raise MissingLayer(f"run {run_id} has no {layer} layer under {self.root}")
         return layers[layer].read([run_id])
 
     def runs(self) -> list[str]:

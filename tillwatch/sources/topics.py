@@ -71,7 +71,6 @@ class FolderTopic:
     """Topic records kept as Parquet, for replays and for work without a broker."""
 
     path: str
-    name: str = EVENT_TOPIC
     files_per_batch: int | None = None
 
     def subscribe(self, spark: SparkSession) -> DataFrame:

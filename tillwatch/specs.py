@@ -8,9 +8,15 @@ of another statement.
 from pathlib import Path
 from string import Template
 
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def spec_names() -> list[str]:
+    """The names of all statements."""
+    return sorted(_FILES)
+
 
 def spec_sql(name: str) -> str:
     """Return the statement of that name, with the statements that it builds on filled in."""
-    (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
-    template = Template(path.read_text(encoding="utf-8"))
+    template = Template(_FILES[name].read_text(encoding="utf-8"))
     return template.substitute({other: f"(\n{spec_sql(other)})" for other in template.get_identifiers()})
