@@ -13,6 +13,8 @@ def build_session(app_name: str = "tillwatch", settings: Mapping[str, str] | Non
     """
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        # Unlike Spark's default, these timestamps have statistics to skip by, and other engines read them as instants.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.sql.adaptive.enabled": "true",
         # Split a hot join key even where the next step then needs a shuffle of its own.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
