@@ -13,6 +13,7 @@ from tests.rows import DAY, at, event, frame, payload, record, topic_record
 from tillwatch.events import FUNNEL_STEPS
 from tillwatch.sources import schemas
 from tillwatch.sources.datasets import dataset_path
+from tillwatch.sources.scratch import materialize
 
 RUN_STARTS = {"0070": 0, "20260308_01": 1, "late run: 3": 9}
 USERS = ["user_1"] * 6 + ["user_2", "User_2", "user_2 ", "", "7", "user_3_old", f"user_{10**25 + 2}", 'a,"b"\n', "é", "😀", "ｚ"]
@@ -37,7 +38,7 @@ def write_awkward_tables(spark: SparkSession, folder: str, seed: int = 11) -> No
     }
     for name, (rows, schema) in tables.items():
         random.shuffle(rows)
-        frame(spark, rows, schema).repartition(3).write.parquet(dataset_path(folder, name))
+        materialize(frame(spark, rows, schema).repartition(3), dataset_path(folder, name))
 
 
 def _event(random: Random, run_id: str, event_id: str) -> dict:

@@ -7,6 +7,7 @@ from tillwatch.events import PURCHASE, USER
 from tillwatch.functions.measures import ratio
 from tillwatch.functions.shop import home_country, is_step
 from tillwatch.operators.joins import broadcast_if_small
+from tillwatch.operators.keys import key_bucket
 
 
 def purchases_away_from_home(events: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def heavy_accounts(events: DataFrame, min_percent: float = 1, buckets: int = 409
     def is_heavy(count: str) -> Column:
         return F.col(count) * 100 >= F.col("run_events") * min_percent
 
-    hashed = events.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
+    hashed = events.withColumn("bucket", key_bucket(["user_id"], buckets))
     heavy_buckets = (
         hashed.groupBy("run_id", "bucket")
         .count()

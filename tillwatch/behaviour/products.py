@@ -9,7 +9,7 @@ from tillwatch.events import CART, EVENT_ORDER, PURCHASE, SESSION, STEP_LABELS,
 from tillwatch.functions.measures import holds, money_total, ratio
 from tillwatch.functions.shop import is_step, purchase_amount
 from tillwatch.functions.times import micros, time_bucket
-from tillwatch.operators.joins import broadcast_if_small
+from tillwatch.operators.joins import broadcast_if_small, join_by_hash
 from tillwatch.operators.timeline import Timeline, accumulate
 
 USER_PRODUCT = (*USER, "product_id")
@@ -68,7 +68,7 @@ def abandoned_carts(events: DataFrame, wait: timedelta = timedelta(hours=24)) ->
     added_at = F.unix_micros("last_added_at")
     bought = (F.col("last_in_bucket") >= added_at) | (F.col("first_in_next") <= added_at + span)
     return (
-        carts.join(purchases, [*USER_PRODUCT, "bucket"], "left")
+        join_by_hash(carts, purchases, [*USER_PRODUCT, "bucket"], "left")
         .where(~holds(bought))
         .join(broadcast_if_small(run_ends), "run_id")
         .withColumn("wait_complete", F.col("run_end") >= added_at + span)

@@ -9,6 +9,7 @@ from tillwatch.events import EVENT, EVENT_ORDER, SESSION, SESSION_TIMEOUT, USER
 from tillwatch.functions.measures import money_total
 from tillwatch.functions.shop import purchase_amount, step_counts
 from tillwatch.functions.times import micros
+from tillwatch.operators.keys import KEY_HASH, with_key_hash
 from tillwatch.operators.spans import with_span
 from tillwatch.operators.timeline import Timeline, count_neighbours
 
@@ -45,7 +46,8 @@ def summarise_sessions(events: DataFrame) -> DataFrame:
     """One row per sent session: its span, entry and exit, events per step, products and revenue."""
     place = F.struct(*EVENT_ORDER, "event_type")
     first, last = F.min(place), F.max(place)
-    return events.groupBy(*SESSION).agg(
+    sessions = with_key_hash(events, SESSION).groupBy(KEY_HASH, *SESSION)
+    return sessions.agg(
         first["event_time"].alias("session_start"),
         last["event_time"].alias("session_end"),
         first["event_type"].alias("entry_type"),
@@ -53,4 +55,4 @@ def summarise_sessions(events: DataFrame) -> DataFrame:
         *step_counts(),
         F.count_distinct("product_id").alias("product_count"),
         money_total(purchase_amount()).alias("revenue"),
-    )
+    ).drop(KEY_HASH)

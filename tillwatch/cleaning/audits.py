@@ -42,10 +42,11 @@ def redeliveries(bronze: DataFrame) -> DataFrame:
     version = F.xxhash64(*EVENT_FIELDS, *(F.col(name).isNull() for name in EVENT_FIELDS)).alias("version")
     deliveries = materialize(valid_deliveries(bronze).select(*EVENT, *DELIVERY_RANK, version))
     # Most events come once. A plain count sets them aside before the costlier distinct counts.
-    repeated = deliveries.groupBy(*EVENT).count().where(F.col("count") > 1)
+    event = ["event_id", "run_id"]
+    repeated = deliveries.groupBy(event).count().where(F.col("count") > 1)
     kept_at = F.max(F.struct(*DELIVERY_RANK))["kafka_timestamp"]
     return (
-        deliveries.join(repeated, list(EVENT), "left_semi")
+        deliveries.join(repeated, event, "left_semi")
         .distinct()
         .groupBy(*EVENT)
         .agg(

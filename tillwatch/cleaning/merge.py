@@ -1,7 +1,6 @@
 """Working out what newly ingested records change in existing silver."""
 
 from dataclasses import dataclass
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -10,8 +9,9 @@ from pyspark.sql import functions as F
 from tillwatch.cleaning.silver import DELIVERY_RANK, to_silver
 from tillwatch.events import EVENT, PURCHASE, RUN_DAY, USER
 from tillwatch.functions.shop import is_step
-from tillwatch.operators.joins import INSERTED, UPDATED
+from tillwatch.operators.joins import INSERTED, UPDATED, join_by_hash
 from tillwatch.sources.scratch import materialize
+from tillwatch.sources.table import Partition
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,10 @@ class SilverDelta:
 
     @classmethod
     def between(cls, stored: DataFrame, bronze: DataFrame) -> "SilverDelta":
-        """Clean `bronze` and keep the events that are unknown or rank strictly above their stored row."""
+        """Clean `bronze` and keep the events that are unknown or rank strictly above their stored row.
+
+        The changes get the columns of `stored`, so a job that needs few of them should pass no more.
+        """
         rank = F.struct(*DELIVERY_RANK)
         known = stored.select(
             *EVENT, rank.alias("stored_rank"), F.struct("event_date", "event_type", "user_id").alias("replaced")
@@ -45,18 +48,18 @@ class SilverDelta:
 
     def merged(self) -> DataFrame:
         """Silver as it is after the merge."""
-        return self.stored.join(self.replaced_rows(), list(EVENT), "left_anti").unionByName(self.new_rows())
+        return join_by_hash(self.stored, self.replaced_rows(), EVENT, "left_anti").unionByName(self.new_rows())
 
-    def with_actions(self, merged: DataFrame) -> DataFrame:
-        """Add to merged silver the `merge_action` of each event: inserted, updated or kept."""
+    def actions(self) -> DataFrame:
+        """The `merge_action` of each changed event: inserted or updated."""
         action = F.when(F.col("replaced").isNull(), INSERTED).otherwise(UPDATED)
-        actions = self.changes.select(*EVENT, action.alias("merge_action"))
-        return merged.join(actions, list(EVENT), "left").fillna({"merge_action": "kept"})
+        return self.changes.select(*EVENT, action.alias("merge_action"))
 
     @cached_property
-    def days(self) -> list[tuple[str, date]]:
+    def days(self) -> list[Partition]:
         """The run and date of each day that gains, loses or changes an event."""
-        return sorted(tuple(day) for day in self._both_sides().select(*RUN_DAY).distinct().collect())
+        days = self._both_sides().select(*RUN_DAY).distinct().collect()
+        return sorted((run_id, day.isoformat()) for run_id, day in days)
 
     @property
     def run_ids(self) -> list[str]:

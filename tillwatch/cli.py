@@ -18,12 +18,27 @@ from tillwatch.funnel.mart import latest_funnel
 from tillwatch.plans import compaction, exports, history, layers, previews, refresh
 from tillwatch.plans.run import STAGES, process_run, summarise_run
 from tillwatch.session import build_session
+from tillwatch.sources import schemas
+from tillwatch.sources.datasets import stream_parquet
 from tillwatch.sources.lake import Lake, MissingLayer, require_run_id
+from tillwatch.sources.scratch import materialize
 from tillwatch.sources.topics import FolderTopic, KafkaTopic, Topic
-from tillwatch.streaming.ingest import start_ingest
+from tillwatch.streaming import corrections, counters
+from tillwatch.streaming.ingest import start_ingest, start_silver
 
 _SHOWN_ROWS = 100
 
+# The live tables: what starts each stream, and the schema of its input.
+_STREAMS = {
+    "silver": (start_silver, schemas.RAW_EVENTS),
+    "funnel": (counters.start_funnel, schemas.CLEAN_EVENTS),
+    "traffic": (counters.start_traffic, schemas.CLEAN_EVENTS),
+    "bursts": (counters.start_bursts, schemas.CLEAN_EVENTS),
+    "alerts": (corrections.start_alerts, schemas.CLEAN_EVENTS),
+    "sessions": (corrections.start_sessions, schemas.CLEAN_EVENTS),
+    "carts": (corrections.start_cart_conversions, schemas.CLEAN_EVENTS),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run one command."""
@@ -49,6 +64,13 @@ def _ingest(args: Namespace) -> None:
     start_ingest(_lake(args), args.run_id, _topic(args), args.every).awaitTermination()
 
 
+def _follow(args: Namespace) -> None:
+    """Keep a live table current from a folder to which Parquet files are added, until stopped."""
+    lake = _lake(args)
+    start, schema = _STREAMS[args.table]
+    start(lake, stream_parquet(lake.spark, args.source, schema, args.files_per_batch), args.every).awaitTermination()
+
+
 def _build(args: Namespace) -> None:
     """Take a run from the topic to both marts, or repeat some of the stages."""
     topic = _topic(args) if "bronze" in args.stages else None
@@ -119,6 +141,13 @@ def _export(args: Namespace) -> None:
     exports.export_all(lake, exports.Snapshots(exports.catalog_of(lake, args.runs), args.start_date), args.export_dir)
 
 
+def _sql(args: Namespace) -> None:
+    """Run a Spark SQL statement over the lake's tables, such as clean_events, funnel_mart and fraud_mart."""
+    lake = _lake(args)
+    lake.create_views()
+    _deliver("Result", lake.spark.sql(args.statement), args.output)
+
+
 def _list_queries(_args: Namespace) -> None:
     """List the named queries."""
     for name, query in named_queries().items():
@@ -127,11 +156,14 @@ def _list_queries(_args: Namespace) -> None:
 
 def _query(args: Namespace) -> None:
     """Run a named query over a folder of input tables."""
-    result = named_queries()[args.name](build_session(), args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(args.name, named_queries()[args.name](build_session(), args.data_dir), args.output)
+
+
+def _deliver(title: str, rows: DataFrame, output: str | None) -> None:
+    if output:
+        materialize(rows, output)
     else:
-        _show(args.name, result)
+        _show(title, rows)
 
 
 def _show(title: str, rows: DataFrame) -> None:
@@ -175,6 +207,13 @@ def _topic_options(parser: ArgumentParser) -> None:
 
 def _trigger_options(parser: ArgumentParser) -> None:
     parser.add_argument("--every", default="10 seconds", help="time between batches; default: %(default)s")
+    parser.add_argument("--once", dest="every", action="store_const", const=None, help="take what is there, then stop")
+
+
+def _stream_options(parser: ArgumentParser) -> None:
+    parser.add_argument("table", choices=_STREAMS)
+    parser.add_argument("--source", required=True, help="bronze rows for silver, clean events for all other tables")
+    parser.add_argument("--files-per-batch", type=int, help="default: all new files")
 
 
 def _stage_options(parser: ArgumentParser) -> None:
@@ -205,11 +244,19 @@ def _export_options(parser: ArgumentParser) -> None:
 def _query_options(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=named_queries(), metavar="name", help="see the command `queries`")
     parser.add_argument("data_dir", help="folder with clean_events.parquet and the other input tables")
+
+
+def _sql_options(parser: ArgumentParser) -> None:
+    parser.add_argument("statement")
+
+
+def _output_options(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="a new folder for the result as Parquet; without it, rows are shown")
 
 
 _COMMANDS = {
     "ingest": (_ingest, [_run_options, _topic_options, _trigger_options]),
+    "follow": (_follow, [_lake_options, _stream_options, _trigger_options]),
     "build": (_build, [_run_options, _topic_options, _stage_options, _rule_options]),
     "refresh": (_refresh, [_run_options, _rule_options]),
     "quarantine": (_quarantine, [_run_options]),
@@ -221,6 +268,7 @@ _COMMANDS = {
     "country-flow": (_country_flow, [_run_options]),
     "preview": (_preview, [_run_options, _layer_options]),
     "export": (_export, [_lake_options, _export_options]),
+    "sql": (_sql, [_lake_options, _sql_options, _output_options]),
     "queries": (_list_queries, []),
-    "query": (_query, [_query_options]),
+    "query": (_query, [_query_options, _output_options]),
 }

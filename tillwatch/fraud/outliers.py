@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillwatch.events import EVENT_ORDER
 from tillwatch.functions.measures import ratio
 from tillwatch.functions.shop import purchase_amount
+from tillwatch.operators.joins import broadcast_if_small
+from tillwatch.operators.keys import is_busy_key
 from tillwatch.operators.ranking import first_rows
 from tillwatch.operators.timeline import SLICE, Timeline, before
 from tillwatch.sources.scratch import materialize
@@ -14,13 +16,17 @@ from tillwatch.sources.scratch import materialize
 def amount_outliers(events: DataFrame, min_history: int = 5, z_limit: float = 3.0) -> DataFrame:
     """The purchases more than `z_limit` standard deviations above the mean of all the user's earlier ones.
 
-    Runs are pooled, and an event in several runs counts once, as in the greatest of them. A history has
-    two parts, the earlier slices of time and the start of the purchase's own. Their means and squared
-    deviations are combined directly, which stays accurate where sums of squares would cancel.
+    Runs are pooled, and an event in several runs counts once, as in the greatest of them. A busy user's
+    history has two parts, the earlier slices of time and the start of the purchase's own. Their means and
+    squared deviations are combined directly, which stays accurate where sums of squares would cancel.
     """
-    purchases = materialize(Timeline(("user_id",)).with_slice(_pooled_purchases(events)))
-    nearby = before(Window.partitionBy("user_id", SLICE).orderBy(*EVENT_ORDER))
-    parts = purchases.join(_earlier_slices(purchases), ["user_id", SLICE]).withColumns(
+    timeline = Timeline(("user_id",))
+    purchases = materialize(_pooled_purchases(events))
+    busy = is_busy_key(purchases, timeline.keys)
+    sliced = timeline.with_slice(purchases, only=busy)
+    with_earlier = sliced.join(broadcast_if_small(_earlier_slices(sliced.where(busy))), ["user_id", SLICE], "left")
+    nearby = before(timeline.in_slice)
+    parts = timeline.by_slice(with_earlier).withColumns(
         {
             "near_count": F.count("*").over(nearby),
             "near_mean": F.avg("amount").over(nearby),
@@ -30,7 +36,7 @@ def amount_outliers(events: DataFrame, min_history: int = 5, z_limit: float = 3.
         }
     )
 
-    far, near = F.col("far_count"), F.col("near_count")
+    far, near = _or_zero(F.col("far_count")), F.col("near_count")
     count = far + near
     mean = ratio(_or_zero(far * F.col("far_mean")) + _or_zero(near * F.col("near_mean")), count)
     between_parts = ratio((F.col("near_mean") - F.col("far_mean")) ** 2 * far * near, count)
@@ -77,7 +83,7 @@ def _earlier_slices(purchases: DataFrame) -> DataFrame:
     return slices.withColumn("origin", F.first("mean").over(in_order)).select(
         "user_id",
         SLICE,
-        _or_zero(total).alias("far_count"),
+        total.alias("far_count"),
         (F.col("origin") + shift / total).alias("far_mean"),
         squares.alias("far_squares"),
         F.min("low").over(earlier).alias("far_low"),

@@ -1,16 +1,25 @@
 """Fraud queries over a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.events import EVENT
+from tillwatch.events import EVENT, PURCHASE
 from tillwatch.fraud import casework, countries, outliers, reports, rings, rules, trends, tuning, velocity
+from tillwatch.functions.shop import is_step
 from tillwatch.plans import layers
 from tillwatch.sources.datasets import read_dataset, read_silver
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.scratch import materialize
 
 
+def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases of all runs: who bought what, for how much and from where."""
+    bought = read_silver(spark, data_dir).where(is_step(PURCHASE))
+    return bought.select(*EVENT, "event_date", "event_time", "user_id", "session_id", "product_id", "amount", "country")
+
+
 def purchase_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the rules see: each purchase with the time and country of the user's purchase before."""
     return rules.purchase_history(read_silver(spark, data_dir)).select(
@@ -25,24 +34,24 @@ def purchase_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_alerts(spark: SparkSession, data_dir: str, rule_names: Sequence[str] = rules.RULE_NAMES) -> DataFrame:
     """The alerts of all three rules straight from silver, without storing them or stamping a build time."""
-    return rules.raise_alerts(read_silver(spark, data_dir)).drop("detected_at")
+    return rules.raise_alerts(read_silver(spark, data_dir), rule_names=rule_names).drop("detected_at")
 
 
 def fraud_short_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for purchases within 300 seconds of the one before."""
-    return fraud_alerts(spark, data_dir).where(F.col("rule_name") == rules.SHORT_TIME)
+    return fraud_alerts(spark, data_dir, [rules.SHORT_TIME])
 
 
 def fraud_high_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for purchases of 480 or more."""
-    return fraud_alerts(spark, data_dir).where(F.col("rule_name") == rules.HIGH_AMOUNT)
+    return fraud_alerts(spark, data_dir, [rules.HIGH_AMOUNT])
 
 
 def fraud_country_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for purchases from another country than the one before."""
-    return fraud_alerts(spark, data_dir).where(F.col("rule_name") == rules.COUNTRY_CHANGED)
+    return fraud_alerts(spark, data_dir, [rules.COUNTRY_CHANGED])
 
 
 def fraud_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The three purchase rules and the alerts they raise."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -50,7 +51,7 @@ class FraudRules:
             COUNTRY_CHANGED: F.lit(True),
         }[rule_name]
 
-    def findings(self) -> Column:
+    def findings(self, rule_names: Sequence[str] = RULE_NAMES) -> Column:
         """An array with a struct of rule_name, severity and evidence for each rule, null where it is not met."""
         facts = {
             SHORT_TIME: ["gap_sec"],
@@ -65,7 +66,8 @@ class FraudRules:
                 F.format_string(EVIDENCE_FORMATS[name], *facts[name]).alias("evidence"),
             )
 
-        return F.array(*(F.when(met, finding(name)) for name, met in self.conditions().items()))
+        met = self.conditions()
+        return F.array(*(F.when(met[name], finding(name)) for name in rule_names))
 
 
 DEFAULT_RULES = FraudRules()
@@ -97,13 +99,17 @@ def flag_purchases(events: DataFrame, rules: FraudRules = DEFAULT_RULES) -> Data
     return flagged.withColumn("alert_count", sum(F.col(name).cast("long") for name in RULE_NAMES))
 
 
-def raise_alerts(events: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
+def raise_alerts(
+    events: DataFrame, rules: FraudRules = DEFAULT_RULES, rule_names: Sequence[str] = RULE_NAMES
+) -> DataFrame:
     """The rows of the fraud mart: one alert per purchase and rule met, from a single pass over the purchases.
 
     The `alert_id` depends only on the event, its time and the rule, so it survives rebuilds.
     """
     identity = F.concat_ws("||", "event_id", "rule_name", utc_clock("event_time").cast("string"))
-    alerts = purchase_history(events).select("*", F.inline(rules.findings())).where(F.col("rule_name").isNotNull())
+    # The amount rule alone does not look back, and so needs no shuffle.
+    purchases = events.where(is_step(PURCHASE)) if set(rule_names) == {HIGH_AMOUNT} else purchase_history(events)
+    alerts = purchases.select("*", F.inline(rules.findings(rule_names))).where(F.col("rule_name").isNotNull())
     return alerts.select(
         "run_id",
         F.sha2(identity, 256).alias("alert_id"),

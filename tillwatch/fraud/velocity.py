@@ -5,12 +5,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.events import EVENT, PURCHASE, USER
+from tillwatch.events import EVENT, EVENT_ORDER, PURCHASE, USER
 from tillwatch.fraud.rules import purchase_history
 from tillwatch.functions.shop import is_step
 from tillwatch.functions.times import micros
+from tillwatch.operators.keys import is_busy_key
 from tillwatch.operators.spans import activity_buckets, merge_buckets
 from tillwatch.operators.timeline import Timeline, accumulate
+from tillwatch.sources.scratch import materialize
 
 # Windows include both ends, so a purchase leaves them one microsecond after their length has passed.
 _LEAVES_5M = timedelta(minutes=5, microseconds=1)
@@ -27,9 +29,13 @@ def recent_activity(events: DataFrame) -> DataFrame:
     everything is booked once when it enters a window and once when it leaves, and the bookings are summed
     in time order.
     """
-    ledger = _purchase_bookings(events).unionByName(_country_bookings(events), allowMissingColumns=True)
-    balances = accumulate(ledger, Timeline(USER, ("booked_at",)), dict.fromkeys(_COUNTERS, F.sum))
-    return balances.where("is_purchase").select(
+    purchases = materialize(
+        events.where(is_step(PURCHASE)).select(*USER, *EVENT_ORDER, "event_type", "amount", "country")
+    )
+    ledger = _purchase_bookings(purchases).unionByName(_country_bookings(purchases), allowMissingColumns=True)
+    timeline, busy = Timeline(USER, ("booked_at",)), is_busy_key(purchases, USER)
+    balances = accumulate(ledger, timeline, dict.fromkeys(_COUNTERS, F.sum), busy)
+    return purchase_history(balances.where("is_purchase")).select(
         *EVENT,
         "user_id",
         "event_time",
@@ -49,20 +55,20 @@ def _booking(time: str, after: timedelta, is_purchase: bool = False, **changes:
     )
 
 
-def _purchase_bookings(events: DataFrame) -> DataFrame:
+def _purchase_bookings(purchases: DataFrame) -> DataFrame:
     amount = F.coalesce("amount", F.lit(0.0))
     bookings = F.array(
         _booking("event_time", timedelta(0), is_purchase=True, purchases_5m=1, purchases_24h=1, amount_24h=amount),
         _booking("event_time", _LEAVES_5M, purchases_5m=-1),
         _booking("event_time", _LEAVES_24H, purchases_24h=-1, amount_24h=-amount),
     )
-    return purchase_history(events).select(*USER, "event_id", "event_time", "gap_sec", F.inline(bookings))
+    return purchases.select("*", F.inline(bookings))
 
 
-def _country_bookings(events: DataFrame) -> DataFrame:
+def _country_bookings(purchases: DataFrame) -> DataFrame:
     """A country counts from the first purchase there until a whole window has passed without another."""
     keys = (*USER, "country")
-    located = events.where(is_step(PURCHASE) & F.col("country").isNotNull())
+    located = purchases.where(F.col("country").isNotNull())
     stays = merge_buckets(activity_buckets(located, keys, _LEAVES_24H), keys, _LEAVES_24H)
     bookings = F.array(
         _booking("span_start", timedelta(0), countries_24h=1), _booking("span_end", _LEAVES_24H, countries_24h=-1)

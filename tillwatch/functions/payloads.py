@@ -1,5 +1,7 @@
 """Reading and writing the JSON payload of an event message."""
 
+from secrets import token_urlsafe
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
@@ -23,13 +25,15 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 def _parse_object(text: Column | str, shape: StructType | MapType) -> Column:
     """Parse text that is exactly one JSON object; anything else gives null.
 
-    `from_json` stops after the first value and ignores what follows. Inside a list with a closing
-    element, trailing text becomes a syntax error or changes the length of the list.
+    `from_json` stops after the first value and ignores what follows. So the text is put into a list, ahead of
+    a marker that no sender can know. With any trailing text, the marker is no longer the second element.
     """
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(shape), _STANDARD_JSON)
+    marker = token_urlsafe(9)
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"event_id":"{marker}"}}]'))
+    items = F.from_json(listed, ArrayType(shape), _STANDARD_JSON)
 
     def only_object(parsed: Column) -> Column:
-        return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
+        return F.when(F.get(parsed, 1)["event_id"].try_cast("string") == marker, F.get(parsed, 0))
 
     # Passing the list as a lambda argument parses it once, however often it is looked at.
     return F.get(F.transform(F.array(items), only_object), 0)

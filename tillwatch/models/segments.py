@@ -25,7 +25,7 @@ def segment_users(events: DataFrame, segments: int = 5, attempts: int = 4) -> Da
     users = materialize(actions.groupBy("user_id").agg(*step_counts()))
     point = array_to_vector(F.array(*map(F.log1p, _COUNTS)))
     points = materialize(users.groupBy(_COUNTS).count().sortWithinPartitions(_COUNTS)).withColumn("features", point)
-    if points.isEmpty():
+    if points.count() < 2:
         return users.withColumn("segment_id", F.lit(0))
 
     model = _best_clustering(points, segments, attempts)

@@ -6,69 +6,90 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.session import session_settings
 from tillwatch.sources.scratch import materialize
 
+_GOAL = -1
+_LINKS_PER_TASK = 250_000
+_STRIDE = 8
+_MEMORY = 6
+_MAX_PASSES = 1000
 
-def success_chances(
-    moves: DataFrame, success: str, tolerance: float = 1e-9, stride: int = 10, memory: int = 6, max_passes: int = 1000
-) -> DataFrame:
+
+def success_chances(moves: DataFrame, success: str, tolerance: float = 1e-9) -> DataFrame:
     """Solve `chance(state) = mean chance of what follows its visits` for every `state`.
 
     `moves` counts each pair of `state` and `next_state` in `count`. The next state `success` is worth 1;
-    null is the end of a walk and worth 0. The result also has each state's `visits`.
+    null is the end of a walk and worth 0. The result also has each state's `visits`. States that cannot
+    reach success get exactly 0.
 
-    A pass applies the equations `stride` times, each a join and an aggregation, and is then written out.
-    The next estimate blends the last `memory` passes so as to cancel their errors (Anderson acceleration),
-    which needs only their inner products. The work ends when a pass moves no chance by more than `tolerance`.
-    States that cannot reach success stay at exactly 0.
+    The links between states are partitioned once and stay where they are. Only the chances are shuffled.
     """
+    spark = moves.sparkSession
     states, links = _equations(materialize(moves), success)
-    estimate = (F.col("state") == success).cast("double")
-    for number in range(max_passes):
-        slots = range(min(number + 1, memory))
-        value, error = f"value_{number % memory}", f"error_{number % memory}"
-        advanced = states.join(_advance(states, estimate, links, stride), "state", "left").fillna({"chance": 0.0})
-        states = materialize(
-            advanced.withColumns({value: F.col("chance"), error: F.col("chance") - estimate}).drop("chance")
-        )
-
-        products = [F.expr(f"sum(exits * error_{i} * error_{j})") for i, j in combinations_with_replacement(slots, 2)]
-        worst, *inner_products = states.agg(F.max(F.abs(error)), *products).first()
-        if worst <= tolerance:
-            chance = F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0))
-            return states.where(F.col("state") != success).select("state", "visits", chance.alias("chance"))
-        weights = _blend(len(slots), inner_products)
-        estimate = sum(F.col(f"value_{slot}") * float(weights[slot]) for slot in slots)
-    raise RuntimeError(f"the chances did not settle in {max_passes} passes")
+    tasks = links.count() // _LINKS_PER_TASK + 2
+    # All steps have the same size, so planning each of them anew would only cost time.
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}):
+        links = links.repartition("next_node").sortWithinPartitions("next_node").persist()
+        try:
+            chances = _solve(states.select("node", "exits"), links, tolerance)
+        finally:
+            links.unpersist()
+    return states.where(F.col("node") != _GOAL).join(chances, "node").select("state", "visits", "chance")
 
 
 def _equations(moves: DataFrame, success: str) -> tuple[DataFrame, DataFrame]:
-    """The states, and the `share` of each state's exits that leads to each other state.
+    """The states with their `node` numbers, and the `share` of each node's exits that leads to each `next_node`.
 
-    Moves from a state to itself cancel out of the equations and are left out. Success is a state
-    that leads only to itself, so it keeps its worth.
+    Moves from a state to itself cancel out of the equations and don't count as exits. Success is a node that
+    leads only to itself, so it keeps its worth.
     """
     leaves = ~F.col("next_state").eqNullSafe(F.col("state"))
-    states = moves.groupBy("state").agg(
-        F.sum("count").alias("visits"), F.sum(F.when(leaves, F.col("count"))).alias("exits")
+    goal = moves.sparkSession.range(_GOAL, _GOAL + 1, numPartitions=1).toDF("node")
+    states = materialize(
+        moves.groupBy("state")
+        .agg(F.sum("count").alias("visits"), F.sum(F.when(leaves, F.col("count"))).alias("exits"))
+        .withColumn("node", F.monotonically_increasing_id())
+        .unionByName(goal.withColumn("state", F.lit(success)), allowMissingColumns=True)
     )
     links = (
-        moves.where(leaves & F.col("next_state").isNotNull())
+        moves.where(leaves)
         .join(states, "state")
-        .select("state", "next_state", (F.col("count") / F.col("exits")).alias("share"))
-    )
-    goal = moves.sparkSession.range(0, 1, numPartitions=1).select(F.lit(success).alias("state"))
-    return (
-        materialize(states.unionByName(goal, allowMissingColumns=True)),
-        materialize(links.union(goal.select("state", "state", F.lit(1.0)))),
+        .join(states.select("state", "node").toDF("next_state", "next_node"), "next_state")
+        .select("node", "next_node", (F.col("count") / F.col("exits")).alias("share"))
     )
+    return states, materialize(links.union(goal.select("node", "node", F.lit(1.0))))
+
+
+def _solve(states: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
+    """Improve the estimate in passes until one moves no chance by more than `tolerance`.
+
+    A pass applies the equations several times and is then written out. The next estimate blends the last few
+    passes so as to cancel their errors (Anderson acceleration), which needs only their inner products.
+    """
+    estimate = (F.col("node") == _GOAL).cast("double")
+    for number in range(_MAX_PASSES):
+        slots = range(min(number + 1, _MEMORY))
+        value, error = f"value_{number % _MEMORY}", f"error_{number % _MEMORY}"
+        advanced = states.join(_advance(states, estimate, links), "node", "left").fillna({"chance": 0.0})
+        states = materialize(
+            advanced.withColumns({value: F.col("chance"), error: F.col("chance") - estimate}).drop("chance")
+        )
+
+        products = [F.expr(f"sum(exits * error_{i} * error_{j})") for i, j in combinations_with_replacement(slots, 2)]
+        unsettled, *inner_products = states.agg(F.count_if(F.abs(error) > tolerance), *products).first()
+        if not unsettled:
+            return states.select("node", F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0)).alias("chance"))
+        weights = _blend(len(slots), inner_products)
+        estimate = sum(F.col(f"value_{slot}") * float(weights[slot]) for slot in slots)
+    raise RuntimeError(f"the chances did not settle in {_MAX_PASSES} passes")
 
 
-def _advance(states: DataFrame, estimate: Column, links: DataFrame, times: int) -> DataFrame:
-    chances = states.select("state", estimate.alias("chance"))
-    for _ in range(times):
-        followed = links.join(chances.toDF("next_state", "chance"), "next_state")
-        chances = followed.groupBy("state").agg(F.sum(F.col("share") * F.col("chance")).alias("chance"))
+def _advance(states: DataFrame, estimate: Column, links: DataFrame) -> DataFrame:
+    chances = states.select("node", estimate).hint("merge")
+    worth = F.sum(F.col("share") * F.col("chance")).alias("chance")
+    for _ in range(_STRIDE):
+        chances = links.join(chances.toDF("next_node", "chance"), "next_node").groupBy("node").agg(worth).hint("merge")
     return chances
 
 

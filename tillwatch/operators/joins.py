@@ -1,15 +1,22 @@
-"""Join helpers: a broadcast behind a size check, and the difference between two versions of a table."""
+"""Join helpers: joins on long keys, a broadcast behind a size check, and the difference between two tables."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.keys import KEY_HASH, with_key_hash
+
 INSERTED = "inserted"
 UPDATED = "updated"
 DELETED = "deleted"
 
 
+def join_by_hash(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """The same rows as `left.join(right, keys, how)`, but large sides are sorted by a hash of the keys first."""
+    return with_key_hash(left, keys).join(with_key_hash(right, keys), [KEY_HASH, *keys], how).drop(KEY_HASH)
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = 10_000) -> DataFrame:
     """Compute a join side of narrow rows and mark it for broadcast if it has at most `max_rows`.
 
@@ -40,8 +47,7 @@ def diff_rows(old: DataFrame, new: DataFrame, key: Sequence[str], ignore: Sequen
     )
     change = F.when(was.isNull(), INSERTED).when(now.isNull(), DELETED).when(~same, UPDATED)
     return (
-        packed(old, "_old")
-        .join(packed(new, "_new"), list(key), "full")
+        join_by_hash(packed(old, "_old"), packed(new, "_new"), key, "full")
         .select(*key, change.alias("change_type"), F.coalesce(now, was).alias("_row"))
         .where(F.col("change_type").isNotNull())
         .select(*key, "change_type", "_row.*")

@@ -1,6 +1,6 @@
 """Picking the first rows, the best ranks or the latest day of each group."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,11 +39,14 @@ def on_latest_day(rows: DataFrame) -> Column:
     skips the folders and row groups of all other days.
     """
     latest = dict(latest_days(rows).collect())
-    if not latest:
-        return F.lit(False)
-    day_of_run = F.map_from_arrays(F.lit(list(latest)), F.lit(list(latest.values())))
-    day = F.col("event_date")
-    return day.isin(list(latest.values())) & (day == F.try_element_at(day_of_run, F.col("run_id")))
+    return F.col("event_date").isin(list(latest.values())) & (F.col("event_date") == value_of_run(latest))
+
+
+def value_of_run(values: Mapping[str, object]) -> Column:
+    """The value given for a row's run, or null."""
+    if not values:
+        return F.lit(None)
+    return F.try_element_at(F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values()))), F.col("run_id"))
 
 
 def runs_in(rows: DataFrame) -> list[str]:

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import micros, time_bucket
+from tillwatch.operators.joins import join_by_hash
+from tillwatch.operators.keys import KEY_HASH, with_key_hash
 from tillwatch.operators.timeline import before
 
 
@@ -27,22 +29,22 @@ def merge_buckets(buckets: DataFrame, keys: Sequence[str], pause: timedelta, *me
 
     A bucket may come in several parts, such as one per batch of a stream.
     """
-    labelled = _label_buckets(buckets, keys, pause)
-    return labelled.groupBy(*keys, "span_start").agg(F.max("last_time").alias("span_end"), *measures)
+    spans = _label_buckets(buckets, keys, pause).groupBy(KEY_HASH, *keys, "span_start")
+    return spans.agg(F.max("last_time").alias("span_end"), *measures).drop(KEY_HASH)
 
 
 def with_span(events: DataFrame, keys: Sequence[str], pause: timedelta) -> DataFrame:
     """Add to each event its `span_number`, counted from 1 per key, and its `span_start`."""
     labelled = _label_buckets(activity_buckets(events, keys, pause), keys, pause)
-    joined = events.withColumn("bucket", time_bucket("event_time", pause)).join(labelled, [*keys, "bucket"])
+    joined = join_by_hash(events.withColumn("bucket", time_bucket("event_time", pause)), labelled, [*keys, "bucket"])
     return joined.select(*events.columns, "span_number", "span_start")
 
 
 def _label_buckets(buckets: DataFrame, keys: Sequence[str], pause: timedelta) -> DataFrame:
-    in_order = Window.partitionBy(*keys).orderBy("first_time")
+    in_order = Window.partitionBy(KEY_HASH, *keys).orderBy("first_time")
     idle = F.unix_micros("first_time") - F.unix_micros(F.max("last_time").over(before(in_order)))
     continues = F.coalesce(idle < micros(pause), F.lit(False))
-    marked = buckets.withColumn("opens_at", F.when(~continues, F.col("first_time")))
+    marked = with_key_hash(buckets, keys).withColumn("opens_at", F.when(~continues, F.col("first_time")))
     return marked.withColumns(
         {"span_number": F.count("opens_at").over(in_order), "span_start": F.max("opens_at").over(in_order)}
     )

@@ -16,10 +16,11 @@ from pyspark.sql.types import TimestampType
 
 from tillwatch.events import EVENT_ORDER
 from tillwatch.functions.times import micros, round_down
+from tillwatch.operators.keys import KEY_HASH, is_busy_key, with_key_hash
+from tillwatch.session import shuffle_partitions
 
 SLICE = "_slice"
 SLICE_SETTING = "spark.tillwatch.sliceSeconds"
-_HASH = "_hash"
 
 # An aggregate that can be applied to its own partial results, such as F.sum, F.min or F.max.
 Mergeable = Callable[[str], Column]
@@ -34,8 +35,7 @@ def slice_duration(spark: SparkSession) -> timedelta:
     seconds = spark.conf.get(SLICE_SETTING, None)
     if seconds:
         return timedelta(seconds=float(seconds))
-    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    share = timedelta(weeks=1) / int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    share = timedelta(weeks=1) / shuffle_partitions(spark)
     return max(timedelta(seconds=1), min(timedelta(hours=1), share))
 
 
@@ -45,8 +45,7 @@ def before(window: WindowSpec) -> WindowSpec:
 
 
 def _gather(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    # The hash also leads the sort order, so one number settles most comparisons of long, similar ids.
-    return rows.withColumn(_HASH, F.xxhash64(*columns)).repartition(_HASH)
+    return with_key_hash(rows, columns).repartition(KEY_HASH)
 
 
 @dataclass(frozen=True)
@@ -61,12 +60,12 @@ class Timeline:
     order: tuple[str, ...] = EVENT_ORDER
     slice_width: int | None = None
 
-    def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add the column `SLICE`, without moving any row."""
+    def with_slice(self, rows: DataFrame, only: Column | None = None) -> DataFrame:
+        """Add the column `SLICE`, without moving any row. Keys that don't meet `only` stay whole, in a null slice."""
         leading = self.order[0]
         position = F.unix_micros(leading) if rows.schema[leading].dataType == TimestampType() else F.col(leading)
-        width = self.slice_width or micros(slice_duration(rows.sparkSession))
-        return rows.withColumn(SLICE, round_down(position, width))
+        start = round_down(position, self.slice_width or micros(slice_duration(rows.sparkSession)))
+        return rows.withColumn(SLICE, start if only is None else F.when(only, start))
 
     def by_slice(self, rows: DataFrame) -> DataFrame:
         """Bring the rows of each slice together, ready for `in_slice` and `per_slice`."""
@@ -75,20 +74,20 @@ class Timeline:
     @property
     def in_slice(self) -> WindowSpec:
         """The window over the rows of one slice."""
-        return Window.partitionBy(_HASH, *self.keys, SLICE).orderBy(*self.order)
+        return Window.partitionBy(KEY_HASH, *self.keys, SLICE).orderBy(*self.order)
 
     def per_slice(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """Sum up each slice and bring each key's summaries together, ready for `across_slices` and `per_key`."""
-        return _gather(rows.groupBy(_HASH, *self.keys, SLICE).agg(*aggregates), self.keys)
+        return _gather(rows.groupBy(KEY_HASH, *self.keys, SLICE).agg(*aggregates), self.keys)
 
     @property
     def across_slices(self) -> WindowSpec:
         """The window over the slice summaries of one key."""
-        return Window.partitionBy(_HASH, *self.keys).orderBy(SLICE)
+        return Window.partitionBy(KEY_HASH, *self.keys).orderBy(SLICE)
 
     def per_key(self, summaries: DataFrame, *aggregates: Column) -> DataFrame:
         """Reduce slice summaries to one row per key."""
-        return summaries.groupBy(_HASH, *self.keys).agg(*aggregates).drop(_HASH)
+        return summaries.groupBy(KEY_HASH, *self.keys).agg(*aggregates).drop(KEY_HASH)
 
 
 def with_previous(
@@ -116,21 +115,25 @@ def _with_neighbours(rows: DataFrame, timeline: Timeline, columns: Sequence[str]
     # The few rows at the ends of a key's slices meet in one lane. The others are done and stay spread out.
     inside = F.col(furthest).isNotNull() & ~F.col("_wanted_outside")
     lanes = _gather(local.withColumn("_lane", F.when(inside, F.col(SLICE))), [*timeline.keys, "_lane"])
-    in_lane = Window.partitionBy(_HASH, *timeline.keys, "_lane").orderBy(*timeline.order)
+    in_lane = Window.partitionBy(KEY_HASH, *timeline.keys, "_lane").orderBy(*timeline.order)
     return lanes.select(
         *rows.columns, *(F.coalesce(name, F.lag(values, lag).over(in_lane)).alias(name) for name, lag in lags.items())
     )
 
 
-def accumulate(rows: DataFrame, timeline: Timeline, aggregates: Mapping[str, Mergeable]) -> DataFrame:
+def accumulate(
+    rows: DataFrame, timeline: Timeline, aggregates: Mapping[str, Mergeable], busy: Column | None = None
+) -> DataFrame:
     """Replace each named column by its aggregate over the key's rows so far, ties in the order included.
 
-    Every slice gets one extra row with the balance of the slices before it. That row has no place in
-    the order, so it sorts first.
+    Only `busy` keys are sliced; by default they are found by counting the rows. Each of their slices gets one
+    extra row with the balance of the slices before it. That row has no place in the order, so it sorts first.
+    `rows` is read up to three times, but shuffled once.
     """
-    sliced = timeline.with_slice(rows)
+    busy = is_busy_key(rows, timeline.keys) if busy is None else busy
+    sliced = timeline.with_slice(rows, only=busy)
     partial = [merge(name).alias(name) for name, merge in aggregates.items()]
-    totals = timeline.per_slice(sliced.withColumn(_HASH, F.xxhash64(*timeline.keys, SLICE)), *partial)
+    totals = timeline.per_slice(with_key_hash(sliced.where(busy), [*timeline.keys, SLICE]), *partial)
     balances = totals.select(
         *timeline.keys,
         SLICE,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.events import RECORD
 from tillwatch.functions.times import utc_day
+from tillwatch.operators.joins import join_by_hash
 from tillwatch.sources.lake import Lake
 
 
@@ -39,10 +40,8 @@ def compact_bronze(lake: Lake, run_ids: Sequence[str] | None = None) -> DataFram
 def _not_in(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows that have no equal among the others. Payloads of the same record are compared by hash."""
     content = F.xxhash64("message_key", F.col("message_key").isNull(), "raw_json")
-    unmatched = rows.withColumn("content", content).join(
-        others.withColumn("content", content), [*RECORD, "content"], "left_anti"
-    )
-    return unmatched.drop("content")
+    hashed, others = (side.withColumn("content", content) for side in (rows, others))
+    return join_by_hash(hashed, others, [*RECORD, "content"], "left_anti").drop("content")
 
 
 def storage_profile(compacted: DataFrame) -> DataFrame:

@@ -62,6 +62,11 @@ def catalog_of(lake: Lake, listed: Collection[str]) -> DataFrame:
     return lake.spark.createDataFrame(rows, schemas.RUN_CATALOG)
 
 
+def snapshot_alerts(lake: Lake, snapshots: Snapshots) -> DataFrame:
+    """The stored alerts of all exported runs in one table, each with its run's `snapshot_date`."""
+    return snapshots.tag(lake.fraud_mart.read(snapshots.runs_with(HAS_FRAUD)), HAS_FRAUD)
+
+
 def export_mapping(snapshots: Snapshots, export_dir: str) -> DataFrame:
     """Write which run stands for which snapshot date."""
     return write_extract(snapshots.mapping(), export_dir, "run_snapshot_mapping", ["run_id"])

@@ -1,26 +1,36 @@
 """One history of events over all runs, in which overlapping runs don't count an event twice."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.plans.refresh import apply_difference
 from tillwatch.sources.lake import Lake
+from tillwatch.sources.table import Partition
 
 
 def add_to_history(lake: Lake, events: DataFrame) -> None:
     """Merge the silver of one or more runs into the history. The greatest run's copy of an event wins.
 
     Each stored event remembers its runs, so neither the order of merges nor a repeated one matters.
+
+    Runs overlap on few days. Those days are found from the ids alone, and only their rows are shuffled.
+    Stored days that have no part in the merge keep their files.
     """
     history = lake.history
     history.recover()
     arriving = events.withColumns({"run_ids": F.array("run_id"), "is_new": F.lit(True)})
-    if not history.partitions():
-        history.write(_one_row_per_event(arriving))
+    copies = arriving.unionByName(history.read().withColumn("is_new", F.lit(False)))
+    arriving_days, stored_days = history.partitions_of(arriving), history.partitions()
+
+    overlap = _days_with_repeats(copies, arriving_days | stored_days)
+    merged = _one_row_per_event(copies.where(history.within(overlap)))
+    if not stored_days:
+        history.write(merged.unionByName(arriving.where(~history.within(overlap))))
         return
-    known = history.read().join(events, "event_id", "left_semi")
-    merged = _one_row_per_event(arriving.unionByName(known.withColumn("is_new", F.lit(False))))
-    apply_difference(history, known, merged, ["event_id"])
+    extended = (arriving_days & stored_days) - overlap
+    content = merged.unionByName(copies.where(history.within(extended)))
+    history.rewrite(content, overlap | extended, additions=arriving.where(~history.within(overlap | extended)))
 
 
 def read_history(lake: Lake) -> DataFrame:
@@ -29,10 +39,21 @@ def read_history(lake: Lake) -> DataFrame:
     return lake.history.read().withColumns(provenance).drop("run_ids")
 
 
+def _days_with_repeats(copies: DataFrame, days: Collection[Partition]) -> set[Partition]:
+    """Those of the `days` that lie between the first and the last copy of an event that has several."""
+    # Two hashes stand in for the long id. If they ever collide, more days are merged than needed, no more.
+    events = copies.groupBy(F.xxhash64("event_id"), F.hash("event_id")).agg(
+        F.count("*").alias("copies"), F.min("event_date").alias("first"), F.max("event_date").alias("last")
+    )
+    repeated = events.where(F.col("copies") > 1).groupBy("first").agg(F.max("last"))
+    spans = [(first.isoformat(), last.isoformat()) for first, last in repeated.collect()]
+    return {(day,) for (day,) in days if any(first <= day <= last for first, last in spans)}
+
+
 def _one_row_per_event(copies: DataFrame) -> DataFrame:
     # An event has one copy per run at most, so these groups are small.
     best_first = Window.partitionBy("event_id").orderBy(F.desc("run_id"), F.desc("is_new"))
     all_copies = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     runs = F.sort_array(F.array_distinct(F.flatten(F.collect_list("run_ids").over(all_copies))))
     ranked = copies.withColumns({"place": F.row_number().over(best_first), "run_ids": runs})
-    return ranked.where(F.col("place") == 1).drop("place", "is_new")
+    return ranked.where(F.col("place") == 1).drop("place")

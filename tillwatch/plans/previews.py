@@ -1,26 +1,48 @@
 """A few rows and the schema of a layer, to check a run by eye."""
 
 import logging
+from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.ranking import first_rows
+from tillwatch.functions.times import time_bucket
+from tillwatch.operators.ranking import first_rows, value_of_run
 
 log = logging.getLogger(__name__)
 
-# Per layer: how many rows of a run to show, and the columns that order them, descending first.
+
+@dataclass(frozen=True)
+class Preview:
+    """How many rows of a run to show, and the columns that order them. The first descending one is a timestamp."""
+
+    count: int
+    descending: tuple[str, ...] = ()
+    ascending: tuple[str, ...] = ()
+
+
 PREVIEWS = {
-    "bronze": (20, ("kafka_timestamp", "kafka_offset"), ("kafka_partition", "topic")),
-    "silver": (20, ("event_time",), ("event_id",)),
-    "funnel": (50, (), ("event_date", "step_name")),
-    "fraud": (50, (), ("event_date", "event_time", "event_id", "rule_name")),
+    "bronze": Preview(20, descending=("kafka_timestamp", "kafka_offset"), ascending=("kafka_partition", "topic")),
+    "silver": Preview(20, descending=("event_time",), ascending=("event_id",)),
+    "funnel": Preview(50, ascending=("event_date", "step_name")),
+    "fraud": Preview(50, ascending=("event_date", "event_time", "event_id", "rule_name")),
 }
 
 
 def preview(layer: str, rows: DataFrame) -> DataFrame:
     """Log a layer's schema and return each run's first rows: the newest events, or the earliest of a mart."""
-    count, descending, ascending = PREVIEWS[layer]
+    wanted = PREVIEWS[layer]
     log.info("%s schema:\n%s", layer, rows.schema.treeString())
-    shown = first_rows(rows, ["run_id"], [*map(F.desc, descending), *ascending], count)
+    if wanted.descending:
+        rows = rows.where(_in_last_hours(rows, wanted.descending[0], wanted.count))
+    shown = first_rows(rows, ["run_id"], [*map(F.desc, wanted.descending), *wanted.ascending], wanted.count)
     return shown.select("run_id", "row_position", *rows.drop("run_id").columns).orderBy("run_id", "row_position")
+
+
+def _in_last_hours(rows: DataFrame, time: str, count: int) -> Column:
+    """A condition for the hours that hold each run's `count` newest rows, so that the others need not be sorted."""
+    newer_rows = F.sum("count").over(Window.partitionBy("run_id").orderBy(F.desc("hour"))) - F.col("count")
+    hours = rows.groupBy("run_id", time_bucket(time, timedelta(hours=1)).alias("hour")).count()
+    needed = hours.withColumn("newer_rows", newer_rows).where(F.col("newer_rows") < count)
+    return F.unix_micros(time) >= value_of_run(dict(needed.groupBy("run_id").agg(F.min("hour")).collect()))

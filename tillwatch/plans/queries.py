@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.cleaning.merge import SilverDelta
 from tillwatch.cleaning.messages import to_messages
-from tillwatch.events import RUN_DAY
+from tillwatch.cleaning.silver import DELIVERY_RANK
+from tillwatch.events import EVENT, RUN_DAY
 from tillwatch.fraud.rules import FraudRules
 from tillwatch.operators.ranking import latest_days, runs_in
 from tillwatch.plans import exports, history, layers, refresh
@@ -75,7 +76,7 @@ def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.silver.write(read_silver(spark, data_dir))
     delta = refresh.plan_merge(lake, read_bronze(spark, data_dir))
     refresh.apply_merge(lake, delta)
-    return delta.with_actions(lake.silver.read())
+    return refresh.merge_outcome(lake, delta)
 
 
 def funnel_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,8 @@ def funnel_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, events = Lake.temporary(spark), read_silver(spark, data_dir)
     step = [*RUN_DAY, "step_name"]
     old = materialize(layers.build_funnel_mart(lake, events).select(*step, F.col("user_count").alias("old_user_count")))
-    refresh.refresh_funnel_mart(lake, _delta(events, read_bronze(spark, data_dir)))
+    visits = events.select(*EVENT, *DELIVERY_RANK, "event_date", "event_type", "user_id")
+    refresh.refresh_funnel_mart(lake, _delta(visits, read_bronze(spark, data_dir)))
     return lake.funnel_mart.read().join(old, step, "left")
 
 
@@ -122,6 +124,11 @@ def funnel_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_funnels(lake, snapshots, scratch_folder(spark, "extracts"))
 
 
+def runs_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single alerts behind the extracts: those of all exported runs, with their snapshot dates."""
+    return exports.snapshot_alerts(*_exported_fraud_marts(spark, data_dir)).drop("detected_at")
+
+
 def fraud_rule_summary_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV extract of alert counts and money per exported run, day and rule."""
     return exports.export_rule_summaries(*_exported_fraud_marts(spark, data_dir), scratch_folder(spark, "extracts"))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.cleaning.merge import SilverDelta
-from tillwatch.events import EVENT, USER
+from tillwatch.events import EVENT, PURCHASE, USER
 from tillwatch.fraud.rules import DEFAULT_RULES, FraudRules, raise_alerts
+from tillwatch.functions.shop import is_step
 from tillwatch.funnel.mart import daily_funnel
-from tillwatch.operators.joins import DELETED, diff_rows
+from tillwatch.operators.joins import DELETED, diff_rows, join_by_hash
 from tillwatch.operators.ranking import runs_in
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.scratch import materialize
@@ -41,12 +42,19 @@ def apply_merge(lake: Lake, delta: SilverDelta) -> None:
     lake.silver.upsert(delta.new_rows(), EVENT, removed=delta.replaced_rows())
 
 
+def merge_outcome(lake: Lake, delta: SilverDelta) -> DataFrame:
+    """All stored silver after a merge, with the `merge_action` of each event: inserted, updated or kept."""
+    events, changed = lake.silver.read(), lake.silver.within(delta.days)
+    on_changed_days = join_by_hash(events.where(changed), delta.actions(), EVENT, "left")
+    outcome = on_changed_days.unionByName(events.where(~changed), allowMissingColumns=True)
+    return outcome.fillna({"merge_action": "kept"})
+
+
 def refresh_funnel_mart(lake: Lake, delta: SilverDelta) -> None:
     """Count the days that gained, lost or changed events again. A day left without events loses its rows."""
     mart = lake.funnel_mart
-    days = [(run_id, day.isoformat()) for run_id, day in delta.days]
-    events = delta.merged().where(F.col("run_id").isin(delta.run_ids) & mart.within(days))
-    mart.replace_partitions(daily_funnel(events), days)
+    events = delta.merged().where(F.col("run_id").isin(delta.run_ids) & mart.within(delta.days))
+    mart.replace_partitions(daily_funnel(events), delta.days)
 
 
 def refresh_fraud_mart(lake: Lake, delta: SilverDelta, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
@@ -58,8 +66,9 @@ def refresh_fraud_mart(lake: Lake, delta: SilverDelta, rules: FraudRules = DEFAU
     mart = lake.fraud_mart
     mart.recover(delta.run_ids)
     buyers = materialize(delta.buyers())
-    events = delta.merged().where(F.col("run_id").isin(delta.run_ids)).join(buyers, list(USER), "left_semi")
-    stored = mart.read(delta.run_ids).join(buyers, list(USER), "left_semi")
+    purchases = delta.merged().where(F.col("run_id").isin(delta.run_ids) & is_step(PURCHASE))
+    events = join_by_hash(purchases, buyers, USER, "left_semi")
+    stored = join_by_hash(mart.read(delta.run_ids), buyers, USER, "left_semi")
     changes = apply_difference(mart, stored, raise_alerts(events, rules), ["alert_id"], ignore=["detected_at"])
     return changes.select("run_id", "change_type", *changes.select(mart.columns).drop("run_id", "detected_at").columns)
 

@@ -1,7 +1,7 @@
-"""Starting a Spark session, and changing its settings for a while."""
+"""Starting a Spark session, reading its settings and changing them for a while."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,8 +13,6 @@ def build_session(app_name: str = "tillwatch", settings: Mapping[str, str] | Non
     """
     defaults = {
         "spark.sql.session.timeZone": "UTC",
-        # Unlike Spark's default, these timestamps have statistics to skip by, and other engines read them as instants.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.sql.adaptive.enabled": "true",
         # Split a hot join key even where the next step then needs a shuffle of its own.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -24,6 +22,12 @@ def build_session(app_name: str = "tillwatch", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle, before small ones are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and put the earlier values back afterwards."""
@@ -38,3 +42,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def write_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """The settings under which tables are written, whoever started the session."""
+    settings = {
+        # Unlike Spark's default, these timestamps have statistics to skip by, and other engines read them as instants.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # With several input splits per core, a job for one run of many still keeps all cores busy.
+        "spark.sql.files.minPartitionNum": str(4 * spark.sparkContext.defaultParallelism),
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    }
+    return session_settings(spark, settings)

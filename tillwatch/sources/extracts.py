@@ -16,16 +16,15 @@ _DIALECT = {
 
 
 def write_extract(report: DataFrame, export_dir: str, name: str, order: Sequence[Column | str]) -> DataFrame:
-    """Write a finished report to `<export_dir>/<name>/<name>.csv` and return the rows of that file.
+    """Write a finished report to `<export_dir>/<name>.csv` and return the rows of that file.
 
     Null is an empty field and empty text is `""`. Only the report's own rows pass through the one
-    writing task; whatever computes them stays parallel.
+    writing task; whatever computes them stays parallel. Other files in the folder are left alone.
     """
     spark = report.sparkSession
-    folder = f"{export_dir.rstrip('/')}/{name}"
-    path = f"{folder}/{name}.csv"
-    report.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").csv(folder, **_DIALECT)
-    files = Files(spark, folder)
-    files.rename(files.first_match(f"{folder}/part-*.csv"), path)
+    files, path = Files(spark, export_dir), f"{export_dir.rstrip('/')}/{name}.csv"
+    with files.work_folder(export_dir, "draft") as draft:
+        report.repartition(1).sortWithinPartitions(*order).write.csv(f"{draft}/rows", **_DIALECT)
+        files.copy(files.first_match(f"{draft}/rows/part-*.csv"), path)
     # With a null marker that never occurs, only unquoted empty fields read as null.
     return spark.read.schema(report.schema).csv(path, multiLine=True, nullValue="\0", **_DIALECT)

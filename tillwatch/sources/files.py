@@ -11,7 +11,8 @@ class Files:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -35,6 +36,11 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot rename {source} to {target}")
 
+    def copy(self, source: str, target: str) -> None:
+        """Write the content of one file to another, which may exist already."""
+        system = self._system
+        self._hadoop.FileUtil.copy(system, self._path(source), system, self._path(target), False, system.getConf())
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

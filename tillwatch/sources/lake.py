@@ -67,6 +67,14 @@ class Lake:
             raise MissingLayer(f"run {run_id} has no {layer} layer under {self.root}")
         return layers[layer].read([run_id])
 
+    def create_views(self) -> list[str]:
+        """Make the tables available to Spark SQL under their names, as they are now, and return the names."""
+        tables = [table for table in vars(self).values() if isinstance(table, Table)]
+        views = {self.bronze.landed.name: self.bronze.read()} | {table.name: table.read() for table in tables}
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+        return list(views)
+
     def runs(self) -> list[str]:
         """The runs that have a folder."""
         return [folder_value(folder) for folder in Files(self.spark, self.root).glob(f"{self.root}/run_id=*")]

@@ -7,6 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.session import write_settings
 from tillwatch.sources.files import Files
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -51,5 +52,6 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or f"{scratch_folder(spark, 'rows')}/rows"
-    rows.write.parquet(path)
+    with write_settings(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

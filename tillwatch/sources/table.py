@@ -13,7 +13,10 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillwatch.operators.joins import join_by_hash
+from tillwatch.session import session_settings, write_settings
 from tillwatch.sources.files import Files
 from tillwatch.sources.scratch import materialize
 
@@ -23,6 +26,9 @@ Partition = tuple[str, ...]
 # The characters that Spark writes as %XX in the name of a partition folder.
 _ESCAPED = re.compile(r"""["#%'*/:=?\\\[\]^{\x01-\x1f\x7f]""")
 
+# Opening a file takes longer than filling a small one, so even a small table is written by all cores.
+_REBALANCING = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+
 
 def folder_name(column: str, value: str) -> str:
     """The name that Spark gives to the folder of a partition value."""
@@ -58,7 +64,7 @@ class Table:
 
     @cached_property
     def columns(self) -> list[str]:
-        return self._no_rows.columns
+        return StructType.fromDDL(self.schema).names
 
     def runs(self) -> list[str]:
         """The runs that have this table, even if it is empty."""
@@ -99,11 +105,13 @@ class Table:
 
     def write(self, rows: DataFrame) -> None:
         """Replace the partitions for which there are rows."""
+        spark = rows.sparkSession
         rows = rows.select(*self.columns, F.lit(self.name).alias("table"))
-        if self.rebalance:
-            rows = rows.hint("rebalance", *self.partition_columns)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.levels).parquet(self.root)
+        with write_settings(spark), session_settings(spark, _REBALANCING if self.rebalance else {}):
+            if self.rebalance:
+                rows = rows.hint("rebalance", *self.partition_columns)
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(*self.levels).parquet(self.root)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Like `write`, but those of `partitions` that get no rows are left empty."""
@@ -125,29 +133,33 @@ class Table:
     def upsert(self, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None) -> None:
         """Put `rows` in place of the stored rows with the same key and partition, and take out `removed`.
 
-        Both inputs are read several times, so they should be materialized. Partitions that are rewritten
-        from their own content are staged first; `recover` finishes the work after a stop.
+        Both inputs are read several times, so they should be materialized.
         """
         identity = list(dict.fromkeys([*key, *self.partition_columns]))
+        rows = rows.select(self.columns)
         outdated = rows.select(identity) if removed is None else rows.select(identity).union(removed.select(identity))
         touched = self.partitions_of(outdated)
-        rewritten = sorted(values for values in touched if self.has_partition(*values))
-        if not rewritten:
-            if touched:
-                self.write(rows)
-            return
-        stored = self.read_folders([self.folder(*values) for values in rewritten])
-        content = stored.join(outdated, identity, "left_anti").unionByName(
-            rows.where(self.within(rewritten)).select(self.columns)
-        )
-        additions = rows.where(~self.within(rewritten)).select(self.columns)
+        if rewritten := [values for values in touched if self.has_partition(*values)]:
+            inside = self.within(rewritten)
+            stored = self.read_folders([self.folder(*values) for values in rewritten])
+            kept = join_by_hash(stored, outdated.where(inside), identity, "left_anti")
+            self.rewrite(kept.unionByName(rows.where(inside)), rewritten, additions=rows.where(~inside))
+        elif touched:
+            self.write(rows)
+
+    def rewrite(self, content: DataFrame, partitions: Collection[Partition], additions: DataFrame) -> None:
+        """Replace `partitions` by `content` that is made from the table's own rows, and write `additions` elsewhere.
+
+        The content is staged first, since a stop during the swap could leave nothing to make it from again.
+        `recover` then finishes the swap, and the job is repeated for the additions.
+        """
         with self._files.work_folder(self._staging, "rewrite") as work:
-            staged = materialize(content, f"{work}/rows")
-            self._files.publish_text(f"{work}/pending.json", json.dumps(rewritten))
-            self._finish_rewrite(work, staged.unionByName(additions), rewritten)
+            staged = materialize(content.select(self.columns), f"{work}/rows")
+            self._files.publish_text(f"{work}/pending.json", json.dumps(sorted(partitions)))
+            self._finish_rewrite(work, staged.union(additions.select(self.columns)), partitions)
 
     def recover(self, run_ids: Collection[str] | None = None) -> None:
-        """Finish the upserts that stopped midway. Call it before reading rows in order to change them."""
+        """Finish the rewrites that stopped midway. Call it before reading rows in order to change them."""
         for marker in self._files.glob(f"{self._staging}/*/pending.json"):
             work = marker.rpartition("/")[0]
             partitions = [tuple(values) for values in json.loads(self._files.read_text(marker))]

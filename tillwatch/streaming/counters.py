@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.events import PURCHASE, RUN_DAY, USER
+from tillwatch.events import FUNNEL_STEPS, PURCHASE, RUN_DAY, USER
 from tillwatch.functions.measures import money_total
 from tillwatch.functions.shop import is_step, purchase_amount, step_counts
 from tillwatch.functions.times import utc_day
@@ -34,15 +34,7 @@ def start_funnel(
     added to a stored tally, so a batch costs the same however full the day is.
     """
     tally = lake.table("funnel_tally", _TALLY_SCHEMA, levels=("run_id", "table"))
-    # An aggregation, unlike dropDuplicates, shrinks a busy user's events before the shuffle. The current
-    # time is fixed per batch, so a user is new if the earliest sighting is also the latest.
-    sightings = (
-        _with_watermark(events, lateness)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*USER, F.window("event_time", "1 day"), F.col("event_type").alias("step_name"))
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    newcomers = sightings.where("is_new").select("run_id", utc_day("window.start").alias("event_date"), "step_name")
+    newcomers = _first_sightings(_with_watermark(events, lateness))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         arrivals = materialize(batch.groupBy(_STEP).agg(F.count("*").alias("arrived")))
@@ -58,6 +50,21 @@ def start_funnel(
     return start_batches(newcomers, store, lake.checkpoint(lake.funnel_mart.name), every)
 
 
+def _first_sightings(events: DataFrame) -> DataFrame:
+    """The run, day and step, once for each user, in the batch in which the user is first seen there."""
+    # An aggregation, unlike dropDuplicates, shrinks a busy user's events before the shuffle, and one row of
+    # state serves all steps. The current time is fixed per batch, also in a replay, and so names the batch.
+    first_seen = [F.min(F.when(is_step(step), F.col("batch_time"))).alias(step) for step in FUNNEL_STEPS]
+    user_days = (
+        events.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*USER, F.window("event_time", "1 day"))
+        .agg(*first_seen)
+        .withColumn("event_date", utc_day("window.start"))
+    )
+    steps = user_days.unpivot(list(RUN_DAY), list(FUNNEL_STEPS), "step_name", "first_seen")
+    return steps.where(F.col("first_seen") == F.current_timestamp()).select(_STEP)
+
+
 def _add_arrivals(stored: DataFrame, arrivals: DataFrame, batch_id: int) -> DataFrame:
     """The tally after a batch. Rows remember their last batch, so a replayed one is not added twice."""
     added = F.when(F.col("batch_id") == batch_id, 0).otherwise(F.col("arrived"))

@@ -18,6 +18,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state for the progress report would cost one more lookup per write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -36,7 +38,9 @@ def start_batches(
     """
 
     def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(batch.sparkSession):
+        # A stream with state turns adaptive plans off, but storing a batch is ordinary work and needs them for skew.
+        session = batch.sparkSession
+        with scratch_scope(session), session_settings(session, {"spark.sql.adaptive.enabled": "true"}):
             store(batch, batch_id)
 
     spark = stream.sparkSession
