@@ -10,6 +10,7 @@ from tests.rows import at, bronze, delivery, dicts, event, payload, record, silv
 from tillwatch.cleaning.drift import schema_drift
 from tillwatch.cleaning.messages import to_bronze, to_messages
 from tillwatch.cleaning.offsets import offset_issues
+from tillwatch.cleaning.repair import repair_records
 from tillwatch.cleaning.silver import parse_records, to_silver
 from tillwatch.functions.payloads import EVENT_FIELDS
 from tillwatch.sources.topics import FolderTopic
@@ -90,6 +91,23 @@ def test_the_highest_valid_delivery_of_each_run_wins(spark):
     assert tuples(to_silver(rows), "country") == [("won",)] * 5
 
 
+def test_known_slips_are_mended_and_other_faults_are_not(spark):
+    seconds = int(at(0).timestamp())
+    texts = [
+        payload(event("id", 0)).replace("event_id", "eventId"),
+        payload(event("seconds", 0), event_time=seconds),
+        payload(event("millis", 0), event_time=seconds * 1000),
+        payload(event("type", 0, " Purchase")),
+        payload(event("user", 0, user_id=None)),
+        payload(event("unknown_type", 0, "wishlist")),
+        payload(event("unknown_time", 0), event_time=1774),
+        VALID[:-1],
+    ]
+    recovered = to_silver(repair_records(bronze(spark, *(record(offset, text) for offset, text in enumerate(texts)))))
+    expected = silver(spark, *(event(name, 0) for name in ("id", "seconds", "millis", "type", "user")))
+    assert_same_rows(recovered.select(*EVENT_FIELDS), expected.select(*EVENT_FIELDS))
+
+
 def test_published_events_come_back_unchanged(spark, awkward_events, tmp_path):
     events = awkward_events.where(F.col("run_id") == "0070")
     topic = FolderTopic(str(tmp_path / "topic"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.rows import event, silver, tuples
+from tests.rows import bronze, delivery, event, silver, tuples
 from tillwatch.catalog import named_queries
 from tillwatch.cli import main
 from tillwatch.session import session_settings
@@ -22,7 +22,7 @@ def run(spark, lake, capsys, monkeypatch):
     return command
 
 
-def test_replay_build_report_and_export(spark, lake, run, tmp_path, monkeypatch):
+def test_publish_build_report_and_export(spark, lake, run, tmp_path, monkeypatch):
     events = [event("a", 0, "view"), event("b", 10), event("c", 100, country="US", amount=460.0)]
     lake.silver.write(silver(spark, *events))
     run("publish", "--run-id", "r1", "--topic-folder", tmp_path / "topic")
@@ -45,6 +45,15 @@ def test_replay_build_report_and_export(spark, lake, run, tmp_path, monkeypatch)
     assert tuples(spark.read.parquet(str(tmp_path / "answer")), "event_id", "alerts") == [("c", 3)]
 
 
+def test_refresh_quarantine_and_replay(spark, lake, run):
+    lake.bronze.landed.write(bronze(spark, delivery(1, event("a", 0, "Purchase")), delivery(2, event("b", 10))))
+    run("refresh", "--run-id", "r1")
+    assert tuples(lake.silver.read(), "event_id") == [("b",)] and lake.fraud_mart.read().isEmpty()
+    assert "bad_event_type" in run("quarantine", "--run-id", "r1")
+    assert "inserted" in run("replay", "--run-id", "r1")
+    assert tuples(lake.fraud_mart.read(), "event_id", "evidence") == [("b", "previous_purchase_gap_sec=10")]
+
+
 def test_following_a_folder_of_events(spark, lake, run, tmp_path):
     silver(spark, event("a", 0), event("b", 3599), event("c", 3600)).write.parquet(str(tmp_path / "inbox"))
     run("follow", "traffic", "--source", tmp_path / "inbox", "--once")

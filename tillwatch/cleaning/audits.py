@@ -47,10 +47,9 @@ def redeliveries(bronze: DataFrame) -> DataFrame:
     kept_at = F.max(F.struct(*DELIVERY_RANK))["kafka_timestamp"]
     return (
         deliveries.join(repeated, event, "left_semi")
-        .distinct()
         .groupBy(*EVENT)
         .agg(
-            F.count("*").alias("delivery_count"),
+            F.count_distinct(*DELIVERY_RANK).alias("delivery_count"),
             F.count_distinct("kafka_topic", "kafka_partition").alias("partition_count"),
             F.count_distinct("version").alias("version_count"),
             F.min("kafka_timestamp").alias("first_delivered_at"),

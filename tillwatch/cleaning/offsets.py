@@ -1,9 +1,9 @@
-"""Finding the offsets that a loss-tolerant ingest skipped, or read twice after the topic was re-created."""
+"""Audits of a topic's partitions: offsets that the ingest skipped or read twice, and how keys are spread."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.measures import holds
+from tillwatch.functions.measures import holds, ratio
 from tillwatch.operators.timeline import Timeline, with_previous
 
 PARTITION = ("run_id", "topic", "kafka_partition")
@@ -61,3 +61,26 @@ def _turning_points(offsets: DataFrame, timeline: Timeline) -> DataFrame:
         .where(~begun.eqNullSafe(ended))
         .withColumn("state", F.when(begun.isNull(), "missing").when(begun, "reused").otherwise(_SOUND))
     )
+
+
+def partition_balance(bronze: DataFrame) -> DataFrame:
+    """How each run's rows and message keys are spread over the partitions.
+
+    A large `top_key_share` shows that a single user crowds a partition. `straying_keys` also occur in another
+    partition, so their offsets do not tell which of two deliveries is the newer one.
+    """
+    keys = bronze.groupBy("message_key", *PARTITION).count()
+    named = F.col("message_key").isNotNull()
+    homes = F.count("*").over(Window.partitionBy("message_key", "run_id", "topic"))
+    partitions = (
+        keys.withColumn("homes", homes)
+        .groupBy(*PARTITION)
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count_if(named).alias("key_count"),
+            F.count_if(named & (F.col("homes") > 1)).alias("straying_keys"),
+            ratio(F.max(F.when(named, F.col("count"))), F.sum("count")).alias("top_key_share"),
+        )
+    )
+    topic_rows = F.sum("row_count").over(Window.partitionBy("run_id", "topic"))
+    return partitions.withColumn("row_share", ratio("row_count", topic_rows))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.cleaning import audits, silver
 from tillwatch.cleaning.drift import schema_drift
 from tillwatch.cleaning.messages import to_bronze
-from tillwatch.cleaning.offsets import offset_issues
+from tillwatch.cleaning.offsets import offset_issues, partition_balance
 from tillwatch.sources.datasets import read_bronze, read_dataset, read_silver
 
 
@@ -44,6 +44,11 @@ def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return offset_issues(read_bronze(spark, data_dir))
 
 
+def partition_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly rows and users are spread over the topic's partitions."""
+    return partition_balance(read_bronze(spark, data_dir))
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields and value kinds in the payloads, compared with the event schema."""
     return schema_drift(read_bronze(spark, data_dir))

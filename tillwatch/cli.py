@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillwatch.catalog import named_queries
 from tillwatch.cleaning.messages import to_messages
+from tillwatch.cleaning.repair import repair_records
 from tillwatch.events import EVENT_TOPIC
 from tillwatch.fraud import reports
 from tillwatch.fraud.countries import latest_country_changes
@@ -91,6 +92,13 @@ def _quarantine(args: Namespace) -> None:
     _show("Rejected records", rejected.groupBy("reason").count().orderBy("reason"))
 
 
+def _replay(args: Namespace) -> None:
+    """Mend the run's quarantined records and merge them in. Repeat it after rebuilding silver."""
+    lake = _lake(args)
+    delta = refresh.catch_up(lake, repair_records(lake.read_layer("quarantine", args.run_id)), _rules(args))
+    _show("Recovered events", delta.actions().groupBy("merge_action").count())
+
+
 def _compact(args: Namespace) -> None:
     """Rewrite the run's small bronze files as large ones."""
     profile = compaction.storage_profile(compaction.compact_bronze(_lake(args), [args.run_id]))
@@ -260,6 +268,7 @@ _COMMANDS = {
     "build": (_build, [_run_options, _topic_options, _stage_options, _rule_options]),
     "refresh": (_refresh, [_run_options, _rule_options]),
     "quarantine": (_quarantine, [_run_options]),
+    "replay": (_replay, [_run_options, _rule_options]),
     "compact": (_compact, [_run_options]),
     "history": (_history, [_run_options]),
     "publish": (_publish, [_run_options, _topic_options]),

@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.events import EVENT, USER
+from tillwatch.events import EVENT, PURCHASE, RUN_DAY, USER
+from tillwatch.fraud.labels import final_verdicts
 from tillwatch.fraud.rules import (
     COUNTRY_CHANGED,
     DEFAULT_RULES,
@@ -19,7 +20,8 @@ from tillwatch.fraud.rules import (
     purchase_history,
     severity_points,
 )
-from tillwatch.functions.measures import money_total, ratio
+from tillwatch.functions.measures import money, money_total, ratio
+from tillwatch.functions.shop import is_step
 from tillwatch.functions.times import iso_text
 from tillwatch.operators.projection import with_computed_once
 from tillwatch.operators.ranking import first_rows
@@ -104,3 +106,37 @@ def stratified_sample(alerts: DataFrame, per_stratum: int = 10) -> DataFrame:
         .select("run_id", "alert_id", "rule_name", "severity", "event_id", "user_id", "evidence", "stratum_size")
         .withColumn("sample_weight", weight)
     )
+
+
+def verdict_backlog(events: DataFrame, labels: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
+    """Per run and day, how many alerted purchases were confirmed, were cleared or still wait for a verdict."""
+    fraud = F.col("is_fraud")
+    return (
+        flag_purchases(events, rules)
+        .where(F.col("alert_count") > 0)
+        .join(final_verdicts(labels), "event_id", "left")
+        .groupBy(*RUN_DAY)
+        .agg(
+            F.count("*").alias("alerted_purchase_count"),
+            F.count_if(fraud).alias("confirmed_count"),
+            F.count_if(~fraud).alias("cleared_count"),
+            F.count_if(fraud.isNull()).alias("open_count"),
+            money_total(F.when(fraud.isNull(), F.col("amount"))).alias("open_amount"),
+        )
+    )
+
+
+def repeated_charges(events: DataFrame, pause: timedelta = timedelta(minutes=5)) -> DataFrame:
+    """Series in which a user pays the same amount for the same product, each time less than `pause` after the last.
+
+    They come from double clicks and from bots. `excess_amount` is what all but the first purchase cost.
+    """
+    keys = (*USER, "product_id", "amount")
+    purchases = events.where(is_step(PURCHASE) & F.col("product_id").isNotNull() & (F.col("amount") > 0))
+    buckets = activity_buckets(purchases, keys, pause, F.count("*").alias("purchase_count"))
+    return (
+        merge_buckets(buckets, keys, pause, F.sum("purchase_count").alias("purchase_count"))
+        .where(F.col("purchase_count") > 1)
+        .withColumnsRenamed({"span_start": "first_bought_at", "span_end": "last_bought_at"})
+        .withColumn("excess_amount", money(F.col("amount") * (F.col("purchase_count") - 1)))
+    )

@@ -1,10 +1,11 @@
-"""Changes of country between a user's purchases, straight from silver, to cross-check the country rule."""
+"""Changes of a user's country, straight from silver, to cross-check the country rule."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.events import EVENT, EVENT_ORDER, PURCHASE, USER
 from tillwatch.fraud.rules import country_changed, purchase_history
+from tillwatch.functions.measures import ratio
 from tillwatch.functions.shop import is_step
 from tillwatch.operators.ranking import first_rows, on_latest_day
 from tillwatch.operators.timeline import Timeline, with_previous
@@ -40,3 +41,24 @@ def change_matrix(events: DataFrame) -> DataFrame:
             F.count_if(F.col("before_that.country") == F.col("country")).alias("return_count"),
         )
     )
+
+
+def usual_country_moves(events: DataFrame) -> DataFrame:
+    """Per run, how many returning users have another usual country than in their run before.
+
+    The usual country is that of most of a user's events, the first in the alphabet on a tie. People seldom
+    move, so a high `moved_share` points to a sender that assigns countries anew rather than to fraud.
+    """
+    visits = events.where(F.col("country").isNotNull()).groupBy("user_id", "run_id", "country").count()
+    usual = first_rows(visits, ["user_id", "run_id"], [F.desc("count"), "country"], 1)
+    earlier = F.col("earlier_country")
+    return (
+        usual.withColumn("earlier_country", F.lag("country").over(Window.partitionBy("user_id").orderBy("run_id")))
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("located_users"),
+            F.count(earlier).alias("returning_users"),
+            F.count_if(earlier != F.col("country")).alias("moved_users"),
+        )
+        .withColumn("moved_share", ratio("moved_users", "returning_users"))
+    )

@@ -89,6 +89,11 @@ def country_change_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return countries.change_matrix(read_silver(spark, data_dir))
 
 
+def usual_country_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users have another usual country than in their run before, a sign of bad sender data."""
+    return countries.usual_country_moves(read_silver(spark, data_dir))
+
+
 def fraud_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily purchases and revenue under an alert, with running totals."""
     return trends.daily_alert_volume(read_silver(spark, data_dir))
@@ -134,6 +139,16 @@ def alert_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return casework.stratified_sample(materialize(fraud_alerts(spark, data_dir)))
 
 
+def alert_verdict_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's alerted purchases that are confirmed, cleared or still open."""
+    return casework.verdict_backlog(read_silver(spark, data_dir), read_dataset(spark, data_dir, "purchase_labels"))
+
+
+def duplicate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quick series of the same purchase by the same user, with what the repeats cost."""
+    return casework.repeated_charges(read_silver(spark, data_dir))
+
+
 def purchase_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase with its user's recent purchase counts, spending and countries."""
     return velocity.recent_activity(read_silver(spark, data_dir))

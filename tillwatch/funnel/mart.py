@@ -4,12 +4,13 @@ Steps are counted side by side. A user need not have done the earlier ones, so a
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.events import FUNNEL_STEPS, RUN_DAY, VIEW
-from tillwatch.functions.measures import percent, ratio
+from tillwatch.functions.measures import holds, percent, ratio
 from tillwatch.functions.shop import is_step, step_order
 from tillwatch.operators.ranking import on_latest_day
 
@@ -64,3 +65,26 @@ def snapshot_trend(snapshots: DataFrame) -> DataFrame:
         .withColumn("prev_user_days", F.lag(user_days).over(Window.partitionBy("step_name").orderBy("snapshot_date")))
         .withColumn("change_ratio", ratio(user_days - F.col("prev_user_days"), "prev_user_days"))
     )
+
+
+def conversion_shortfalls(counts: DataFrame, baseline_days: int = 7, z_limit: float = 3.0) -> DataFrame:
+    """Per day and step over all runs, the users against those expected from the conversion of the days before.
+
+    `z_score` measures the difference in standard deviations of a Poisson count, and `is_drop` marks a shortfall
+    of `z_limit` or more. A step that nobody reached is listed too, as long as the step before it has users.
+    """
+    users = {step: F.sum(F.when(F.col("step_name") == step, F.col("user_count")).otherwise(0)) for step in FUNNEL_STEPS}
+    moves = [
+        F.struct(F.lit(step).alias("step_name"), users[step].alias("user_count"), users[before].alias("entered"))
+        for before, step in pairwise(FUNNEL_STEPS)
+    ]
+    days = counts.groupBy("event_date").agg(F.array(*moves).alias("moves")).select("event_date", F.inline("moves"))
+    baseline = Window.partitionBy("step_name").orderBy(F.unix_date("event_date")).rangeBetween(-baseline_days, -1)
+    usual_rate = ratio(F.sum("user_count").over(baseline), F.sum("entered").over(baseline))
+    return (
+        days.where(F.col("entered") > 0)
+        .withColumn("expected_users", F.col("entered") * usual_rate)
+        .withColumn("z_score", ratio(F.col("user_count") - F.col("expected_users"), F.sqrt("expected_users")))
+        .withColumn("is_drop", holds(F.col("z_score") <= -z_limit))
+        .withColumnRenamed("entered", "prev_step_user_count")
+    )

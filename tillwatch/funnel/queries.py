@@ -35,6 +35,11 @@ def funnel_snapshot_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.snapshot_trend(snapshots.tag(counts, exports.HAS_FUNNEL))
 
 
+def conversion_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each step's daily users, flagged where they fall far short of the conversion of the week before."""
+    return mart.conversion_shortfalls(funnel_step_users(spark, data_dir))
+
+
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sessions pass view, search, cart and purchase in that order."""
     return ordered.strict_session_funnel(read_silver(spark, data_dir))

@@ -9,4 +9,4 @@ from pyspark.sql import functions as F
 def holdout_start(events: DataFrame, days: int = 7) -> date:
     """The first of the last `days` calendar days of the events. Models train only on what lies before it."""
     last_day = events.agg(F.max("event_date")).first()[0]
-    return date.min if last_day is None else last_day - timedelta(days=days - 1)
+    return date.max if last_day is None else last_day - timedelta(days=days - 1)

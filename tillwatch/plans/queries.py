@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.cleaning.merge import SilverDelta
 from tillwatch.cleaning.messages import to_messages
-from tillwatch.cleaning.silver import DELIVERY_RANK
+from tillwatch.cleaning.repair import repair_records
+from tillwatch.cleaning.silver import DELIVERY_RANK, to_silver
 from tillwatch.events import EVENT, RUN_DAY
 from tillwatch.fraud.rules import FraudRules
 from tillwatch.operators.ranking import latest_days, runs_in
@@ -45,6 +46,11 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.build_quarantine(Lake.temporary(spark), read_bronze(spark, data_dir))
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean events that can be recovered from the stored quarantine by mending known slips."""
+    return to_silver(repair_records(silver_quarantine(spark, data_dir)))
+
+
 def latest_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest day of each run's silver, to see how fresh it is."""
     return latest_days(read_silver(spark, data_dir))
@@ -74,9 +80,7 @@ def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silver after upserting the bronze records, with what happened to each event."""
     lake = Lake.temporary(spark)
     lake.silver.write(read_silver(spark, data_dir))
-    delta = refresh.plan_merge(lake, read_bronze(spark, data_dir))
-    refresh.apply_merge(lake, delta)
-    return refresh.merge_outcome(lake, delta)
+    return refresh.merge_into_silver(lake, read_bronze(spark, data_dir))
 
 
 def funnel_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

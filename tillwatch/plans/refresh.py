@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.cleaning.merge import SilverDelta
+from tillwatch.cleaning.silver import to_silver
 from tillwatch.events import EVENT, PURCHASE, USER
 from tillwatch.fraud.rules import DEFAULT_RULES, FraudRules, raise_alerts
 from tillwatch.functions.shop import is_step
 from tillwatch.funnel.mart import daily_funnel
-from tillwatch.operators.joins import DELETED, diff_rows, join_by_hash
+from tillwatch.operators.joins import DELETED, INSERTED, diff_rows, join_by_hash
 from tillwatch.operators.ranking import runs_in
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.table import Table
 
+KEPT = "kept"
+
 
 def catch_up(lake: Lake, bronze: DataFrame, rules: FraudRules = DEFAULT_RULES) -> SilverDelta:
     """Merge new bronze records into silver and refresh both marts.
@@ -42,12 +45,26 @@ def apply_merge(lake: Lake, delta: SilverDelta) -> None:
     lake.silver.upsert(delta.new_rows(), EVENT, removed=delta.replaced_rows())
 
 
-def merge_outcome(lake: Lake, delta: SilverDelta) -> DataFrame:
-    """All stored silver after a merge, with the `merge_action` of each event: inserted, updated or kept."""
-    events, changed = lake.silver.read(), lake.silver.within(delta.days)
-    on_changed_days = join_by_hash(events.where(changed), delta.actions(), EVENT, "left")
-    outcome = on_changed_days.unionByName(events.where(~changed), allowMissingColumns=True)
-    return outcome.fillna({"merge_action": "kept"})
+def merge_into_silver(lake: Lake, bronze: DataFrame) -> DataFrame:
+    """Upsert bronze records, and return all stored silver with each event's `merge_action`: inserted, updated or kept.
+
+    A run without silver has nothing to be compared with and is written straight away.
+    """
+    table, run_id = lake.silver, F.col("run_id")
+    arriving, stored = set(runs_in(bronze)), set(table.runs())
+    in_new_run = run_id.isin(sorted(arriving - stored))
+    default_action = F.when(in_new_run, INSERTED).otherwise(KEPT)
+    if arriving - stored:
+        table.write(to_silver(bronze.where(in_new_run)))
+    if not arriving & stored:
+        return table.read().withColumn("merge_action", default_action)
+
+    delta = plan_merge(lake, bronze.where(run_id.isin(sorted(arriving & stored))))
+    apply_merge(lake, delta)
+    events, on_changed_day = table.read(), table.within(delta.days)
+    matched = join_by_hash(events.where(on_changed_day), delta.actions(), EVENT, "left")
+    outcome = matched.unionByName(events.where(~on_changed_day), allowMissingColumns=True)
+    return outcome.withColumn("merge_action", F.coalesce("merge_action", default_action))
 
 
 def refresh_funnel_mart(lake: Lake, delta: SilverDelta) -> None:

@@ -61,8 +61,14 @@ class Lake:
         return Table(self.spark, self.root, name, schema, **options)
 
     def read_layer(self, layer: str, run_id: str) -> DataFrame:
-        """A run's bronze, silver, funnel or fraud layer. Fails if it has not been built, as with a mistyped id."""
-        layers = {"bronze": self.bronze, "silver": self.silver, "funnel": self.funnel_mart, "fraud": self.fraud_mart}
+        """One of a run's layers. Fails if it has not been built, as with a mistyped id."""
+        layers = {
+            "bronze": self.bronze,
+            "quarantine": self.quarantine,
+            "silver": self.silver,
+            "funnel": self.funnel_mart,
+            "fraud": self.fraud_mart,
+        }
         if run_id not in layers[layer].runs():
             raise MissingLayer(f"run {run_id} has no {layer} layer under {self.root}")
         return layers[layer].read([run_id])

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.cleaning.messages import to_bronze
-from tillwatch.cleaning.silver import to_silver
-from tillwatch.plans.refresh import apply_merge, plan_merge
+from tillwatch.plans.refresh import merge_into_silver
 from tillwatch.sources.lake import Lake, require_run_id
 from tillwatch.sources.topics import Topic
 from tillwatch.streaming.runner import start, start_batches
@@ -39,11 +38,5 @@ def start_silver(lake: Lake, bronze: DataFrame, every: str | None = None) -> Str
     The stored table is the only state, so a correction counts however late it comes. Merging a batch
     a second time changes nothing.
     """
-
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        if lake.silver.runs():
-            apply_merge(lake, plan_merge(lake, batch))
-        else:
-            lake.silver.write(to_silver(batch))
-
-    return start_batches(bronze, store, lake.checkpoint(lake.silver.name), every)
+    checkpoint = lake.checkpoint(lake.silver.name)
+    return start_batches(bronze, lambda batch, _batch_id: merge_into_silver(lake, batch), checkpoint, every)

@@ -12,6 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillwatch.session import session_settings
 from tillwatch.sources.scratch import scratch_scope
 
+STATE_PARTITIONS_SETTING = "spark.tillwatch.statePartitions"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State lives on disk and only its changes are checkpointed, unless the session asks for something else.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,19 +33,24 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
 
 
 def start_batches(
-    stream: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
+    stream: DataFrame, store: Callable[[DataFrame, int], object], checkpoint: str, every: str | None
 ) -> StreamingQuery:
     """Start a stream that hands its new and updated rows to `store`, batch by batch.
 
     After a stop, the last batch may come again under the same id, so `store` must be repeatable.
+
+    Every batch opens and commits every partition of the state, however little it holds. So there is one per core,
+    or as many as `spark.tillwatch.statePartitions` says. The number is fixed when the stream first starts.
     """
+    spark = stream.sparkSession
+    for_state = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+    for_state[_PARTITIONS] = spark.conf.get(STATE_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism))
+    # Storing a batch is ordinary work. It needs the adaptive plans that a stream with state turns off.
+    for_storing = {_PARTITIONS: spark.conf.get(_PARTITIONS), "spark.sql.adaptive.enabled": "true"}
 
     def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        # A stream with state turns adaptive plans off, but storing a batch is ordinary work and needs them for skew.
-        session = batch.sparkSession
-        with scratch_scope(session), session_settings(session, {"spark.sql.adaptive.enabled": "true"}):
+        with scratch_scope(spark), session_settings(batch.sparkSession, for_storing):
             store(batch, batch_id)
 
-    spark = stream.sparkSession
-    with session_settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}):
+    with session_settings(spark, for_state):
         return start(stream.writeStream.outputMode("update").foreachBatch(store_and_tidy), checkpoint, every)
