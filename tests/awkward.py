@@ -16,9 +16,11 @@ from tillwatch.sources.datasets import dataset_path
 from tillwatch.sources.scratch import materialize
 
 RUN_STARTS = {"0070": 0, "20260308_01": 1, "late run: 3": 9}
-USERS = ["user_1"] * 6 + ["user_2", "User_2", "user_2 ", "", "7", "user_3_old", f"user_{10**25 + 2}", 'a,"b"\n', "é", "😀", "ｚ"]
+USERS = ["user_1"] * 6 + ["user_2", "User_2", "user_2 ", "", "7", "user_3_old", f"user_{10**25 + 2}"]
+USERS += ['a,"b"\n', "é", "😀", "ｚ"]
 COUNTRIES = ["KR"] * 5 + ["US", "US", "kr", "KR ", "", "unknown", None]
-AMOUNTS = [10.0, 10.0, 19.99, 25.0, 30.0, 35.5, 0.0, -5.25, None] * 3 + [400.0, 450.0, 479.99, 480.0, 495.0, 500.01, 1e7]
+AMOUNTS = [10.0, 10.0, 19.99, 25.0, 30.0, 35.5, 0.0, -5.25, None] * 3
+AMOUNTS += [400.0, 450.0, 479.99, 480.0, 495.0, 500.01, 1e7]
 QUERIES = ["tent", " Tent ", "tent\t\n stove", "TENT  STOVE", "", None, "THÉIÈRE", "우산", 'say "hi"', " tent"]
 SECONDS = [0, 0, 60, 120, 121, 300, 301, 600, 1800, 1800, 2100, 3600, 5400, DAY - 300]
 BROKEN = [None, "", " ", "null", "17", "[]", "{}", '{"event_id": "cut', "health check"]
@@ -63,7 +65,7 @@ def _event(random: Random, run_id: str, event_id: str) -> dict:
 
 
 def _events(random: Random) -> list[dict]:
-    events = [_event(random, run_id, f"e{number}") for run_id in RUN_STARTS for number in random.sample(range(900), 400)]
+    events = [_event(random, run, f"e{number}") for run in RUN_STARTS for number in random.sample(range(900), 400)]
     return [*events, event("only", 5, "search", run_id="idle")]
 
 

@@ -66,7 +66,7 @@ def delivery(offset: int, clean: dict, **fields) -> dict:
 def topic_record(row: dict) -> dict:
     """The topic record from which a bronze row is made."""
     key, value = (None if row[name] is None else row[name].encode() for name in ("message_key", "raw_json"))
-    return row | {"record_timestamp": row["kafka_timestamp"], "timestamp_type": 0, "record_key": key, "record_value": value}
+    return dict(row, record_timestamp=row["kafka_timestamp"], timestamp_type=0, record_key=key, record_value=value)
 
 
 def frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:

@@ -87,7 +87,8 @@ def test_explanations_quote_the_evidence_of_exactly_the_rules_met(awkward_events
     for row in explained:
         met = evidence[row["run_id"], row["event_id"]]
         assert all(text in row["explanation"] for text in met.values())
-        assert {rule for rule, form in EVIDENCE_FORMATS.items() if form.partition("%")[0] in row["explanation"]} == set(met)
+        claimed = {rule for rule, form in EVIDENCE_FORMATS.items() if form.partition("%")[0] in row["explanation"]}
+        assert claimed == set(met)
 
 
 def test_estimated_quantiles_are_values_within_half_a_percent_of_their_rank(spark, data_dir):

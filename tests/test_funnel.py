@@ -31,7 +31,11 @@ def events(spark, request):
 
 def test_a_missing_step_is_not_bridged(spark):
     mart = daily_funnel(silver(spark, *visitors("view", 3), *visitors("add_to_cart", 2), *visitors("purchase", 3)))
-    assert tuples(mart, *MEASURES) == [("add_to_cart", 2, None, None), ("purchase", 3, 2, 150.0), ("view", 3, None, None)]
+    assert tuples(mart, *MEASURES) == [
+        ("add_to_cart", 2, None, None),
+        ("purchase", 3, 2, 150.0),
+        ("view", 3, None, None),
+    ]
 
 
 def test_an_exact_half_is_rounded_up(spark):

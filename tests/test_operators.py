@@ -30,7 +30,7 @@ ROWS = 6_000
 def skewed(spark):
     key = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 701).cast("string"))
     value = F.nullif(F.pmod(F.hash("id"), F.lit(9)), F.lit(0))
-    return spark.range(ROWS).select("id", key.alias("key"), (F.xxhash64("id") % 500).alias("time"), value.alias("value"))
+    return spark.range(ROWS).withColumns({"key": key, "time": F.xxhash64("id") % 500, "value": value})
 
 
 @pytest.mark.parametrize("width", [1, 7, 10_000])
@@ -53,7 +53,8 @@ def test_running_totals_are_those_of_a_window_over_the_whole_key(skewed, width):
 def test_the_hot_key_is_spread_over_the_tasks(spark, skewed):
     timeline = Timeline(("key",), ("time", "id"), 20)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        for result in (with_previous(skewed, timeline, ["value"]), accumulate(skewed, timeline, {"value": F.sum})):
+        for operator, columns in ((with_previous, ["value"]), (with_next, ["value"]), (accumulate, {"value": F.sum})):
+            result = operator(skewed, timeline, columns)
             tasks = Counter(row["task"] for row in dicts(result.withColumn("task", F.spark_partition_id())))
             assert max(tasks.values()) < ROWS / 5
 
@@ -65,8 +66,8 @@ def test_hardly_any_key_but_the_hot_one_is_busy(skewed):
 
 @pytest.mark.parametrize("how", ["inner", "left", "full", "left_semi", "left_anti"])
 def test_joining_by_hash_changes_no_result(spark, how):
-    left = spark.createDataFrame([("a", "b", 1), ("ab", "", 2), ("a", None, 3)], "x string, y string, l int")
-    right = spark.createDataFrame([("a", "b", 4), ("a", "b", 5), ("a", None, 6), ("", "ab", 7)], "x string, y string, r int")
+    left = spark.createDataFrame([("a", "b", 1), ("ab", "", 2), ("a", None, 3)], ["x", "y", "l"])
+    right = spark.createDataFrame([("a", "b", 4), ("a", "b", 5), ("a", None, 6), ("", "ab", 7)], ["x", "y", "r"])
     assert_same_rows(join_by_hash(left, right, ["x", "y"], how), left.join(right, ["x", "y"], how))
 
 

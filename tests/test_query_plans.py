@@ -31,7 +31,8 @@ def test_cleaning_parses_once_and_drops_repeats_before_its_only_shuffle(spark, a
 
 def test_the_funnel_reads_four_columns_once_and_joins_nothing(awkward_events, plan):
     text = plan(daily_funnel(awkward_events))
-    assert re.findall(r"ReadSchema: struct<(.*)>", text) == ["run_id:string,event_type:string,user_id:string,event_date:date"]
+    scans = re.findall(r"ReadSchema: struct<(.*)>", text)
+    assert scans == ["run_id:string,event_type:string,user_id:string,event_date:date"]
     assert "Join" not in text
 
 

@@ -21,7 +21,7 @@ from tillwatch.sources.scratch import materialize, scratch_folder, scratch_scope
 from tillwatch.sources.table import Table
 from tillwatch.sources.topics import FolderTopic
 from tillwatch.specs import spec_sql
-from tillwatch.streaming.ingest import start_ingest
+from tillwatch.streaming.ingest import start_catch_up, start_ingest
 
 
 class Stopped(Exception):
@@ -120,6 +120,18 @@ def test_catching_up_equals_a_rebuild_and_rewrites_only_what_changes(spark, lake
     assert data_files(lake.root) == files
 
 
+def test_catching_up_reads_only_what_landed_since_the_last_time(lake, topic):
+    land(lake, topic, delivery(1, event("a", 0)), delivery(2, event("b", DAY)))
+    start_catch_up(lake, "r1").awaitTermination()
+    # Made-up damage to the old files shows that they are not opened again.
+    for path in data_files(lake.bronze.landed.folder("r1")):
+        path.write_bytes(b"unreadable")
+    land(lake, topic, delivery(3, event("b", 10)))
+    start_catch_up(lake, "r1").awaitTermination()
+    assert tuples(lake.fraud_mart.read(), "event_id", "evidence") == [("b", "previous_purchase_gap_sec=10")]
+    assert tuples(lake.funnel_mart.read(), "event_date", "user_count") == [(at(0).date(), 1)]
+
+
 def test_history_does_not_depend_on_the_order_of_merges(lake, awkward_events, awkward_dir):
     for run_ids in (["late run: 3"], ["0070", "idle"], ["20260308_01"], ["0070"]):
         add_to_history(lake, awkward_events.where(F.col("run_id").isin(run_ids)))

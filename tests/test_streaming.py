@@ -26,6 +26,9 @@ STREAMS = {
     "stream_sessions": ("clean_events", corrections.start_sessions, "sessions"),
     "stream_cart_conversion": ("clean_events", corrections.start_cart_conversions, "cart_conversions"),
 }
+KAFKA_SCHEMA = """
+    key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int
+"""
 
 
 def waves(rows, count=3):
@@ -50,7 +53,7 @@ def deliver(lake, inbox):
 
 
 @pytest.mark.parametrize("statement", STREAMS)
-def test_late_rows_restarts_and_a_replayed_batch_change_nothing(spark, lake, inbox, awkward_dir, monkeypatch, statement):
+def test_late_rows_restarts_and_replays_change_nothing(spark, lake, inbox, awkward_dir, monkeypatch, statement):
     source, start, attribute = STREAMS[statement]
     rows, table, write = read_dataset(spark, awkward_dir, source), getattr(lake, attribute), Table.write
 
@@ -114,8 +117,7 @@ def test_a_broker_topic_is_read_from_its_latest_offsets_and_tolerates_losses(spa
     # A made-up record in the shape of the Kafka source stands in for the connector.
     def load(_reader, **options):
         asked.update(options)
-        schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
-        return spark.createDataFrame([(None, "é".encode(), "raw-events", 2, 2**33, at(0), 0)], schema)
+        return spark.createDataFrame([(None, "é".encode(), "raw-events", 2, 2**33, at(0), 0)], KAFKA_SCHEMA)
 
     monkeypatch.setattr(DataStreamReader, "load", load)
     (row,) = dicts(to_bronze(KafkaTopic("broker.invalid:9092").subscribe(spark)))

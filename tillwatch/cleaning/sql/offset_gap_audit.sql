@@ -5,14 +5,16 @@ WITH offsets AS (
 ),
 gaps AS (
     SELECT run_id, topic, kafka_partition, 'missing' AS issue, kafka_offset + 1 AS first_offset,
-           lead(kafka_offset) OVER (PARTITION BY run_id, topic, kafka_partition ORDER BY kafka_offset) - 1 AS last_offset
+           lead(kafka_offset) OVER in_order - 1 AS last_offset
     FROM offsets
+    WINDOW in_order AS (PARTITION BY run_id, topic, kafka_partition ORDER BY kafka_offset)
     QUALIFY last_offset >= first_offset
 ),
 islands AS (
-    SELECT *, kafka_offset - row_number() OVER (PARTITION BY run_id, topic, kafka_partition ORDER BY kafka_offset) AS island
+    SELECT *, kafka_offset - row_number() OVER in_order AS island
     FROM offsets
     WHERE reused
+    WINDOW in_order AS (PARTITION BY run_id, topic, kafka_partition ORDER BY kafka_offset)
 ),
 ranges AS (
     SELECT * FROM gaps

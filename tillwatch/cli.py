@@ -25,7 +25,7 @@ from tillwatch.sources.lake import Lake, MissingLayer, require_run_id
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.topics import FolderTopic, KafkaTopic, Topic
 from tillwatch.streaming import corrections, counters
-from tillwatch.streaming.ingest import start_ingest, start_silver
+from tillwatch.streaming.ingest import start_catch_up, start_ingest, start_silver
 
 _SHOWN_ROWS = 100
 
@@ -79,9 +79,10 @@ def _build(args: Namespace) -> None:
 
 
 def _refresh(args: Namespace) -> None:
-    """Merge the run's bronze into its silver and marts, rewriting only the days that change."""
+    """Merge the run's new bronze records into its silver and marts, rewriting only the days that change."""
     lake = _lake(args)
-    refresh.catch_up(lake, lake.read_layer("bronze", args.run_id), _rules(args))
+    lake.require_layer("bronze", args.run_id)
+    start_catch_up(lake, args.run_id, rules=_rules(args)).awaitTermination()
     _show("Stored per day", summarise_run(lake, args.run_id))
 
 

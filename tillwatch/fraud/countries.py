@@ -22,10 +22,9 @@ def latest_country_changes(events: DataFrame, count: int = 20) -> DataFrame:
     The day is chosen after looking back, as the purchase before may lie on an earlier one.
     """
     changes = _changes(purchase_history(events)).where(on_latest_day(events.where(is_step(PURCHASE))))
-    return (
-        first_rows(changes, ["run_id"], ["user_id", *EVENT_ORDER], count)
-        .orderBy("run_id", "row_position")
-        .select(*EVENT, "event_date", "event_time", "user_id", "session_id", "prev_country", "current_country", "amount")
+    first = first_rows(changes, ["run_id"], ["user_id", *EVENT_ORDER], count).orderBy("run_id", "row_position")
+    return first.select(
+        *EVENT, "event_date", "event_time", "user_id", "session_id", "prev_country", "current_country", "amount"
     )
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.events import EVENT_ORDER
 from tillwatch.functions.measures import ratio
 from tillwatch.functions.shop import purchase_amount
 from tillwatch.operators.joins import broadcast_if_small

@@ -5,8 +5,9 @@ WITH marked AS (
     WINDOW alike AS (PARTITION BY run_id, user_id, product_id, amount ORDER BY event_time)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY run_id, user_id, product_id, amount ORDER BY event_time) AS series
+    SELECT *, count(*) FILTER (opens) OVER alike AS series
     FROM marked
+    WINDOW alike AS (PARTITION BY run_id, user_id, product_id, amount ORDER BY event_time)
 )
 SELECT run_id, user_id, product_id, amount, min(event_time) AS first_bought_at, max(event_time) AS last_bought_at,
        count(*) AS purchase_count, round(sum(amount) - amount, 2) AS excess_amount

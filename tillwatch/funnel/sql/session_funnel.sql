@@ -1,5 +1,6 @@
 WITH sessions AS (
-    SELECT run_id, min(event_date) AS start_date, string_agg(event_type[1], '' ORDER BY event_time, event_id) AS initials
+    SELECT run_id, min(event_date) AS start_date,
+           string_agg(event_type[1], '' ORDER BY event_time, event_id) AS initials
     FROM clean_events
     GROUP BY run_id, user_id, session_id
 ),

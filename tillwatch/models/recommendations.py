@@ -11,15 +11,16 @@ of each shelf. They are found exactly, without ever pairing all users with all p
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.behaviour.products import PRODUCT_STEPS, product_events
 from tillwatch.events import SESSION
+from tillwatch.functions.measures import holds
 from tillwatch.models.holdout import holdout_start
 from tillwatch.operators.graph import connected_components
 from tillwatch.operators.ranking import first_rows
-from tillwatch.operators.timeline import Timeline, accumulate, with_previous
+from tillwatch.operators.timeline import Timeline, accumulate, with_next
 from tillwatch.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -48,9 +49,8 @@ def recommend_products(events: DataFrame, count: int = 10, catalogue_interest: f
     seen = materialize(training.select(_CONTACT).distinct())
     listings = materialize(_shelf_listings(training, seen))
 
-    candidates = materialize(_candidates(seen, listings, count))
-    score = F.col("shelf_score") + catalogue_interest * F.col("overall_share")
-    best = first_rows(candidates, ["user_id"], [score.desc(), "product_id"], count, "suggestion_rank")
+    candidates = materialize(_candidates(seen, listings, count, catalogue_interest))
+    best = first_rows(candidates, ["user_id"], [F.desc("score"), "product_id"], count, "suggestion_rank")
     suggestions = materialize(best.select("user_id", "suggestion_rank", "product_id"))
     popular = first_rows(candidates.where("is_popular"), ["user_id"], [F.desc("overall_share"), "product_id"], count)
 
@@ -61,8 +61,8 @@ def recommend_products(events: DataFrame, count: int = 10, catalogue_interest: f
 
 def _shelves(training: DataFrame, popularity: DataFrame) -> DataFrame:
     """Tie each product to its closest companion in sessions. The products that hang together form a shelf."""
-    steps = with_previous(training, Timeline(SESSION), ["product_id"])
-    here, there = F.col("product_id"), F.col("previous.product_id")
+    steps = with_next(training, Timeline(SESSION), ["product_id"])
+    here, there = F.col("product_id"), F.col("next.product_id")
     both_ways = F.array(*(F.struct(a.alias("a"), b.alias("b")) for a, b in ((here, there), (there, here))))
     pairs = (
         steps.where(here != there)
@@ -102,16 +102,26 @@ def _shelf_listings(training: DataFrame, seen: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(seen: DataFrame, listings: DataFrame, count: int) -> DataFrame:
-    """For each user, at least the first `count` new products of every shelf that they have touched."""
+def _candidates(seen: DataFrame, listings: DataFrame, count: int, catalogue_interest: float) -> DataFrame:
+    """New products with their `score`. Among a user's are the `count` best, and the `count` most popular.
+
+    The first `depth` places of a shelf hold `count` new products, even if all the user's own are there too.
+    So nothing that scores below that place, on whichever shelf, can be among the best.
+    """
     interests = seen.join(listings, "product_id").groupBy("user_id", "shelf").agg(F.count("*").alias("interest"))
-    in_catalogue = F.col("shelf") == _CATALOGUE
+    in_catalogue, depth = F.col("shelf") == _CATALOGUE, F.col("interest") + count
+    own_interest = F.when(in_catalogue, 0).otherwise(F.col("interest"))
+    score = own_interest * F.col("share") + catalogue_interest * F.col("overall_share")
     return (
-        interests.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("interest") + count)))
+        interests.withColumn("place", depth)
+        .join(listings, ["shelf", "place"], "left")
+        .select("user_id", "shelf", "interest", F.max(score).over(Window.partitionBy("user_id")).alias("bar"))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), depth)))
         .join(listings, ["shelf", "place"])
+        .where(in_catalogue | ~holds(score < F.col("bar")))
         .groupBy(_CONTACT)
         .agg(
-            F.sum(F.when(in_catalogue, 0).otherwise(F.col("interest") * F.col("share"))).alias("shelf_score"),
+            F.max(score).alias("score"),
             F.max("overall_share").alias("overall_share"),
             F.bool_or(in_catalogue).alias("is_popular"),
         )

@@ -95,18 +95,26 @@ def with_previous(
 ) -> DataFrame:
     """Add the `columns` of the row before as the struct `previous`; null for a key's first row.
 
-    With several `names`, the second holds the row two places before, and so on.
+    With several `names`, the second holds the row two places before, and so on. The rows are read once and
+    shuffled twice, which suits a small part of a large table, such as its purchases.
     """
-    return _with_neighbours(rows, timeline, columns, {name: distance for distance, name in enumerate(names, 1)})
+    lags = {name: distance for distance, name in enumerate(names, 1)}
+    return _lag_by_slice(rows, timeline, F.struct(*columns), lags)
 
 
 def with_next(rows: DataFrame, timeline: Timeline, columns: Sequence[str]) -> DataFrame:
-    """Add the `columns` of the row after as the struct `next`; null for a key's last row."""
-    return _with_neighbours(rows, timeline, columns, {"next": -1})
+    """Add the `columns` of the row after as the struct `next`; null for a key's last row.
+
+    Only busy keys are sliced. The rows are read up to three times, but most are shuffled once, which suits
+    whole tables.
+    """
+    busy, values = is_busy_key(rows, timeline.keys), F.struct(*columns)
+    whole_key = Window.partitionBy(KEY_HASH, *timeline.keys).orderBy(*timeline.order)
+    quiet = _gather(rows.where(~busy), timeline.keys).withColumn("next", F.lead(values).over(whole_key))
+    return quiet.drop(KEY_HASH).unionByName(_lag_by_slice(rows.where(busy), timeline, values, {"next": -1}))
 
 
-def _with_neighbours(rows: DataFrame, timeline: Timeline, columns: Sequence[str], lags: Mapping[str, int]) -> DataFrame:
-    values = F.struct(*columns)
+def _lag_by_slice(rows: DataFrame, timeline: Timeline, values: Column, lags: Mapping[str, int]) -> DataFrame:
     furthest = max(lags, key=lambda name: abs(lags[name]))
     local = timeline.by_slice(rows).withColumns(
         {name: F.lag(values, lag).over(timeline.in_slice) for name, lag in lags.items()}

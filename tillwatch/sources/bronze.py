@@ -48,6 +48,11 @@ class Bronze:
                 parts.append(self._scan(run_id, self.landed.folder(run_id)))
         return reduce(DataFrame.unionByName, parts)
 
+    def stream(self, run_id: str) -> DataFrame:
+        """A run's messages as a stream that follows the ingest."""
+        landing = self._spark.readStream.schema(schemas.RAW_EVENTS).parquet(self.landed.folder(run_id))
+        return landing.withColumn("run_id", F.lit(run_id))
+
     def read_landed(self, run_id: str, file_names: Sequence[str]) -> DataFrame:
         """The messages in some of a run's landed files."""
         if not file_names:

@@ -61,7 +61,11 @@ class Lake:
         return Table(self.spark, self.root, name, schema, **options)
 
     def read_layer(self, layer: str, run_id: str) -> DataFrame:
-        """One of a run's layers. Fails if it has not been built, as with a mistyped id."""
+        """The rows of one of a run's layers, which must have been built."""
+        return self.require_layer(layer, run_id).read([run_id])
+
+    def require_layer(self, layer: str, run_id: str) -> Bronze | Table:
+        """The table of a layer. Fails if the run has no part in it, as with a mistyped id."""
         layers = {
             "bronze": self.bronze,
             "quarantine": self.quarantine,
@@ -71,7 +75,7 @@ class Lake:
         }
         if run_id not in layers[layer].runs():
             raise MissingLayer(f"run {run_id} has no {layer} layer under {self.root}")
-        return layers[layer].read([run_id])
+        return layers[layer]
 
     def create_views(self) -> list[str]:
         """Make the tables available to Spark SQL under their names, as they are now, and return the names."""

@@ -52,9 +52,8 @@ class JournalledView:
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch. It replaces its own part of the journal, so a replay adds nothing."""
         entries = (self.condense(batch) if self.condense else batch).withColumn("batch_id", F.lit(str(batch_id)))
-        journal = self.lake.table(
-            f"{self.table.name}_journal", entries.schema.toDDL(), levels=("run_id", "table", "batch_id"), rebalance=False
-        )
+        levels = ("run_id", "table", "batch_id")
+        journal = self.lake.table(f"{self.table.name}_journal", entries.schema.toDDL(), levels=levels, rebalance=False)
         journal.write(entries)
 
         run_ids = [run_id for run_id in journal.runs() if journal.has_partition(run_id, str(batch_id))]

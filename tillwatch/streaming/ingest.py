@@ -1,11 +1,12 @@
-"""From the topic into bronze, and from bronze into silver."""
+"""From the topic into bronze, and from bronze into silver and the marts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.cleaning.messages import to_bronze
-from tillwatch.plans.refresh import merge_into_silver
+from tillwatch.fraud.rules import DEFAULT_RULES, FraudRules
+from tillwatch.plans.refresh import catch_up, merge_into_silver
 from tillwatch.sources.lake import Lake, require_run_id
 from tillwatch.sources.topics import Topic
 from tillwatch.streaming.runner import start, start_batches
@@ -40,3 +41,11 @@ def start_silver(lake: Lake, bronze: DataFrame, every: str | None = None) -> Str
     """
     checkpoint = lake.checkpoint(lake.silver.name)
     return start_batches(bronze, lambda batch, _batch_id: merge_into_silver(lake, batch), checkpoint, every)
+
+
+def start_catch_up(
+    lake: Lake, run_id: str, every: str | None = None, rules: FraudRules = DEFAULT_RULES
+) -> StreamingQuery:
+    """Keep a run's silver and both marts current. Only the bronze files that landed since the last batch are read."""
+    bronze, checkpoint = lake.bronze.stream(require_run_id(run_id)), lake.checkpoint("catch_up", run_id)
+    return start_batches(bronze, lambda batch, _batch_id: catch_up(lake, batch, rules), checkpoint, every)
