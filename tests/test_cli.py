@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.comparison import assert_same_rows
 from tests.rows import bronze, delivery, event, silver, tuples
 from tillwatch.catalog import named_queries
 from tillwatch.cli import main
@@ -45,10 +46,16 @@ def test_publish_build_report_and_export(spark, lake, run, tmp_path, monkeypatch
     assert tuples(spark.read.parquet(str(tmp_path / "answer")), "event_id", "alerts") == [("c", 3)]
 
 
-def test_refresh_quarantine_and_replay(spark, lake, run):
-    lake.bronze.landed.write(bronze(spark, delivery(1, event("a", 0, "Purchase")), delivery(2, event("b", 10))))
+def test_adopt_refresh_quarantine_and_replay(spark, lake, run, tmp_path):
+    rows = bronze(spark, delivery(1, event("a", 0, "Purchase")), delivery(2, event("b", 10)))
+    stored = rows.drop("run_id").withColumnsRenamed({"kafka_partition": "partition", "kafka_offset": "offset"})
+    stored.write.parquet(str(tmp_path / "stored"))
+    for _ in range(2):
+        run("adopt", "--run-id", "r1", "--source", tmp_path / "stored")
+    assert_same_rows(lake.bronze.read(), rows)
+
     run("refresh", "--run-id", "r1")
-    assert tuples(lake.silver.read(), "event_id") == [("b",)] and lake.fraud_mart.read().isEmpty()
+    assert tuples(lake.silver.read(), "event_id") == [("b",)] and lake.read_layer("fraud", "r1").isEmpty()
     assert "bad_event_type" in run("quarantine", "--run-id", "r1")
     assert "inserted" in run("replay", "--run-id", "r1")
     assert tuples(lake.fraud_mart.read(), "event_id", "evidence") == [("b", "previous_purchase_gap_sec=10")]

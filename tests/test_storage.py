@@ -6,7 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import DAY, at, bronze, data_files, delivery, event, frame, record, silver, topic_record, tuples
+from tests.rows import (
+    DAY,
+    at,
+    bronze,
+    data_files,
+    delivery,
+    event,
+    frame,
+    payload,
+    record,
+    silver,
+    topic_record,
+    tuples,
+)
 from tillwatch.cleaning.silver import to_silver
 from tillwatch.fraud.rules import FraudRules, raise_alerts
 from tillwatch.funnel.mart import daily_funnel
@@ -120,6 +133,22 @@ def test_catching_up_equals_a_rebuild_and_rewrites_only_what_changes(spark, lake
     assert data_files(lake.root) == files
 
 
+def test_catching_up_builds_the_marts_that_a_run_lacks(spark, lake):
+    lake.silver.write(silver(spark, event("old", 0, amount=490.0)))
+    refresh.catch_up(lake, bronze(spark, delivery(11, event("new", DAY, "view"))))
+    assert tuples(lake.funnel_mart.read(), "step_name") == [("purchase",), ("view",)]
+    assert tuples(lake.fraud_mart.read(), "event_id") == [("old",)]
+
+
+def test_events_from_clocks_that_are_centuries_off_are_stored_like_any_other(spark, lake):
+    times = ["0001-01-01T00:00:00Z", "1582-10-10T00:00:00Z", "1969-12-31T23:59:59.5Z", "9999-12-31T23:59:59Z"]
+    for version in (1, 2):
+        texts = [payload(event(time, 0, amount=490.0 + version), event_time=time) for time in times]
+        refresh.catch_up(lake, bronze(spark, *(record(10 * version + n, text) for n, text in enumerate(texts))))
+    alerts = lake.fraud_mart.read().withColumn("day", F.col("event_date").cast("string"))
+    assert tuples(alerts, "day", "amount") == [(time[:10], 492.0) for time in times]
+
+
 def test_catching_up_reads_only_what_landed_since_the_last_time(lake, topic):
     land(lake, topic, delivery(1, event("a", 0)), delivery(2, event("b", DAY)))
     start_catch_up(lake, "r1").awaitTermination()

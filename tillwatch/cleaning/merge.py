@@ -58,8 +58,8 @@ class SilverDelta:
     @cached_property
     def days(self) -> list[Partition]:
         """The run and date of each day that gains, loses or changes an event."""
-        days = self._both_sides().select(*RUN_DAY).distinct().collect()
-        return sorted((run_id, day.isoformat()) for run_id, day in days)
+        days = self._both_sides().select(*RUN_DAY).distinct().select("run_id", F.col("event_date").cast("string"))
+        return sorted(tuple(day) for day in days.collect())
 
     @property
     def run_ids(self) -> list[str]:

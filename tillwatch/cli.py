@@ -23,9 +23,9 @@ from tillwatch.sources import schemas
 from tillwatch.sources.datasets import stream_parquet
 from tillwatch.sources.lake import Lake, MissingLayer, require_run_id
 from tillwatch.sources.scratch import materialize
-from tillwatch.sources.topics import FolderTopic, KafkaTopic, Topic
+from tillwatch.sources.topics import FolderTopic, KafkaTopic, StoredMessages
 from tillwatch.streaming import corrections, counters
-from tillwatch.streaming.ingest import start_catch_up, start_ingest, start_silver
+from tillwatch.streaming.ingest import ingest_progress, start_catch_up, start_ingest, start_silver
 
 _SHOWN_ROWS = 100
 
@@ -65,6 +65,13 @@ def _ingest(args: Namespace) -> None:
     start_ingest(_lake(args), args.run_id, _topic(args), args.every).awaitTermination()
 
 
+def _adopt(args: Namespace) -> None:
+    """Start a run from messages that another job stored as Parquet."""
+    lake = _lake(args)
+    start_ingest(lake, args.run_id, StoredMessages(args.source)).awaitTermination()
+    _show("Stored records", ingest_progress(lake.bronze.read([args.run_id])).orderBy("topic", "kafka_partition"))
+
+
 def _follow(args: Namespace) -> None:
     """Keep a live table current from a folder to which Parquet files are added, until stopped."""
     lake = _lake(args)
@@ -184,7 +191,7 @@ def _lake(args: Namespace) -> Lake:
     return Lake(build_session(), args.lake)
 
 
-def _topic(args: Namespace) -> Topic:
+def _topic(args: Namespace) -> KafkaTopic | FolderTopic:
     if args.servers:
         return KafkaTopic(args.servers, args.topic, args.starting_offsets)
     if args.topic_folder:
@@ -219,6 +226,10 @@ def _trigger_options(parser: ArgumentParser) -> None:
     parser.add_argument("--once", dest="every", action="store_const", const=None, help="take what is there, then stop")
 
 
+def _adoption_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--source", required=True, help=f"Parquet folder with the columns {schemas.STORED_MESSAGES}")
+
+
 def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("table", choices=_STREAMS)
     parser.add_argument("--source", required=True, help="bronze rows for silver, clean events for all other tables")
@@ -265,6 +276,7 @@ def _output_options(parser: ArgumentParser) -> None:
 
 _COMMANDS = {
     "ingest": (_ingest, [_run_options, _topic_options, _trigger_options]),
+    "adopt": (_adopt, [_run_options, _adoption_options]),
     "follow": (_follow, [_lake_options, _stream_options, _trigger_options]),
     "build": (_build, [_run_options, _topic_options, _stage_options, _rule_options]),
     "refresh": (_refresh, [_run_options, _rule_options]),

@@ -1,6 +1,6 @@
 """Building the layers of runs from scratch.
 
-Each job replaces the earlier result of the runs in `run_ids`, by default those found in its input,
+Each build replaces the earlier result of the runs in `run_ids`, by default those found in its input,
 leaves all other runs alone, and returns what it stored.
 """
 

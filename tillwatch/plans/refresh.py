@@ -13,6 +13,7 @@ from tillwatch.functions.shop import is_step
 from tillwatch.funnel.mart import daily_funnel
 from tillwatch.operators.joins import DELETED, INSERTED, diff_rows, join_by_hash
 from tillwatch.operators.ranking import runs_in
+from tillwatch.plans.layers import build_fraud_mart, build_funnel_mart
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.table import Table
@@ -21,12 +22,16 @@ KEPT = "kept"
 
 
 def catch_up(lake: Lake, bronze: DataFrame, rules: FraudRules = DEFAULT_RULES) -> SilverDelta:
-    """Merge new bronze records into silver and refresh both marts.
+    """Merge new bronze records into silver and refresh both marts. A run that lacks a mart gets it built first.
 
     Silver is changed last. After a stop, a restart therefore finds the same changes again and
     finishes the marts.
     """
     delta = plan_merge(lake, bronze)
+    if lacking := sorted(set(delta.run_ids) - set(lake.funnel_mart.runs())):
+        build_funnel_mart(lake, delta.stored, lacking)
+    if lacking := sorted(set(delta.run_ids) - set(lake.fraud_mart.runs())):
+        build_fraud_mart(lake, delta.stored, lacking, rules)
     refresh_funnel_mart(lake, delta)
     refresh_fraud_mart(lake, delta, rules)
     apply_merge(lake, delta)

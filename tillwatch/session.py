@@ -16,6 +16,8 @@ def build_session(app_name: str = "tillwatch", settings: Mapping[str, str] | Non
         "spark.sql.adaptive.enabled": "true",
         # Split a hot join key even where the next step then needs a shuffle of its own.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Streams and iterative jobs repeat more plans than the default cache of compiled code holds.
+        "spark.sql.codegen.cache.maxEntries": "1000",
         # Recording the Python line of every column expression costs more than planning the query.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

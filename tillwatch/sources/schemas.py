@@ -13,6 +13,11 @@ RAW_EVENTS = """
     message_key string, raw_json string
 """
 
+# Messages that another job stored, with the Kafka source's own names for their place in the topic.
+STORED_MESSAGES = """
+    topic string, partition int, offset bigint, kafka_timestamp timestamp, message_key string, raw_json string
+"""
+
 CLEAN_EVENTS = """
     run_id string, event_id string, event_time timestamp, event_type string, user_id string,
     session_id string, product_id string, search_query string, amount double, country string,

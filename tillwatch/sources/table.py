@@ -8,7 +8,8 @@ import json
 import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -82,11 +83,17 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which `rows` belong."""
-        return {tuple(row) for row in rows.select(*self._partition_values()).distinct().collect()}
+        found = rows.select(self.partition_columns).distinct().select(*self._partition_values())
+        return {tuple(row) for row in found.collect()}
 
     def within(self, partitions: Collection[Partition]) -> Column:
-        """A condition for the rows of those partitions. Spark prunes folders by it."""
-        return F.concat_ws("/", *self._partition_values()).isin(["/".join(values) for values in partitions])
+        """A condition for the rows of those partitions. Spark skips other folders and row groups by it."""
+        if not partitions:
+            return F.lit(False)
+        tests = [F.col(name).isin(*set(values)) for name, values in zip(self.partition_columns, zip(*partitions))]
+        if len(tests) > 1:
+            tests.append(F.concat_ws("/", *self._partition_values()).isin(["/".join(values) for values in partitions]))
+        return reduce(and_, tests)
 
     def folder(self, *values: str) -> str:
         """The folder of a partition or, given only a run id, of the run's part of the table."""

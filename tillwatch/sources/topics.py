@@ -1,6 +1,6 @@
-"""Event topics: a Kafka topic, or a folder of Parquet files that stands in for one.
+"""Event topics: a Kafka topic, a folder of Parquet files that stands in for one, or another job's copy of one.
 
-Both deliver records in the shape of `schemas.TOPIC_RECORDS`, and both take messages with the text
+All deliver records in the shape of `schemas.TOPIC_RECORDS`. The first two also take messages with the text
 columns topic, message_key and message_value.
 """
 
@@ -98,4 +98,23 @@ class FolderTopic:
         return records.agg(F.coalesce(F.max("kafka_offset") + 1, F.lit(0))).first()[0]
 
 
-Topic = KafkaTopic | FolderTopic
+@dataclass(frozen=True)
+class StoredMessages:
+    """A topic's messages as another job stored them, in the shape of `schemas.STORED_MESSAGES`."""
+
+    path: str
+
+    def subscribe(self, spark: SparkSession) -> DataFrame:
+        """Stream the messages that are there and all that are added later."""
+        return stream_parquet(spark, self.path, schemas.STORED_MESSAGES).select(
+            "topic",
+            F.col("partition").alias("kafka_partition"),
+            F.col("offset").alias("kafka_offset"),
+            F.col("kafka_timestamp").alias("record_timestamp"),
+            F.lit(0).alias("timestamp_type"),
+            F.col("message_key").cast("binary").alias("record_key"),
+            F.col("raw_json").cast("binary").alias("record_value"),
+        )
+
+
+Topic = KafkaTopic | FolderTopic | StoredMessages
