@@ -11,6 +11,7 @@ from tillwatch.fraud import queries, reports
 from tillwatch.fraud.casework import explain_alerts
 from tillwatch.fraud.countries import latest_country_changes
 from tillwatch.fraud.rules import COUNTRY_CHANGED, EVIDENCE_FORMATS, HIGH_AMOUNT, FraudRules, raise_alerts
+from tillwatch.fraud.velocity import recent_activity
 from tillwatch.specs import spec_sql
 
 
@@ -78,6 +79,13 @@ def test_country_flow_looks_back_to_an_earlier_day(spark):
     assert tuples(latest_country_changes(events), "event_id", "prev_country") == [("c", "KR")]
 
 
+def test_a_huge_amount_leaves_no_trace_once_it_is_out_of_the_window(spark):
+    amounts = {0: 1e300, DAY: 10.01, DAY + 1: 1e17, 2 * DAY + 2: 10.02, 2 * DAY + 3: 10.03}
+    events = silver(spark, *(event(f"e{time}", time, amount=amount) for time, amount in amounts.items()))
+    totals = [total for _, total in tuples(recent_activity(events), "event_time", "amount_24h")]
+    assert totals == [1e300, 1e300, 1e17 + 10.01, 10.02, 20.05]
+
+
 def test_explanations_quote_the_evidence_of_exactly_the_rules_met(awkward_events):
     evidence = defaultdict(dict)
     for alert in dicts(raise_alerts(awkward_events)):

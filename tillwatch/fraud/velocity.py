@@ -18,8 +18,17 @@ from tillwatch.sources.scratch import materialize
 _LEAVES_5M = timedelta(minutes=5, microseconds=1)
 _LEAVES_24H = timedelta(hours=24, microseconds=1)
 
-# Amounts are added and later subtracted. As decimals, a huge one leaves no rounding error behind.
-_COUNTERS = {"purchases_5m": "long", "purchases_24h": "long", "amount_24h": "decimal(38,8)", "countries_24h": "long"}
+# Amounts are added and later subtracted. As decimals, a huge one leaves no rounding error behind. The absurd
+# ones that no decimal can hold are kept apart, and count only while a window has any.
+_ABSURD_AMOUNT = 1e18
+_COUNTERS = {
+    "purchases_5m": "long",
+    "purchases_24h": "long",
+    "countries_24h": "long",
+    "amount_24h": "decimal(38,8)",
+    "absurd_count": "long",
+    "absurd_amount": "double",
+}
 
 
 def recent_activity(events: DataFrame) -> DataFrame:
@@ -35,6 +44,7 @@ def recent_activity(events: DataFrame) -> DataFrame:
     ledger = _purchase_bookings(purchases).unionByName(_country_bookings(purchases), allowMissingColumns=True)
     timeline, busy = Timeline(USER, ("booked_at",)), is_busy_key(purchases, USER)
     balances = accumulate(ledger, timeline, dict.fromkeys(_COUNTERS, F.sum), busy)
+    absurd = F.when(F.col("absurd_count") > 0, F.col("absurd_amount")).otherwise(0.0)
     return purchase_history(balances.where("is_purchase")).select(
         *EVENT,
         "user_id",
@@ -42,7 +52,7 @@ def recent_activity(events: DataFrame) -> DataFrame:
         F.col("gap_sec").alias("seconds_from_prev"),
         "purchases_5m",
         "purchases_24h",
-        F.round("amount_24h", 2).cast("double").alias("amount_24h"),
+        (F.round("amount_24h", 2).cast("double") + absurd).alias("amount_24h"),
         "countries_24h",
     )
 
@@ -57,10 +67,17 @@ def _booking(time: str, after: timedelta, is_purchase: bool = False, **changes:
 
 def _purchase_bookings(purchases: DataFrame) -> DataFrame:
     amount = F.coalesce("amount", F.lit(0.0))
+    absurd = F.when(F.abs(amount) >= _ABSURD_AMOUNT, amount).otherwise(0.0)
+    for_a_day = {
+        "purchases_24h": 1,
+        "amount_24h": amount - absurd,
+        "absurd_count": (absurd != 0).cast("long"),
+        "absurd_amount": absurd,
+    }
     bookings = F.array(
-        _booking("event_time", timedelta(0), is_purchase=True, purchases_5m=1, purchases_24h=1, amount_24h=amount),
+        _booking("event_time", timedelta(0), is_purchase=True, purchases_5m=1, **for_a_day),
         _booking("event_time", _LEAVES_5M, purchases_5m=-1),
-        _booking("event_time", _LEAVES_24H, purchases_24h=-1, amount_24h=-amount),
+        _booking("event_time", _LEAVES_24H, **{name: -change for name, change in for_a_day.items()}),
     )
     return purchases.select("*", F.inline(bookings))
 

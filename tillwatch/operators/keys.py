@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.session import shuffle_partitions
 
 KEY_HASH = "_hash"
-_BUCKETS = 1 << 16
+_MAX_BUCKETS = 1 << 16
 
 
 def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,8 +32,10 @@ def is_busy_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     of an average task's rows, and more than twice those of an average bucket.
     """
     tasks = shuffle_partitions(rows.sparkSession)
-    buckets = min(_BUCKETS, 256 * tasks)
-    bucket = key_bucket(keys, buckets)
-    sizes = rows.groupBy(bucket.alias("bucket")).count().toArrow().to_pydict()
-    limit = sum(sizes["count"]) * max(1 / (4 * tasks), 2 / buckets)
-    return bucket.isin([number for number, size in zip(sizes["bucket"], sizes["count"], strict=True) if size > limit])
+    buckets = min(_MAX_BUCKETS, 256 * tasks)
+    bucket, most_busy = key_bucket(keys, buckets), min(4 * tasks, buckets // 2)
+    # The rollup adds a row with the total, under a null bucket.
+    sizes = rows.groupBy(bucket.alias("bucket")).count().rollup("bucket").agg(F.sum("count").alias("size"))
+    largest = dict(sizes.orderBy(F.desc("size")).take(most_busy + 1))
+    total = largest.pop(None, 0)
+    return bucket.isin([number for number, size in largest.items() if size * most_busy > total])

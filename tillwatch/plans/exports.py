@@ -35,7 +35,8 @@ class Snapshots:
         place = F.row_number().over(Window.partitionBy("export_listed").orderBy("run_id"))
         exported = catalog.where(F.col("export_listed") & F.col("folder_exists"))
         self._runs = exported.withColumn("snapshot_date", F.date_add(F.lit(start), place - 1))
-        if exported.isEmpty():
+        self._marts = exported.select("run_id", HAS_FUNNEL, HAS_FRAUD).collect()
+        if not self._marts:
             raise NothingToExport("no listed run has a folder")
 
     def mapping(self) -> DataFrame:
@@ -44,7 +45,7 @@ class Snapshots:
 
     def runs_with(self, mart_flag: str) -> list[str]:
         """The exported runs that have a mart, `HAS_FUNNEL` or `HAS_FRAUD`. Fails if none does."""
-        run_ids = [row.run_id for row in self._runs.where(mart_flag).select("run_id").collect()]
+        run_ids = [row.run_id for row in self._marts if row[mart_flag]]
         if not run_ids:
             raise NothingToExport(f"{mart_flag} is false for every exported run")
         return run_ids
