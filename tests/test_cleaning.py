@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.rows import at, bronze, delivery, dicts, event, payload, record, silver, tuples
+from tillwatch.cleaning.audits import redeliveries
 from tillwatch.cleaning.drift import schema_drift
 from tillwatch.cleaning.messages import to_bronze, to_messages
 from tillwatch.cleaning.offsets import offset_issues
@@ -129,6 +130,17 @@ def test_messages_are_written_as_the_sender_writes_them(spark):
     assert (sent["event_time"], sent["amount"]) == (whole["event_time_text"], None)
 
 
+def test_an_id_that_floods_the_topic_is_audited_like_any_other(spark):
+    flood = [delivery(offset, event("flood", offset % 3), kafka_partition=offset % 2) for offset in range(100)]
+    others = [delivery(100 + number, event(f"e{number}", 0)) for number in range(200)]
+    resent = delivery(50, event("e0", 0), kafka_timestamp=at(1))
+    audit = redeliveries(bronze(spark, *flood, *flood[:5], *others, others[1], resent))
+    assert tuples(audit, "event_id", "delivery_count", "partition_count", "version_count", "kept_is_newest") == [
+        ("e0", 2, 1, 1, False),
+        ("flood", 100, 2, 3, True),
+    ]
+
+
 def test_drift_goes_by_the_last_value_of_a_repeated_name(spark):
     rows = bronze(spark, record(1, '{"amount": 1, "amount": "1", "Amount": null}'), record(2, "[1]"))
     assert tuples(schema_drift(rows), "field_name", "json_kind", "field_status", "record_count") == [

@@ -11,6 +11,7 @@ from tillwatch.functions.measures import holds
 from tillwatch.functions.payloads import EVENT_FIELDS
 from tillwatch.functions.shop import is_step
 from tillwatch.functions.times import micros, utc_day
+from tillwatch.operators.keys import is_busy_key
 from tillwatch.sources.scratch import materialize
 
 # Each band holds the delays below its limit that no earlier band holds.
@@ -41,12 +42,15 @@ def redeliveries(bronze: DataFrame) -> DataFrame:
     # hence the flags.
     version = F.xxhash64(*EVENT_FIELDS, *(F.col(name).isNull() for name in EVENT_FIELDS)).alias("version")
     deliveries = materialize(valid_deliveries(bronze).select(*EVENT, *DELIVERY_RANK, version))
-    # Most events come once. A plain count sets them aside before the costlier distinct counts.
+    # Most events come once. A plain count sets them aside before the costlier distinct counts. Ids that come
+    # very often need no such test, and would crowd one task of the join.
     event = ["event_id", "run_id"]
-    repeated = deliveries.groupBy(event).count().where(F.col("count") > 1)
+    busy = is_busy_key(deliveries, event)
+    quiet = deliveries.where(~busy)
+    repeated = quiet.join(quiet.groupBy(event).count().where(F.col("count") > 1), event, "left_semi")
     kept_at = F.max(F.struct(*DELIVERY_RANK))["kafka_timestamp"]
     return (
-        deliveries.join(repeated, event, "left_semi")
+        repeated.unionByName(deliveries.where(busy))
         .groupBy(*EVENT)
         .agg(
             F.count_distinct(*DELIVERY_RANK).alias("delivery_count"),

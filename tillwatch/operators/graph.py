@@ -15,9 +15,9 @@ from tillwatch.sources.scratch import materialize, scratch_folder
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the undirected edges (`a`, `b`) with the smallest node of its `component`.
 
-    Loops are ignored. The method is randomised contraction (Bögeholz, Brand and Todor, 2020): in each pass
-    every node moves to the member of its neighbourhood with the smallest hash. A fixed share of the nodes
-    is expected to vanish each time, so even long chains take a logarithmic number of ever smaller passes.
+    Loops are ignored. The method is local contraction (Łącki, Mirrokni and Włodarczyk, 2018): in each pass
+    every node moves to the node within two hops that has the smallest hash. A star collapses at once, and
+    even long chains are expected to take a logarithmic number of ever smaller passes.
     """
     passes = []
     edges = materialize(_simple(edges))
@@ -47,7 +47,9 @@ def _simple(edges: DataFrame) -> DataFrame:
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
     draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("target")) for end in ("a", "b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["target"].alias("target"))
+    best_nearby = offers.groupBy("node").agg(F.min("offer").alias("offer")).withColumnRenamed("node", "neighbour")
+    neighbours = edges.select("a", "b").union(edges.select("b", "a")).toDF("node", "neighbour")
+    return neighbours.join(best_nearby, "neighbour").groupBy("node").agg(F.min("offer")["target"].alias("target"))
 
 
 def nearest_sources(memberships: DataFrame, group: Sequence[str], sources: DataFrame) -> DataFrame:
