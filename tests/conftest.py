@@ -15,6 +15,8 @@ def spark():
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # Not the number of shuffle partitions, so that any mix-up of the two shows.
+        "spark.tillwatch.statePartitions": "3",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Half an hour off the whole hours and with a clock change in March, so that any reliance on it shows.

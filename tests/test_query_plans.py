@@ -9,6 +9,7 @@ from tillwatch.fraud.reports import latest_rule_summary
 from tillwatch.fraud.rules import HIGH_AMOUNT, raise_alerts
 from tillwatch.funnel.mart import daily_funnel
 from tillwatch.plans.layers import build_fraud_mart
+from tillwatch.plans.previews import preview
 from tillwatch.session import session_settings
 from tillwatch.sources.datasets import read_bronze
 
@@ -45,3 +46,9 @@ def test_all_rules_share_one_scan_of_the_purchases(awkward_events, plan):
 def test_reports_on_the_latest_day_skip_the_other_days_folders(lake, awkward_events, plan):
     text = plan(latest_rule_summary(build_fraud_mart(lake, awkward_events)))
     assert re.search(r"PartitionFilters: \[.*event_date#\d+ IN", text)
+
+
+def test_a_preview_reports_the_schema_and_skips_old_row_groups(awkward_events, plan, caplog):
+    with caplog.at_level("INFO", "tillwatch"):
+        text = plan(preview("silver", awkward_events))
+    assert "GreaterThanOrEqual(event_time" in text and "event_time: timestamp" in caplog.text

@@ -10,7 +10,7 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.rows import DAY, at, dicts, event, silver, tuples
 from tillwatch.cleaning.messages import to_bronze, to_messages
 from tillwatch.sources import schemas
-from tillwatch.sources.datasets import TOPIC_RUN_ID, read_dataset, stream_parquet
+from tillwatch.sources.datasets import TOPIC_RUN_ID, dataset_path, read_dataset, stream_parquet
 from tillwatch.sources.table import Table
 from tillwatch.sources.topics import FolderTopic, KafkaTopic
 from tillwatch.specs import spec_sql
@@ -77,6 +77,14 @@ def test_late_rows_restarts_and_replays_change_nothing(spark, lake, inbox, awkwa
     assert_same_rows(table.read().select(expected.column_names), expected)
 
 
+def test_batches_in_quick_succession_count_each_user_once(spark, lake, awkward_dir):
+    events = stream_parquet(spark, dataset_path(awkward_dir, "clean_events"), schemas.CLEAN_EVENTS, files_per_batch=1)
+    query = counters.start_funnel(lake, events)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 2
+    assert_same_rows(lake.funnel_mart.read(), run_sql(awkward_dir, spec_sql("funnel_mart")))
+
+
 def test_ingest_stores_each_record_once_over_several_starts(spark, lake, inbox, awkward_dir):
     topic = FolderTopic(inbox, files_per_batch=2)
     for wave in waves(read_dataset(spark, awkward_dir, "topic_records"), 2):

@@ -45,4 +45,7 @@ def _in_last_hours(rows: DataFrame, time: str, count: int) -> Column:
     newer_rows = F.sum("count").over(Window.partitionBy("run_id").orderBy(F.desc("hour"))) - F.col("count")
     hours = rows.groupBy("run_id", time_bucket(time, timedelta(hours=1)).alias("hour")).count()
     needed = hours.withColumn("newer_rows", newer_rows).where(F.col("newer_rows") < count)
-    return F.unix_micros(time) >= value_of_run(dict(needed.groupBy("run_id").agg(F.min("hour")).collect()))
+    first_hours = dict(needed.groupBy("run_id").agg(F.min("hour")).collect())
+    # The bound common to all runs is one that the scan can skip row groups by.
+    earliest = F.timestamp_micros(F.lit(min(first_hours.values(), default=0)))
+    return (F.col(time) >= earliest) & (F.unix_micros(time) >= value_of_run(first_hours))
