@@ -1,16 +1,20 @@
-"""Join helpers: joins on long keys, a broadcast behind a size check, and the difference between two tables."""
+"""Join helpers: long keys, busy keys, broadcasts behind a size check, and the difference between two tables."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.keys import KEY_HASH, with_key_hash
+from tillwatch.operators.keys import KEY_HASH, is_busy_key, with_key_hash
+from tillwatch.session import shuffle_partitions
 
 INSERTED = "inserted"
 UPDATED = "updated"
 DELETED = "deleted"
 
+BROADCAST_SETTING = "spark.tillwatch.broadcastBytes"
+_BROADCAST_BYTES = 32 << 20
+
 
 def join_by_hash(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """The same rows as `left.join(right, keys, how)`, but large sides are sorted by a hash of the keys first."""
@@ -29,6 +33,30 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = 10_000) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table, measured now as JSON text, is within the size that `BROADCAST_SETTING` allows."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows` to a `table` with few rows per key, and spread the `rows` of busy keys over all tasks.
+
+    `how` is inner, left, left_semi or left_anti. The keys of `rows` are counted now, so they should be cheap to read.
+    """
+    salts = F.when(is_busy_key(rows, keys), shuffle_partitions(rows.sparkSession)).otherwise(1).cast("long")
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows` to a stored `table`: by broadcast if it is small enough, and as a `salted_join` beyond that."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
+
+
 def diff_rows(old: DataFrame, new: DataFrame, key: Sequence[str], ignore: Sequence[str] = ()) -> DataFrame:
     """The rows that differ between two versions, with a `change_type` of inserted, updated or deleted.
 
