@@ -1,31 +1,20 @@
 """Removing repeated and nearly repeated lines across a corpus, with built-in functions only.
 
-Each distinct line is normalised and gets a SimHash of several 64-bit words, each cut into four blocks. Lines that
-agree in two blocks of one word share a bucket. By the pigeonhole principle that includes all lines that differ in
-fewer than three bits per word, and many that differ in more. Lines of a bucket are linked if their edit similarity
-is high enough, and each connected group keeps its first occurrence.
+Equal lines are merged before the first shuffle. Distinct lines are candidates if their SimHashes share a bucket and
+differ in at most a quarter of their bits, and they are linked if their edit similarity is high enough as well. Each
+connected group keeps its first occurrence.
 """
 
-from functools import reduce
-from itertools import combinations
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.documents import document_key, join_findings
+from tillwatch.llm.line_hashes import buckets, differing_bits, line_simhashes, normalised
 from tillwatch.operators.graph import connected_components
 from tillwatch.operators.joins import look_up, salted_join
 from tillwatch.sources.scratch import materialize
 
-# Up to this length a line has too few words to outvote a changed one, and its character trigrams vote instead.
-_SHORT_LINE_BYTES = 128
-_BLOCK_BITS = 16
-_BLOCKS = 64 // _BLOCK_BITS
-# Votes are counted for several bits at once, in lanes of one long. The top lane must stay clear of the sign.
-_LANE_BITS = 16
-_LANE_ONES = sum(1 << shift for shift in range(0, 64, _LANE_BITS))
-_LANE_CAPACITY = (1 << _LANE_BITS - 1) - 1
+_LOOKAHEAD_WORDS = 8
 
 
 def dedup_lines(
@@ -33,22 +22,25 @@ def dedup_lines(
 ) -> DataFrame:
     """`docs` with the duplicate lines cut out of `text`, and their numbers, from 0, in `dropped_column`.
 
-    Lines end at line feeds. They are compared in lower case, with each run of other characters than letters, marks
-    and digits as one space. Edit similarity is 1 minus the Levenshtein distance over the longer length. The
-    occurrence in the smallest `doc_id` stays, null ids last, and there the earliest. More `hash_words` find more
-    of the similar lines, at six more bucket keys per line each. Lines are told apart by a 64-bit hash.
+    Lines end at line feeds, and are compared without regard to case, punctuation and spacing. Edit similarity is 1
+    minus the Levenshtein distance over the longer length. The occurrence in the smallest `doc_id` stays, null ids
+    last, and there the earliest. More `hash_words` find more of the similar lines, at six bucket keys per line
+    each. Lines are told apart by a 64-bit hash.
 
     Lines without a letter or digit always stay, and so do null texts. A text that loses every line becomes empty.
     Repeated rows are one document and get the same result.
     """
     lines = docs.select(document_key(), "text").select("document", F.posexplode(F.split("text", "\n")))
-    lines = lines.toDF("document", "number", "raw").where(F.col("raw").rlike(r"[\p{L}\p{N}]"))
-    lines = lines.withColumn("line", F.xxhash64("raw"))
-
-    groups = similar_line_groups(lines.select("line", "raw"), min_similarity, hash_words)
-    places = materialize(_with_group(lines.select("line", F.struct("document", "number").alias("place")), groups))
-    firsts = places.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("occurrences"))
-    repeats = salted_join(places, firsts.where("occurrences > 1"), ["group"]).where("place != first")
+    lines = lines.toDF("document", "number", "raw").withColumn("line", F.xxhash64("raw"))
+    distinct = lines.groupBy("line").agg(F.first("raw").alias("raw"), (F.count("*") > 1).alias("repeated"))
+    signatures = materialize(line_simhashes(distinct.where(F.col("raw").rlike(r"[\p{L}\p{N}]")), hash_words))
+
+    similar = similar_line_groups(signatures, lines.select("line", "raw"), min_similarity, hash_words)
+    equal = signatures.where("repeated").select("line", F.col("line").alias("group"))
+    groups = materialize(similar.union(equal).groupBy("line").agg(F.min("group").alias("group")))
+    places = materialize(look_up(lines.select("line", F.struct("document", "number").alias("place")), groups, ["line"]))
+    firsts = places.groupBy("group").agg(F.min("place").alias("first"))
+    repeats = salted_join(places, firsts, ["group"]).where("place != first")
     dropped = repeats.groupBy("place.document").agg(F.sort_array(F.collect_set("place.number")).alias(dropped_column))
 
     def remaining(pieces: Column) -> Column:
@@ -57,115 +49,69 @@ def dedup_lines(
 
     # The array of one element binds the split text to a variable, so that it is split once and not once per line.
     shortened = F.transform(F.array(F.split("text", "\n")), remaining)[0]
-    return join_findings(docs, dropped).withColumns(
-        {
-            "text": F.when(F.col(dropped_column).isNull(), F.col("text")).otherwise(shortened),
-            dropped_column: F.coalesce(dropped_column, F.array()),
-        }
-    )
+    text = F.when(F.col(dropped_column).isNull(), F.col("text")).otherwise(shortened)
+    numbers = F.coalesce(dropped_column, F.array())
+    return join_findings(docs, dropped).withColumns({"text": text, dropped_column: numbers})
 
 
-def similar_line_groups(lines: DataFrame, min_similarity: float, hash_words: int) -> DataFrame:
-    """The `group` of each `line` that is linked to another, given the lines' `raw` texts.
+def similar_line_groups(signatures: DataFrame, lines: DataFrame, min_similarity: float, hash_words: int) -> DataFrame:
+    """The smallest line of its `group` for each `line` that is linked to another, given `simhash` and `raw` texts.
 
     First each line is compared with one leader per bucket, which joins a large family of variants in linear work.
     Then only pairs that are still in different groups are compared, so the groups are those of all pairs.
     """
-    signatures = materialize(line_simhashes(lines, hash_words))
-    keys = signatures.select("line", "simhash", F.explode(_buckets(hash_words)).alias("bucket"))
+    keys = signatures.select("line", "simhash", F.explode(buckets(F.col("simhash"), hash_words)).alias("bucket"))
     shared = keys.groupBy("bucket").count().where("count > 1").select("bucket")
     members = materialize(look_up(keys, materialize(shared), ["bucket"], "left_semi"))
     suspects = look_up(lines, materialize(members.select("line").distinct()), ["line"], "left_semi")
-    texts = materialize(suspects.dropDuplicates(["line"]).select("line", _normalised("raw").alias("text")))
+    texts = materialize(suspects.dropDuplicates(["line"]).select("line", normalised("raw").alias("text")))
 
     def links(pairs: DataFrame) -> DataFrame:
-        differing = (F.bit_count(F.col("simhash")[word].bitwiseXOR(F.col("other.simhash")[word])) for word in words)
-        close = pairs.where(reduce(add, differing) <= 16 * hash_words)
+        close = pairs.where(differing_bits(F.col("simhash"), F.col("other.simhash"), hash_words) <= 16 * hash_words)
         ends = close.select(F.least("line", "other.line").alias("a"), F.greatest("line", "other.line").alias("b"))
-        return materialize(_verified(ends.where("a != b").distinct(), texts, min_similarity))
+        return materialize(_verified(materialize(ends.distinct()), texts, min_similarity))
 
-    words = range(hash_words)
     leaders = members.groupBy("bucket").agg(F.min(F.struct("line", "simhash")).alias("other"))
-    led = materialize(salted_join(members, leaders, ["bucket"]).where("line != other.line"))
-    first_links = links(led)
-    groups = _components(first_links)
-
-    followers = materialize(_with_group(led.drop("other"), groups))
-    later_links = links(_pairs_across_groups(followers))
-    if later_links.isEmpty():
-        return groups
-    return _components(groups.toDF("a", "b").union(later_links))
-
-
-def line_simhashes(lines: DataFrame, hash_words: int) -> DataFrame:
-    """The `simhash` of each distinct `line`: the bits set in over half the hashes of its distinct features."""
-    distinct = lines.dropDuplicates(["line"]).select("line", _normalised("raw").cast("binary").alias("text"))
-    trigrams = "transform(sequence(1, greatest(length(text) - 2, 1)), start -> xxhash64(substring(text, start, 3)))"
-    words = "transform(split(CAST(text AS STRING), ' '), word -> xxhash64(word))"
-    features = f"array_distinct(IF(length(text) <= {_SHORT_LINE_BYTES}, {trigrams}, {words}))"
-    # Where a line has more distinct words than a lane can count, those with the smallest hashes vote for it.
-    voters = f"IF(size(features) > {_LANE_CAPACITY}, slice(sort_array(features), 1, {_LANE_CAPACITY}), features)"
-    votes = distinct.selectExpr("line", f"{features} AS features").selectExpr("line", f"explode({voters}) AS feature")
-    votes = votes.selectExpr("line", *(f"xxhash64(feature, {word}) AS hash_{word}" for word in range(hash_words)))
-
-    def bits(word: int, shift: int) -> str:
-        counts = f"sum(shiftrightunsigned(hash_{word}, {shift}) & {_LANE_ONES})"
-        lanes = ((f"shiftright({counts}, {lane}) & {_LANE_CAPACITY}", lane) for lane in range(0, 64, _LANE_BITS))
-        return " | ".join(f"shiftleft(BIGINT(2 * ({count}) > count(*)), {lane + shift})" for count, lane in lanes)
-
-    simhash = [F.expr(" | ".join(f"({bits(word, shift)})" for shift in range(_LANE_BITS))) for word in range(hash_words)]
-    return votes.groupBy("line").agg(F.array(*simhash).alias("simhash"))
-
-
-def _normalised(raw: str) -> Column:
-    # Lone spaces are left unmatched, which spares most of the replacements.
-    gap = r"[^\p{L}\p{M}\p{N}]"
-    return F.trim(F.regexp_replace(F.lower(raw), rf"{gap}(?:{gap}+|(?<! ))", " "))
+    followers = materialize(salted_join(members, leaders, ["bucket"]).where("line != other.line"))
+    groups = _components(links(followers))
 
-
-def _buckets(hash_words: int) -> Column:
-    """One key for every two blocks of a word of the `simhash`: the number of the choice and the blocks' bits."""
-
-    def block(word: int, index: int) -> Column:
-        return F.shiftrightunsigned(F.col("simhash")[word], index * _BLOCK_BITS).bitwiseAND((1 << _BLOCK_BITS) - 1)
-
-    choices = [(word, pair) for word in range(hash_words) for pair in combinations(range(_BLOCKS), 2)]
-    return F.array(
-        *(
-            F.shiftleft(block(word, high), _BLOCK_BITS) + block(word, low) + (number << 2 * _BLOCK_BITS)
-            for number, (word, (low, high)) in enumerate(choices)
-        )
-    )
+    followers = followers.drop("other").join(groups, "line", "left").withColumn("group", F.coalesce("group", "line"))
+    later_links = links(_pairs_across_groups(materialize(followers)))
+    return groups if later_links.isEmpty() else _components(groups.toDF("a", "b").union(later_links))
 
 
 def _components(links: DataFrame) -> DataFrame:
     return materialize(connected_components(links).toDF("line", "group"))
 
 
-def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    return look_up(rows, groups, ["line"], "left").withColumn("group", F.coalesce("group", "line"))
-
-
 def _pairs_across_groups(members: DataFrame) -> DataFrame:
     """Each member of a bucket with every `other` of another group. The bucket's largest group never meets itself."""
     sizes = members.groupBy("bucket", "group").count()
-    mixed = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
-    members = materialize(salted_join(members, mixed.where("groups > 1"), ["bucket"]))
+    largest = F.max(F.struct("count", "group"))["group"].alias("largest")
+    mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("groups")).where("groups > 1")
+    members = materialize(look_up(members, materialize(mixed), ["bucket"]))
     others = members.where("group != largest").select("bucket", F.struct("line", "simhash", "group").alias("other"))
     return salted_join(members, others, ["bucket"]).where("group != other.group")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs (`a`, `b`) whose normalised texts have at least this edit similarity."""
-    for end in ("b", "a"):
-        pairs = pairs.join(texts.toDF(end, f"text_{end}"), end)
+    """The pairs (`a`, `b`) whose normalised texts have at least this edit similarity. Leaders are on side `a`."""
+    pairs = salted_join(pairs, texts.toDF("a", "text_a"), ["a"]).join(texts.toDF("b", "text_b"), "b")
     longer = F.greatest(F.length("text_a"), F.length("text_b"))
     allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
+    # The cheap bound settles most pairs, which spares them the quadratic search for the exact distance.
+    bounded = F.exists(F.array(F.split("text_b", " ")), lambda words: _distance_bound(words) <= allowed)
+    distance = F.call_function("levenshtein", F.col("text_a"), F.col("text_b"), allowed)
+    return pairs.where(bounded | (distance >= 0)).select("a", "b")
 
-    def replacing(ours: Column, theirs: Column) -> Column:
-        return F.when(ours == theirs, 0).otherwise(F.greatest(F.length(ours), F.length(theirs)) + 1)
 
-    # Replacing word for word is one way to edit, and mostly proves similarity without the quadratic search for the best.
-    costs = F.zip_with(F.split("text_a", " "), F.split("text_b", " "), replacing)
-    distance = F.call_function("levenshtein", F.col("text_a"), F.col("text_b"), allowed)
-    return pairs.where((F.aggregate(costs, F.lit(0), lambda total, cost: total + cost) <= allowed) | (distance >= 0)).select("a", "b")
+def _distance_bound(words_b: Column) -> Column:
+    """The cost of one way to edit: keep the words that a greedy walk pairs up, and delete and insert all others."""
+
+    def step(walk: Column, word: Column) -> Column:
+        ahead = F.array_position(F.slice(words_b, walk["next"], _LOOKAHEAD_WORDS), word).cast("int")
+        kept = F.when(ahead > 0, F.length(word) + 1).otherwise(0)
+        return F.struct((walk["next"] + ahead).alias("next"), (walk["kept"] + kept).alias("kept"))
+
+    walk = F.aggregate(F.split("text_a", " "), F.struct(F.lit(1).alias("next"), F.lit(0).alias("kept")), step)
+    return F.length("text_a") + F.length("text_b") + 2 - 2 * walk["kept"]
