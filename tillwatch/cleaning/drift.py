@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.events import RECORD
-from tillwatch.functions.payloads import EVENT_FIELDS, json_kind, parse_fields
+from tillwatch.functions.payloads import EVENT_FIELDS, field_kinds
 from tillwatch.operators.projection import with_computed_once
 
 
@@ -15,10 +15,8 @@ def schema_drift(bronze: DataFrame) -> DataFrame:
     into fields.
     """
     fields = F.col("fields")
-    parsed = with_computed_once(bronze, "fields", parse_fields("raw_json")).where(fields.isNotNull())
-    records = parsed.select(
-        *RECORD, fields["key"].alias("names"), F.transform(fields["value"], json_kind).alias("kinds")
-    ).distinct()
+    parsed = with_computed_once(bronze, "fields", field_kinds("raw_json")).where(fields.isNotNull())
+    records = parsed.select(*RECORD, fields["name"].alias("names"), fields["kind"].alias("kinds")).distinct()
     layouts = records.groupBy("run_id", "names", "kinds").agg(
         F.count("*").alias("record_count"), F.min("kafka_timestamp").alias("first_seen_at")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.events import FUNNEL_STEPS
 from tillwatch.functions.measures import holds
-from tillwatch.functions.payloads import EVENT_FIELDS, json_number, parse_event
+from tillwatch.functions.payloads import EVENT_FIELDS, json_number, json_text, parse_event
 from tillwatch.functions.times import parse_iso, utc_day
 from tillwatch.operators.projection import with_computed_once
 from tillwatch.operators.ranking import first_rows
@@ -21,7 +21,7 @@ def parse_records(bronze: DataFrame) -> DataFrame:
     parsed = with_computed_once(parsed, "_time", parse_iso(payload["event_time"]))
     typed = {"event_time": F.col("_time"), "amount": json_number(payload["amount"])}
     return (
-        parsed.withColumns({name: typed.get(name, payload[name]) for name in EVENT_FIELDS})
+        parsed.withColumns({name: typed.get(name, json_text(payload[name])) for name in EVENT_FIELDS})
         .withColumn("reason", _rejection_reason(payload))
         .drop("_payload", "_time")
     )

@@ -7,11 +7,11 @@ fields AS (
     SELECT *,
            payload ->> 'event_id' AS event_id,
            TRY_CAST(CASE
-               WHEN regexp_full_match(payload ->> 'event_time', '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?')
-                   THEN (payload ->> 'event_time') || 'Z'
+               WHEN regexp_full_match(payload ->> 'event_time', '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d([.,]\d+)?')
+                   THEN replace(payload ->> 'event_time', ',', '.') || 'Z'
                WHEN regexp_full_match(payload ->> 'event_time',
-                                      '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)')
-                   THEN payload ->> 'event_time'
+                                      '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d([.,]\d+)?(Z|[+-]\d\d(:?\d\d)?)')
+                   THEN replace(payload ->> 'event_time', ',', '.')
            END AS TIMESTAMPTZ) AS event_time,
            payload ->> 'event_type' AS event_type,
            payload ->> 'user_id' AS user_id,

@@ -1,10 +1,10 @@
 """Reading and writing the JSON payload of an event message."""
 
-from secrets import token_urlsafe
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 # The fields of an event and their JSON kinds, in the order in which the sender writes them.
 EVENT_FIELDS = {
@@ -20,6 +20,11 @@ EVENT_FIELDS = {
 }
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+
+# A text that no sender can know, with which the parser marks what it adds to a payload.
+_MARKER = token_hex(8)
 
 
 def _parse_object(text: Column | str, shape: StructType | MapType) -> Column:
@@ -28,43 +33,56 @@ def _parse_object(text: Column | str, shape: StructType | MapType) -> Column:
     `from_json` stops after the first value and ignores what follows. So the text is put into a list, ahead of
     a marker that no sender can know. With any trailing text, the marker is no longer the second element.
     """
-    marker = token_urlsafe(9)
-    listed = F.concat(F.lit("["), text, F.lit(f',{{"event_id":"{marker}"}}]'))
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"event_id":"{_MARKER}"}}]'))
     items = F.from_json(listed, ArrayType(shape), _STANDARD_JSON)
 
     def only_object(parsed: Column) -> Column:
-        return F.when(F.get(parsed, 1)["event_id"].try_cast("string") == marker, F.get(parsed, 0))
+        return F.when(F.get(parsed, 1)["event_id"] == _MARKER, F.get(parsed, 0))
 
     # Passing the list as a lambda argument parses it once, however often it is looked at.
     return F.get(F.transform(F.array(items), only_object), 0)
 
 
 def parse_event(text: Column | str) -> Column:
-    """The event fields of a payload as a struct, or null if the payload is no JSON object.
+    """The event fields of a payload, for `json_text` and `json_number` to read; null if it is no JSON object.
 
-    Text fields hold the JSON text of whatever was sent. Number fields stay variants, so that
-    `json_number` can tell 12.5 from "12.5". No value can make the parse fail.
+    Everything is parsed as text, which no value can fail. Spark would write a number's text anew from a double, and
+    could not tell 12.5 from "12.5". So each number is first wrapped, as written, in a list with one marked string.
     """
-    types = {"string": StringType(), "number": VariantType()}
-    return _parse_object(text, StructType([StructField(name, types[kind]) for name, kind in EVENT_FIELDS.items()]))
+    up_to_number = rf'\G((?:[^"0-9-]++|"{_REST_OF_STRING})*+)({_NUMBER})'
+    wrapped = F.regexp_replace(text, up_to_number, f'$1["{_MARKER}$2"]')
+    return _parse_object(wrapped, StructType([StructField(name, StringType()) for name in EVENT_FIELDS]))
+
 
+def json_text(value: Column) -> Column:
+    """A field of `parse_event` as text: a string as it is, and any other value but null as its JSON text."""
+    unwrapped = F.regexp_replace(value, rf'\["{_MARKER}([^"]*)"\]', "$1")
+    return F.when(value.contains(_MARKER), unwrapped).otherwise(value)
 
-def parse_fields(text: Column | str) -> Column:
-    """All top-level (key, value) pairs of a payload as written, or null if it is no JSON object."""
-    return F.map_entries(_parse_object(text, MapType(StringType(), VariantType())))
 
+def json_number(value: Column) -> Column:
+    """A field of `parse_event` as a double if it is a JSON number, else null."""
+    opening = f'["{_MARKER}'
+    written = F.substring(value, len(opening) + 1, F.length(value) - len(f'{opening}"]'))
+    return F.when(value.startswith(opening), written.try_cast("double"))
 
-def json_kind(value: Column) -> Column:
-    """The kind of a JSON value held as a variant: string, number, boolean, null, object or array."""
-    kinds = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
-    lookup = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
-    type_name = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(F.try_element_at(lookup, type_name), F.lit("number"))
 
+def field_kinds(text: Column | str) -> Column:
+    """The `name` and `kind` of all top-level fields of a payload as written, or null if it is no JSON object.
 
-def json_number(value: Column) -> Column:
-    """A variant as a double if it is a JSON number, else null."""
-    return F.when(json_kind(value) == "number", value.try_cast("double"))
+    The kinds are string, number, boolean, null, object and array. Every string first gets an `s` in front, so that
+    the first character of a value's text tells its kind.
+    """
+    tagged = F.regexp_replace(text, f'"({_REST_OF_STRING})', '"s$1')
+    kinds = {"s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
+    by_initial = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
+
+    def described(field: Column) -> Column:
+        kind = F.coalesce(F.try_element_at(by_initial, F.left(field["value"], F.lit(1))), F.lit("number"))
+        name = F.substr(field["key"], F.lit(2))
+        return F.struct(name.alias("name"), F.when(field["value"].isNull(), "null").otherwise(kind).alias("kind"))
+
+    return F.transform(F.map_entries(_parse_object(tagged, MapType(StringType(), StringType()))), described)
 
 
 def event_json(time_text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DATE_AND_MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
-_SECONDS = r":\d\d(?:\.\d+)?"
+_SECONDS = r":\d\d(?:[.,]\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
@@ -44,7 +44,8 @@ def iso_text(time: Column | str) -> Column:
 def parse_iso(text: Column) -> Column:
     """Read an ISO-8601 date and time, in UTC unless it names an offset. Anything else gives null.
 
-    A bare cast is too lenient: it takes dates without a time, padding and zone names.
+    A point or a comma may begin the fraction. A bare cast is too lenient: it takes dates without a time, padding
+    and zone names.
     """
     complete = (
         F.when(text.rlike(rf"\A{_DATE_AND_MINUTE}{_SECONDS}{_OFFSET}\z"), text)
@@ -52,4 +53,4 @@ def parse_iso(text: Column) -> Column:
         .when(text.rlike(rf"\A{_DATE_AND_MINUTE}{_OFFSET}\z"), F.regexp_replace(text, _DATE_AND_MINUTE, "$0:00"))
         .when(text.rlike(rf"\A{_DATE_AND_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
     )
-    return complete.try_cast("timestamp")
+    return F.replace(complete, F.lit(","), F.lit(".")).try_cast("timestamp")
