@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillwatch.events import EVENT_ORDER, FUNNEL_STEPS, PURCHASE, SEARCH, SESSION
 from tillwatch.functions.measures import money_total, ratio
 from tillwatch.functions.shop import is_step, purchase_amount, search_term, step_order
+from tillwatch.operators.joins import salted_join
 from tillwatch.operators.ranking import first_rows
-from tillwatch.operators.timeline import SLICE, Timeline, accumulate, before, count_neighbours
+from tillwatch.operators.timeline import Timeline, accumulate, count_neighbours, with_previous
 from tillwatch.sources.scratch import materialize
 
 _STEP_NUMBERS = {step: number for number, step in enumerate(FUNNEL_STEPS, 1)}
@@ -47,40 +48,16 @@ def transitions(events: DataFrame) -> DataFrame:
 def paths_to_purchase(events: DataFrame) -> DataFrame:
     """For each session that buys, the `event_path` up to its first purchase, with repeats written once.
 
-    Repeats and events after a purchase are dropped slice by slice, so what is gathered for a session is
-    only the text of its path.
+    Each session's first purchase is found by aggregation. Only the events up to it are put in order, and what is
+    gathered for a session is only the steps of its path.
     """
-    timeline = Timeline(SESSION)
-    step = F.col("event_type")
-    turns = (
-        timeline.by_slice(events)
-        .withColumns(
-            {
-                "place": F.row_number().over(timeline.in_slice),
-                "repeats": step.eqNullSafe(F.lag(step).over(timeline.in_slice)),
-                "bought": F.count_if(is_step(PURCHASE)).over(before(timeline.in_slice)) > 0,
-            }
-        )
-        .where(~F.col("repeats") & ~F.col("bought"))
-    )
-    pieces = timeline.per_slice(turns, _list_in_order("event_type", "place").alias("steps"))
-
-    steps, final = F.col("steps"), F.col("final")
-    pieces = pieces.withColumn("final", F.element_at(steps, -1)).withColumns(
-        {
-            "repeats": steps[0].eqNullSafe(F.lag(final).over(timeline.across_slices)),
-            "bought_in": F.min(F.when(final == PURCHASE, F.col(SLICE))).over(
-                timeline.across_slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            ),
-        }
-    )
-    trimmed = F.when(F.col("repeats"), F.slice(steps, 2, F.size(steps))).otherwise(steps)
-    needed = pieces.where(F.col(SLICE) <= F.col("bought_in")).withColumn("steps", trimmed)
-    return timeline.per_key(needed, F.array_join(F.flatten(_list_in_order("steps", SLICE)), ">").alias("event_path"))
-
-
-def _list_in_order(value: str, order: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct(order, value)))[value]
+    place = F.struct(*EVENT_ORDER)
+    ends = events.where(is_step(PURCHASE)).groupBy(*SESSION).agg(F.min(place).alias("end"))
+    leading_up = salted_join(events.select(*SESSION, *EVENT_ORDER, "event_type"), ends, SESSION)
+    steps = materialize(leading_up.where(place <= F.col("end")).drop("end"))
+    turns = with_previous(steps, Timeline(SESSION), ["event_type"]).where("NOT event_type <=> previous.event_type")
+    path = F.sort_array(F.collect_list(F.struct(*EVENT_ORDER, "event_type")))["event_type"]
+    return turns.groupBy(*SESSION).agg(F.array_join(path, ">").alias("event_path"))
 
 
 def top_purchase_paths(events: DataFrame, count: int = 20) -> DataFrame:

@@ -82,9 +82,14 @@ def cart_matches(events: DataFrame, wait: timedelta = CART_WAIT) -> DataFrame:
     Going back in time, the earliest purchase seen so far is the next one, so no pairs are formed.
     """
     marked = product_events(events, CART, PURCHASE).withColumns(
-        {"countdown": -F.unix_micros("event_time"), "next_purchase": F.when(is_step(PURCHASE), F.struct(*EVENT_ORDER))}
+        {
+            "countdown": -F.unix_micros("event_time"),
+            "is_cart": is_step(CART),
+            "next_purchase": F.when(is_step(PURCHASE), F.struct(*EVENT_ORDER)),
+        }
     )
-    carts = accumulate(marked, Timeline(USER_PRODUCT, ("countdown",)), {"next_purchase": F.min}).where(is_step(CART))
+    backwards = Timeline(USER_PRODUCT, ("countdown", "is_cart", "event_id"))
+    carts = accumulate(marked, backwards, {"next_purchase": F.min}).where("is_cart")
     delay = F.unix_micros("next_purchase.event_time") - F.unix_micros("event_time")
     match = F.when(delay < micros(wait), F.col("next_purchase"))
     return carts.select(

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import holds, ratio
-from tillwatch.operators.timeline import Timeline, with_previous
+from tillwatch.functions.times import round_down
+from tillwatch.operators.timeline import SLICE, Timeline, with_previous
+from tillwatch.sources.scratch import materialize
 
 PARTITION = ("run_id", "topic", "kafka_partition")
 _SOUND = "sound"
@@ -17,10 +19,11 @@ def offset_issues(bronze: DataFrame, block_size: int = 1 << 18) -> DataFrame:
     """
     reused = F.min("kafka_timestamp") != F.max("kafka_timestamp")
     offsets = bronze.groupBy(*PARTITION, F.col("kafka_offset").alias("offset")).agg(reused.alias("reused"))
-    timeline = Timeline(PARTITION, ("offset",), block_size)
+    blocks = offsets.withColumn(SLICE, round_down(F.col("offset"), block_size))
+    timeline = Timeline(PARTITION, ("offset",))
 
     # A range lasts from one turning point up to the next.
-    turns = with_previous(_turning_points(offsets, timeline), timeline, ["offset", "state"])
+    turns = with_previous(materialize(_turning_points(blocks, timeline)), timeline, ["offset", "state"])
     return turns.where(F.col("previous.state") != _SOUND).select(
         *PARTITION,
         F.col("previous.state").alias("issue"),

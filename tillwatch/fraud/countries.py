@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.events import EVENT, EVENT_ORDER, PURCHASE, USER
+from tillwatch.events import EVENT, EVENT_ORDER, PURCHASE, SESSION, USER
 from tillwatch.fraud.rules import country_changed, purchase_history
 from tillwatch.functions.measures import ratio
 from tillwatch.functions.shop import is_step
 from tillwatch.operators.ranking import first_rows, on_latest_day
 from tillwatch.operators.timeline import Timeline, with_previous
+from tillwatch.sources.scratch import materialize
 
 
 def _changes(history: DataFrame) -> DataFrame:
@@ -19,9 +20,14 @@ def _changes(history: DataFrame) -> DataFrame:
 def latest_country_changes(events: DataFrame, count: int = 20) -> DataFrame:
     """The first changes, by user and time, on each run's latest day with purchases.
 
-    The day is chosen after looking back, as the purchase before may lie on an earlier one.
+    The purchase before may lie on an earlier day, so of those days each user's last purchase is kept.
     """
-    changes = _changes(purchase_history(events)).where(on_latest_day(events.where(is_step(PURCHASE))))
+    purchases = events.where(is_step(PURCHASE))
+    latest = on_latest_day(purchases)
+    last_before = first_rows(purchases.where(~latest), USER, [F.desc(column) for column in EVENT_ORDER], 1)
+    needed = purchases.where(latest).union(last_before.select(purchases.columns))
+    needed = materialize(needed.select(*SESSION, *EVENT_ORDER, "event_date", "event_type", "country", "amount"))
+    changes = _changes(purchase_history(needed)).where(latest)
     first = first_rows(changes, ["run_id"], ["user_id", *EVENT_ORDER], count).orderBy("run_id", "row_position")
     return first.select(
         *EVENT, "event_date", "event_time", "user_id", "session_id", "prev_country", "current_country", "amount"

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillwatch.functions.measures import ratio
 from tillwatch.functions.shop import purchase_amount
 from tillwatch.operators.joins import broadcast_if_small
-from tillwatch.operators.keys import is_busy_key
 from tillwatch.operators.ranking import first_rows
 from tillwatch.operators.timeline import SLICE, Timeline, before
 from tillwatch.sources.scratch import materialize
@@ -16,14 +15,14 @@ def amount_outliers(events: DataFrame, min_history: int = 5, z_limit: float = 3.
     """The purchases more than `z_limit` standard deviations above the mean of all the user's earlier ones.
 
     Runs are pooled, and an event in several runs counts once, as in the greatest of them. A busy user's
-    history has two parts, the earlier slices of time and the start of the purchase's own. Their means and
+    history has two parts, the earlier slices and the start of the purchase's own. Their means and
     squared deviations are combined directly, which stays accurate where sums of squares would cancel.
     """
     timeline = Timeline(("user_id",))
     purchases = materialize(_pooled_purchases(events))
-    busy = is_busy_key(purchases, timeline.keys)
-    sliced = timeline.with_slice(purchases, only=busy)
-    with_earlier = sliced.join(broadcast_if_small(_earlier_slices(sliced.where(busy))), ["user_id", SLICE], "left")
+    cuts = timeline.cuts(purchases)
+    sliced = cuts.with_slice(purchases)
+    with_earlier = sliced.join(broadcast_if_small(_earlier_slices(sliced.where(cuts.busy))), ["user_id", SLICE], "left")
     nearby = before(timeline.in_slice)
     parts = timeline.by_slice(with_earlier).withColumns(
         {

@@ -5,81 +5,70 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.events import EVENT, EVENT_ORDER, PURCHASE, USER
+from tillwatch.events import EVENT, PURCHASE, USER
 from tillwatch.fraud.rules import purchase_history
+from tillwatch.functions.measures import money
 from tillwatch.functions.shop import is_step
-from tillwatch.functions.times import micros
-from tillwatch.operators.keys import is_busy_key
+from tillwatch.functions.times import micros, time_bucket
+from tillwatch.operators.joins import salted_join
 from tillwatch.operators.spans import activity_buckets, merge_buckets
 from tillwatch.operators.timeline import Timeline, accumulate
 from tillwatch.sources.scratch import materialize
 
+_DAY = timedelta(hours=24)
 # Windows include both ends, so a purchase leaves them one microsecond after their length has passed.
 _LEAVES_5M = timedelta(minutes=5, microseconds=1)
-_LEAVES_24H = timedelta(hours=24, microseconds=1)
+_LEAVES_24H = _DAY + timedelta(microseconds=1)
 
-# Amounts are added and later subtracted. As decimals, a huge one leaves no rounding error behind. The absurd
-# ones that no decimal can hold are kept apart, and count only while a window has any.
-_ABSURD_AMOUNT = 1e18
-_COUNTERS = {
-    "purchases_5m": "long",
-    "purchases_24h": "long",
-    "countries_24h": "long",
-    "amount_24h": "decimal(38,8)",
-    "absurd_count": "long",
-    "absurd_amount": "double",
-}
+_INSTANT = (*USER, "event_time")
+_TOTALS = {"purchases_5m": "long", "purchases_24h": "long", "amount_24h": "double", "countries_24h": "long"}
 
 
 def recent_activity(events: DataFrame) -> DataFrame:
     """Each purchase with the user's purchases in the last 5 minutes and 24 hours, and their money and countries.
 
-    A sliding frame would go over a whole day of a busy user's purchases again for each of them. Instead,
-    everything is booked once when it enters a window and once when it leaves, and the bookings are summed
-    in time order.
+    A sliding frame would go over a whole day of a busy user's purchases again for each of them. Instead, running
+    totals are kept in ledgers. Counts are booked when they enter a window and again when they leave it. Money is
+    never subtracted, as a huge amount would leave its rounding error behind: a window is the start of one day, summed
+    forwards, and the end of the day before, summed backwards.
     """
-    purchases = materialize(
-        events.where(is_step(PURCHASE)).select(*USER, *EVENT_ORDER, "event_type", "amount", "country")
-    )
-    ledger = _purchase_bookings(purchases).unionByName(_country_bookings(purchases), allowMissingColumns=True)
-    timeline, busy = Timeline(USER, ("booked_at",)), is_busy_key(purchases, USER)
-    balances = accumulate(ledger, timeline, dict.fromkeys(_COUNTERS, F.sum), busy)
-    absurd = F.when(F.col("absurd_count") > 0, F.col("absurd_amount")).otherwise(0.0)
-    return purchase_history(balances.where("is_purchase")).select(
-        *EVENT,
-        "user_id",
-        "event_time",
-        F.col("gap_sec").alias("seconds_from_prev"),
-        "purchases_5m",
-        "purchases_24h",
-        (F.round("amount_24h", 2).cast("double") + absurd).alias("amount_24h"),
-        "countries_24h",
-    )
+    purchases = events.where(is_step(PURCHASE))
+    instants = purchases.groupBy(*_INSTANT).agg(F.count("*").alias("count"), F.sum("amount").alias("amount"))
+    ledgers = _purchase_bookings(instants).unionByName(_country_bookings(purchases), allowMissingColumns=True)
+    timeline = Timeline((*USER, "ledger"), ("place",))
+    readings = accumulate(materialize(ledgers), timeline, dict.fromkeys(_TOTALS, F.sum)).where("is_read")
+    totals = readings.groupBy(*_INSTANT).agg(*(F.sum(name).alias(name) for name in _TOTALS))
+
+    gaps = purchase_history(purchases).select(*EVENT, "user_id", "event_time", "gap_sec")
+    gaps = materialize(gaps.withColumnRenamed("gap_sec", "seconds_from_prev"))
+    combined = salted_join(gaps, totals, _INSTANT).select(*gaps.columns, *_TOTALS)
+    return combined.withColumn("amount_24h", money("amount_24h"))
 
 
-def _booking(time: str, after: timedelta, is_purchase: bool = False, **changes: Column | int) -> Column:
+def _booking(place: Column, ledger: Column | None = None, is_read: bool = False, **changes: Column | int) -> Column:
+    """An entry in a ledger of money, or in the one of counts. If it `is_read`, the balance counts for its instant."""
     return F.struct(
-        (F.unix_micros(time) + micros(after)).alias("booked_at"),
-        F.lit(is_purchase).alias("is_purchase"),
-        *(F.lit(changes.get(name, 0)).cast(kind).alias(name) for name, kind in _COUNTERS.items()),
+        F.lit(ledger).cast("long").alias("ledger"),
+        place.alias("place"),
+        F.lit(is_read).alias("is_read"),
+        *(F.lit(changes.get(name, 0)).cast(kind).alias(name) for name, kind in _TOTALS.items()),
     )
 
 
-def _purchase_bookings(purchases: DataFrame) -> DataFrame:
-    amount = F.coalesce("amount", F.lit(0.0))
-    absurd = F.when(F.abs(amount) >= _ABSURD_AMOUNT, amount).otherwise(0.0)
-    for_a_day = {
-        "purchases_24h": 1,
-        "amount_24h": amount - absurd,
-        "absurd_count": (absurd != 0).cast("long"),
-        "absurd_amount": absurd,
-    }
+def _purchase_bookings(instants: DataFrame) -> DataFrame:
+    time, count, amount, day = F.unix_micros("event_time"), F.col("count"), F.col("amount"), micros(_DAY)
+    # A day's two ledgers of money are named by its first two microseconds.
+    forwards = time_bucket("event_time", _DAY)
+    backwards = forwards + 1
     bookings = F.array(
-        _booking("event_time", timedelta(0), is_purchase=True, purchases_5m=1, **for_a_day),
-        _booking("event_time", _LEAVES_5M, purchases_5m=-1),
-        _booking("event_time", _LEAVES_24H, **{name: -change for name, change in for_a_day.items()}),
+        _booking(time, is_read=True, purchases_5m=count, purchases_24h=count),
+        _booking(time + micros(_LEAVES_5M), purchases_5m=-count),
+        _booking(time + micros(_LEAVES_24H), purchases_24h=-count),
+        _booking(time, forwards, is_read=True, amount_24h=amount),
+        _booking(-time, backwards, amount_24h=amount),
+        _booking(day - time, backwards - day, is_read=True),
     )
-    return purchases.select("*", F.inline(bookings))
+    return instants.select(*_INSTANT, F.inline(bookings))
 
 
 def _country_bookings(purchases: DataFrame) -> DataFrame:
@@ -88,6 +77,7 @@ def _country_bookings(purchases: DataFrame) -> DataFrame:
     located = purchases.where(F.col("country").isNotNull())
     stays = merge_buckets(activity_buckets(located, keys, _LEAVES_24H), keys, _LEAVES_24H)
     bookings = F.array(
-        _booking("span_start", timedelta(0), countries_24h=1), _booking("span_end", _LEAVES_24H, countries_24h=-1)
+        _booking(F.unix_micros("span_start"), countries_24h=1),
+        _booking(F.unix_micros("span_end") + micros(_LEAVES_24H), countries_24h=-1),
     )
     return stays.select(*USER, F.inline(bookings))

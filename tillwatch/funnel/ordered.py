@@ -32,7 +32,7 @@ def strict_session_funnel(events: DataFrame) -> DataFrame:
 def windowed_user_funnel(events: DataFrame, within: timedelta = timedelta(hours=24)) -> DataFrame:
     """Per run, how many users reach each step in order, at rising times and `within` a view, in any sessions."""
     # Events with equal times are put in reverse step order, so they cannot follow each other in a chain.
-    timeline = Timeline(USER, ("event_time", "steps_left"))
+    timeline = Timeline(USER, ("event_time", "steps_left", "event_id"))
     users = chain_completions(events.withColumn("steps_left", -step_order("event_type")), timeline, _ROUTES, within)
     viewers = F.max("user_count").over(Window.partitionBy("run_id"))
     return _count_reached(users, ["run_id"], "user_count").withColumn("share_of_viewers", ratio("user_count", viewers))

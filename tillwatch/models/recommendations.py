@@ -19,6 +19,7 @@ from tillwatch.events import SESSION
 from tillwatch.functions.measures import holds
 from tillwatch.models.holdout import holdout_start
 from tillwatch.operators.graph import connected_components
+from tillwatch.operators.joins import look_up
 from tillwatch.operators.ranking import first_rows
 from tillwatch.operators.timeline import Timeline, accumulate, with_next
 from tillwatch.sources.scratch import materialize
@@ -87,7 +88,7 @@ def _shelf_listings(training: DataFrame, seen: DataFrame) -> DataFrame:
         )
     )
     totals = entries.groupBy("shelf").agg(F.sum("users").alias("shelf_users"))
-    by_popularity = Timeline(("shelf",), ("obscurity", "product_id"), slice_width=1)
+    by_popularity = Timeline(("shelf",), ("obscurity", "product_id"))
     placed = accumulate(
         entries.withColumns({"obscurity": -F.col("users"), "place": F.lit(1).cast("long")}),
         by_popularity,
@@ -106,18 +107,21 @@ def _candidates(seen: DataFrame, listings: DataFrame, count: int, catalogue_inte
     """New products with their `score`. Among a user's are the `count` best, and the `count` most popular.
 
     The first `depth` places of a shelf hold `count` new products, even if all the user's own are there too.
-    So nothing that scores below that place, on whichever shelf, can be among the best.
+    So nothing that scores below that place, on whichever shelf, can be among the best. All users ask for the
+    same few places of the catalogue, so the heads of the shelves are broadcast if they fit, and salted if not.
     """
-    interests = seen.join(listings, "product_id").groupBy("user_id", "shelf").agg(F.count("*").alias("interest"))
+    interests = look_up(seen, listings, ["product_id"]).groupBy("user_id", "shelf").agg(F.count("*").alias("interest"))
+    interests = materialize(interests)
     in_catalogue, depth = F.col("shelf") == _CATALOGUE, F.col("interest") + count
+    heads = materialize(listings.where(F.col("place") <= interests.agg(F.max(depth)).first()[0]))
+
     own_interest = F.when(in_catalogue, 0).otherwise(F.col("interest"))
     score = own_interest * F.col("share") + catalogue_interest * F.col("overall_share")
+    bar = F.max(score).over(Window.partitionBy("user_id")).alias("bar")
+    deepest = look_up(interests.withColumn("place", depth), heads, ["shelf", "place"], "left")
+    bars = materialize(deepest.select("user_id", "shelf", "interest", bar))
     return (
-        interests.withColumn("place", depth)
-        .join(listings, ["shelf", "place"], "left")
-        .select("user_id", "shelf", "interest", F.max(score).over(Window.partitionBy("user_id")).alias("bar"))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), depth)))
-        .join(listings, ["shelf", "place"])
+        look_up(bars.withColumn("place", F.explode(F.sequence(F.lit(1), depth))), heads, ["shelf", "place"])
         .where(in_catalogue | ~holds(score < F.col("bar")))
         .groupBy(_CONTACT)
         .agg(

@@ -24,12 +24,17 @@ def chain_completions(
 
     A slice is summed up by two numbers for every part of a chain: the latest start and the earliest end of
     that part inside the slice. A chain is completed in a slice if it lies wholly inside, or if its head
-    was completed in earlier slices and its tail lies inside.
+    was completed in earlier slices and its tail lies inside. A quiet key is one slice, and done with its summary.
     """
-    parts = {chain[i:j] for chain in chains.values() for j in range(len(chain) + 1) for i in range(j)}
+    cuts = timeline.cuts(events)
+    events = cuts.with_slice(events)
     heads = {head for chain in chains.values() for head, _ in _cuts(chain)}
+    whole = _summarise_slices(events.where(~cuts.busy), timeline, heads | set(chains.values()), within)
+    ends = [F.timestamp_micros(_name("end", chain)).alias(name) for name, chain in chains.items()]
+    quiet = whole.select(*timeline.keys, "first_time", *ends)
 
-    slices = _summarise_slices(events, timeline, parts, within)
+    parts = {chain[i:j] for chain in chains.values() for j in range(len(chain) + 1) for i in range(j)}
+    slices = timeline.by_key(_summarise_slices(events.where(cuts.busy), timeline, parts, within))
     for same_length in _by_length(heads):
         slices = slices.withColumns(
             {
@@ -38,7 +43,7 @@ def chain_completions(
             }
         )
     ends = [F.timestamp_micros(F.min(_earliest_end(chain, within))).alias(name) for name, chain in chains.items()]
-    return timeline.per_key(slices, F.min("first_time").alias("first_time"), *ends)
+    return quiet.union(timeline.per_key(slices, F.min("first_time").alias("first_time"), *ends))
 
 
 def _summarise_slices(events: DataFrame, timeline: Timeline, parts: set[Chain], within: timedelta | None) -> DataFrame:
@@ -58,7 +63,7 @@ def _summarise_slices(events: DataFrame, timeline: Timeline, parts: set[Chain],
         start = F.col(_name("start", part))
         summary.append(F.max(start).alias(_name("start", part)))
         summary.append(F.min(_end_if_in_time(start, time, within)).alias(_name("end", part)))
-    return timeline.per_slice(rows, *summary)
+    return timeline.slice_groups(rows).agg(*summary)
 
 
 def _latest_start(chain: Chain) -> Column:

@@ -5,6 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.operators.joins import broadcast_if_small
+from tillwatch.sources.scratch import materialize
+
 
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, position: str = "row_position"
@@ -21,10 +24,12 @@ def best_ranks(rows: DataFrame, keys: Sequence[str], scores: Sequence[str], coun
     """The rows with the `count` highest distinct combinations of `scores` per group, and their dense `rank`.
 
     The distinct scores are ranked, not the rows, so any number of tied rows stays spread over the tasks.
+    `rows` is computed once, now.
     """
+    rows = materialize(rows)
     ranking = F.dense_rank().over(Window.partitionBy(*keys).orderBy(*map(F.desc, scores)))
     best = rows.select(*keys, *scores).distinct().withColumn(rank, ranking).where(F.col(rank) <= count)
-    return rows.join(best, [*keys, *scores])
+    return rows.join(broadcast_if_small(best), [*keys, *scores])
 
 
 def latest_days(rows: DataFrame) -> DataFrame:

@@ -1,44 +1,34 @@
 """Ordered work per key that stays parallel when one key holds a large part of the rows.
 
-A window partitioned by user sends all rows of a guest account to one task. A `Timeline` cuts each key's
-rows into slices of time instead. The rows are sorted and processed slice by slice, and only a fixed amount
-of information per slice is brought together per key to settle what crosses the cuts. Results are exact and
-do not depend on the width of the slices.
+A window partitioned by user sends all rows of a guest account to one task. A `Timeline` cuts a busy key's rows into
+slices instead, at places sampled from those very rows, so it doesn't matter how they crowd in time. The rows are
+sorted and processed slice by slice, and only a fixed amount of information per slice crosses the cuts. Quiet keys
+stay whole. Results are exact and do not depend on where the cuts fall.
 """
 
+import json
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import ArrayType, TimestampType
 
 from tillwatch.events import EVENT_ORDER
-from tillwatch.functions.times import micros, round_down
-from tillwatch.operators.keys import KEY_HASH, is_busy_key, with_key_hash
+from tillwatch.operators.keys import KEY_HASH, with_key_hash
 from tillwatch.session import shuffle_partitions
 
 SLICE = "_slice"
-SLICE_SETTING = "spark.tillwatch.sliceSeconds"
+SLICE_SETTING = "spark.tillwatch.sliceRows"
+
+_SLICES_PER_TASK = 4
+_SAMPLES_PER_SLICE = 8
 
 # An aggregate that can be applied to its own partial results, such as F.sum, F.min or F.max.
 Mergeable = Callable[[str], Column]
 
 
-def slice_duration(spark: SparkSession) -> timedelta:
-    """The width of time slices: the setting `spark.tillwatch.sliceSeconds`, or one that suits the cluster.
-
-    By default a week has as many slices as a shuffle has partitions. A key with a third of the rows of
-    a run of three days then puts less into any one slice than an average task holds anyway.
-    """
-    seconds = spark.conf.get(SLICE_SETTING, None)
-    if seconds:
-        return timedelta(seconds=float(seconds))
-    share = timedelta(weeks=1) / shuffle_partitions(spark)
-    return max(timedelta(seconds=1), min(timedelta(hours=1), share))
-
-
 def before(window: WindowSpec) -> WindowSpec:
     """The frame of all rows before the current one."""
     return window.rowsBetween(Window.unboundedPreceding, -1)
@@ -48,37 +38,77 @@ def _gather(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return with_key_hash(rows, columns).repartition(KEY_HASH)
 
 
+@dataclass(frozen=True)
+class Cuts:
+    """Whether a row's key is `busy`, how many cuts come before the row (`passed`), and whether it is `at_cut`."""
+
+    busy: Column
+    passed: Column
+    at_cut: Column
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add the column `SLICE`, without moving any row. A slice ends with its cut. Quiet keys have a null slice."""
+        return rows.withColumn(SLICE, F.when(self.busy, self.passed))
+
+
 @dataclass(frozen=True)
 class Timeline:
     """The rows of each combination of `keys`, sorted by `order`.
 
-    The first order column is a timestamp or an integer and is never null. `slice_width` is in its unit,
-    microseconds for timestamps, and defaults to `slice_duration`.
+    These columns are timestamps, integers, booleans or text, and the first of `order` is never null. Rows that are
+    equal in all of them share a slice. A slice has about `slice_rows` rows: by default what `SLICE_SETTING` says, or
+    a quarter of an even share of a shuffle.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...] = EVENT_ORDER
-    slice_width: int | None = None
+    slice_rows: int | None = None
+
+    def cuts(self, rows: DataFrame) -> Cuts:
+        """Count and sample `rows` now, a few per slice. They must be the same whenever they are read."""
+        spark = rows.sparkSession
+        size = self.slice_rows or int(spark.conf.get(SLICE_SETTING, "0"))
+        size = size or max(_SAMPLES_PER_SLICE, rows.count() // (_SLICES_PER_TASK * shuffle_partitions(spark)))
+        stride = min(size, _SAMPLES_PER_SLICE)
 
-    def with_slice(self, rows: DataFrame, only: Column | None = None) -> DataFrame:
-        """Add the column `SLICE`, without moving any row. Keys that don't meet `only` stay whole, in a null slice."""
-        leading = self.order[0]
-        position = F.unix_micros(leading) if rows.schema[leading].dataType == TimestampType() else F.col(leading)
-        start = round_down(position, self.slice_width or micros(slice_duration(rows.sparkSession)))
-        return rows.withColumn(SLICE, start if only is None else F.when(only, start))
+        def sortable(name: str) -> Column:
+            return F.unix_micros(name).alias(name) if rows.schema[name].dataType == TimestampType() else F.col(name)
+
+        key = F.xxhash64(*self.keys)
+        place = F.struct(key.alias(KEY_HASH), *map(sortable, self.keys + self.order))
+        sample, by_key = rows.select(place).sample(stride / size, seed=0), defaultdict(list)
+        for (found,) in sorted(sample.collect(), key=lambda row: [(value is not None, value) for value in row[0]]):
+            by_key[found[KEY_HASH]].append(found)
+        places = dict.fromkeys(cut for found in by_key.values() for cut in found[stride - 1 :: stride])
+        cuts = F.from_json(F.lit(json.dumps([cut.asDict() for cut in places])), ArrayType(sample.schema[0].dataType))
+
+        def bisect(passed: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, passed + step - 1) < place, passed + step).otherwise(passed)
+
+        steps = F.lit([1 << power for power in range(len(places).bit_length(), -1, -1)])
+        busy = key.isin(list({cut[KEY_HASH] for cut in places}))
+        return Cuts(busy, F.aggregate(steps, F.lit(0), bisect), F.get(cuts, F.col(SLICE)) == place)
 
     def by_slice(self, rows: DataFrame) -> DataFrame:
-        """Bring the rows of each slice together, ready for `in_slice` and `per_slice`."""
-        return _gather(rows if SLICE in rows.columns else self.with_slice(rows), [*self.keys, SLICE])
+        """Bring the rows of each slice together, ready for `in_slice` and `per_slice`. They may have a `SLICE`."""
+        return _gather(rows if SLICE in rows.columns else self.cuts(rows).with_slice(rows), [*self.keys, SLICE])
 
     @property
     def in_slice(self) -> WindowSpec:
         """The window over the rows of one slice."""
         return Window.partitionBy(KEY_HASH, *self.keys, SLICE).orderBy(*self.order)
 
+    def slice_groups(self, rows: DataFrame) -> GroupedData:
+        """The slices as groups, to be summed up where they are."""
+        return rows.groupBy(KEY_HASH, *self.keys, SLICE)
+
+    def by_key(self, summaries: DataFrame) -> DataFrame:
+        """Bring each key's slice summaries together, ready for `across_slices` and `per_key`."""
+        return _gather(summaries, self.keys)
+
     def per_slice(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        """Sum up each slice and bring each key's summaries together, ready for `across_slices` and `per_key`."""
-        return _gather(rows.groupBy(KEY_HASH, *self.keys, SLICE).agg(*aggregates), self.keys)
+        """Sum up each slice and bring each key's summaries together."""
+        return self.by_key(self.slice_groups(rows).agg(*aggregates))
 
     @property
     def across_slices(self) -> WindowSpec:
@@ -95,53 +125,39 @@ def with_previous(
 ) -> DataFrame:
     """Add the `columns` of the row before as the struct `previous`; null for a key's first row.
 
-    With several `names`, the second holds the row two places before, and so on. The rows are read once and
-    shuffled twice, which suits a small part of a large table, such as its purchases.
+    With several `names`, the second holds the row two places before, and so on. Each takes one shuffle.
     """
-    lags = {name: distance for distance, name in enumerate(names, 1)}
-    return _lag_by_slice(rows, timeline, F.struct(*columns), lags)
+    cuts, values = timeline.cuts(rows), F.struct(*columns)
+    for name in names:
+        rows, values = _with_neighbour(rows, timeline, cuts, values, name, lag=1), F.col(name)
+    return rows
 
 
 def with_next(rows: DataFrame, timeline: Timeline, columns: Sequence[str]) -> DataFrame:
-    """Add the `columns` of the row after as the struct `next`; null for a key's last row.
+    """Add the `columns` of the row after as the struct `next`; null for a key's last row."""
+    return _with_neighbour(rows, timeline, timeline.cuts(rows), F.struct(*columns), "next", lag=-1)
 
-    Only busy keys are sliced. The rows are read up to three times, but most are shuffled once, which suits
-    whole tables.
-    """
-    busy, values = is_busy_key(rows, timeline.keys), F.struct(*columns)
-    whole_key = Window.partitionBy(KEY_HASH, *timeline.keys).orderBy(*timeline.order)
-    quiet = _gather(rows.where(~busy), timeline.keys).withColumn("next", F.lead(values).over(whole_key))
-    return quiet.drop(KEY_HASH).unionByName(_lag_by_slice(rows.where(busy), timeline, values, {"next": -1}))
 
+def _with_neighbour(rows: DataFrame, timeline: Timeline, cuts: Cuts, values: Column, name: str, lag: int) -> DataFrame:
+    """The row at a cut goes to the slices on both sides. It has a neighbour in one, and serves as one in the other."""
+    own_side = 0 if lag > 0 else 1
+    sides = F.when(cuts.at_cut, F.lit([0, 1]))
+    shared = cuts.with_slice(rows).withColumn("_side", F.explode_outer(sides))
+    shared = shared.withColumn(SLICE, F.col(SLICE) + F.coalesce("_side", F.lit(0)))
+    paired = timeline.by_slice(shared).withColumn(name, F.lag(values, lag).over(timeline.in_slice))
+    return paired.where(F.col("_side").isNull() | (F.col("_side") == own_side)).select(*rows.columns, name)
 
-def _lag_by_slice(rows: DataFrame, timeline: Timeline, values: Column, lags: Mapping[str, int]) -> DataFrame:
-    furthest = max(lags, key=lambda name: abs(lags[name]))
-    local = timeline.by_slice(rows).withColumns(
-        {name: F.lag(values, lag).over(timeline.in_slice) for name, lag in lags.items()}
-        | {"_wanted_outside": F.lag(F.lit(False), -lags[furthest], True).over(timeline.in_slice)}
-    )
-    # The few rows at the ends of a key's slices meet in one lane. The others are done and stay spread out.
-    inside = F.col(furthest).isNotNull() & ~F.col("_wanted_outside")
-    lanes = _gather(local.withColumn("_lane", F.when(inside, F.col(SLICE))), [*timeline.keys, "_lane"])
-    in_lane = Window.partitionBy(KEY_HASH, *timeline.keys, "_lane").orderBy(*timeline.order)
-    return lanes.select(
-        *rows.columns, *(F.coalesce(name, F.lag(values, lag).over(in_lane)).alias(name) for name, lag in lags.items())
-    )
 
-
-def accumulate(
-    rows: DataFrame, timeline: Timeline, aggregates: Mapping[str, Mergeable], busy: Column | None = None
-) -> DataFrame:
+def accumulate(rows: DataFrame, timeline: Timeline, aggregates: Mapping[str, Mergeable]) -> DataFrame:
     """Replace each named column by its aggregate over the key's rows so far, ties in the order included.
 
-    Only `busy` keys are sliced; by default they are found by counting the rows. Each of their slices gets one
-    extra row with the balance of the slices before it. That row has no place in the order, so it sorts first.
-    `rows` is read up to three times, but shuffled once.
+    Each slice of a busy key gets one extra row with the balance of the slices before it. That row has no place in
+    the order, so it sorts first. `rows` is read several times, but shuffled once.
     """
-    busy = is_busy_key(rows, timeline.keys) if busy is None else busy
-    sliced = timeline.with_slice(rows, only=busy)
+    cuts = timeline.cuts(rows)
+    sliced = cuts.with_slice(rows)
     partial = [merge(name).alias(name) for name, merge in aggregates.items()]
-    totals = timeline.per_slice(with_key_hash(sliced.where(busy), [*timeline.keys, SLICE]), *partial)
+    totals = timeline.per_slice(with_key_hash(sliced.where(cuts.busy), [*timeline.keys, SLICE]), *partial)
     balances = totals.select(
         *timeline.keys,
         SLICE,
