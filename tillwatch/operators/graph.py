@@ -4,13 +4,18 @@ Every pass is written to shared storage, so plans stay short and a lost executor
 Nodes with many neighbours are handled by partial aggregation and adaptive skew joins.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.joins import look_up
+from tillwatch.operators.keys import key_bucket
 from tillwatch.sources.scratch import materialize, scratch_folder
 
+_ROWS_PER_BUCKET = 500_000
+_MIN_BUCKETS = 16
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the undirected edges (`a`, `b`) with the smallest node of its `component`.
@@ -56,20 +61,37 @@ def nearest_sources(memberships: DataFrame, group: Sequence[str], sources: DataF
     """The fewest `hops` from each reachable `node` to one of the `sources`, and the smallest such `source`.
 
     Nodes are one hop apart when `memberships` has both under the same `group` columns. The search goes from
-    nodes to groups and back, so a large group never turns into all its pairs. It takes one pass per hop.
+    nodes to groups and back, so a large group never turns into all its pairs. It takes one pass per hop, which
+    reads only the buckets of memberships that its frontier falls into, and it enters each group once.
     """
-    spark = memberships.sparkSession
+    spark, group = memberships.sparkSession, list(group)
     folder = scratch_folder(spark, "distances")
     memberships = materialize(memberships.select(*group, "node"))
+    groups_of, members_of = _bucketed(memberships, ["node"]), _bucketed(memberships, group)
     frontier = materialize(sources.select("node", F.col("node").alias("source")).distinct(), f"{folder}/hops=0")
-    behind = frontier.limit(0)
-    hops = 0
+    behind, entered = frontier.limit(0), memberships.limit(0)
+    nearest, hops = F.min("source").alias("source"), 0
     while not frontier.isEmpty():
         hops += 1
-        entered = memberships.join(frontier, "node").groupBy(*group).agg(F.min("source").alias("source"))
-        reached = memberships.join(entered, list(group)).groupBy("node").agg(F.min("source").alias("source"))
-        # Links work both ways, so a neighbour that was seen before is in one of the last two layers.
-        fresh = reached.join(frontier.union(behind), "node", "left_anti")
+        # Links work both ways. So a group that was seen before was entered in the last pass, and such a node is in
+        # one of the last two layers.
+        entered = materialize(groups_of(frontier).groupBy(group).agg(nearest).join(entered, group, "left_anti"))
+        fresh = members_of(entered).groupBy("node").agg(nearest).join(frontier.union(behind), "node", "left_anti")
         behind, frontier = frontier, materialize(fresh, f"{folder}/hops={hops}")
     layers = spark.read.schema(frontier.withColumn("hops", F.lit(0)).schema).parquet(folder)
     return layers.select("node", "hops", "source")
+
+
+def _bucketed(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Store `rows` in folders by a hash of the keys, and return a join to them that opens only the folders it needs."""
+    spark = rows.sparkSession
+    bucket = key_bucket(keys, max(_MIN_BUCKETS, rows.count() // _ROWS_PER_BUCKET))
+    path, marked = f"{scratch_folder(spark, 'buckets')}/rows", rows.withColumn("_bucket", bucket)
+    marked.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(path)
+    stored = spark.read.schema(marked.schema).parquet(path)
+
+    def join(wanted: DataFrame) -> DataFrame:
+        numbers = [number for (number,) in wanted.select(bucket).distinct().collect()]
+        return look_up(stored.where(F.col("_bucket").isin(numbers)).drop("_bucket"), wanted, keys)
+
+    return join
