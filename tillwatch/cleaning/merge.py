@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.cleaning.silver import DELIVERY_RANK, to_silver
 from tillwatch.events import EVENT, PURCHASE, RUN_DAY, USER
 from tillwatch.functions.shop import is_step
-from tillwatch.operators.joins import INSERTED, UPDATED, join_by_hash
+from tillwatch.operators.joins import INSERTED, UPDATED, join_by_hash, possible_matches
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.table import Partition
 
@@ -29,12 +29,14 @@ class SilverDelta:
         """Clean `bronze` and keep the events that are unknown or rank strictly above their stored row.
 
         The changes get the columns of `stored`, so a job that needs few of them should pass no more.
+        Stored events that have no arriving counterpart are dropped before the shuffle.
         """
         rank = F.struct(*DELIVERY_RANK)
-        known = stored.select(
+        arriving = materialize(to_silver(bronze).select(stored.columns))
+        known = possible_matches(stored, arriving, EVENT).select(
             *EVENT, rank.alias("stored_rank"), F.struct("event_date", "event_type", "user_id").alias("replaced")
         )
-        matched = to_silver(bronze).join(known, ["event_id", "run_id"], "left")
+        matched = arriving.join(known, ["event_id", "run_id"], "left")
         winners = matched.where(F.col("stored_rank").isNull() | (rank > F.col("stored_rank")))
         return cls(stored, materialize(winners.select(*stored.columns, "replaced")))
 

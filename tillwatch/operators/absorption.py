@@ -1,19 +1,20 @@
 """The chance that a random walk ends in success, from counts of observed moves."""
 
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, count
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.session import session_settings
+from tillwatch.operators.joins import look_up
+from tillwatch.session import in_session, under_settings
 from tillwatch.sources.scratch import materialize
 
 _GOAL = -1
 _LINKS_PER_TASK = 250_000
 _STRIDE = 8
 _MEMORY = 6
-_MAX_PASSES = 1000
+_ESTIMATES = ("next_plain", "next_blend")
 
 
 def success_chances(moves: DataFrame, success: str, tolerance: float = 1e-9) -> DataFrame:
@@ -25,16 +26,16 @@ def success_chances(moves: DataFrame, success: str, tolerance: float = 1e-9) ->
 
     The links between states are partitioned once and stay where they are. Only the chances are shuffled.
     """
-    spark = moves.sparkSession
     states, links = _equations(materialize(moves), success)
+    links = _skip_chains(links)
     tasks = links.count() // _LINKS_PER_TASK + 2
     # All steps have the same size, so planning each of them anew would only cost time.
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}):
-        links = links.repartition("next_node").sortWithinPartitions("next_node").persist()
-        try:
-            chances = _solve(states.select("node", "exits"), links, tolerance)
-        finally:
-            links.unpersist()
+    links = under_settings(links, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)})
+    links = links.repartition("next_node").sortWithinPartitions("next_node").persist()
+    try:
+        chances = _solve(in_session(states.select("node", "exits"), links.sparkSession), links, tolerance)
+    finally:
+        links.unpersist()
     return states.where(F.col("node") != _GOAL).join(chances, "node").select("state", "visits", "chance")
 
 
@@ -61,36 +62,62 @@ def _equations(moves: DataFrame, success: str) -> tuple[DataFrame, DataFrame]:
     return states, materialize(links.union(goal.select("node", "node", F.lit(1.0))))
 
 
+def _skip_chains(links: DataFrame) -> DataFrame:
+    """Let links jump over nodes that have a single successor. Each pass doubles the length of the jumps."""
+    only_link = [F.min(column).alias(column) for column in ("next_node", "share")]
+    singles = links.where(F.col("node") != _GOAL).groupBy("node").agg(*only_link, F.count("*").alias("links"))
+    jumps = materialize(singles.where("links = 1").drop("links"))
+
+    def extended(rows: DataFrame) -> DataFrame:
+        joined = look_up(rows, jumps.select(links.columns).toDF("next_node", "landing", "kept"), ["next_node"], "left")
+        return joined.select(
+            "node",
+            F.coalesce("landing", "next_node").alias("next_node"),
+            F.coalesce(F.col("share") * F.col("kept"), "share").alias("share"),
+            F.col("landing").isNotNull().alias("jumped"),
+        )
+
+    # After this many doublings every chain has ended, and what still moves is going round a cycle.
+    for _ in range(jumps.count().bit_length()):
+        jumps = materialize(extended(jumps))
+        if jumps.where("jumped").isEmpty():
+            break
+    return materialize(extended(links).drop("jumped"))
+
+
 def _solve(states: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
-    """Improve the estimate in passes until one moves no chance by more than `tolerance`.
+    """Improve two estimates in passes until one of them moves no chance by more than `tolerance`.
 
-    A pass applies the equations several times and is then written out. The next estimate blends the last few
-    passes so as to cancel their errors (Anderson acceleration), which needs only their inner products.
+    A pass applies the equations several times and is then written out. The `plain` estimate just goes on from there,
+    and is sure to settle. The other blends its last few passes so as to cancel their errors (Anderson acceleration).
+    That is much faster where walks circle for long, and where it is slower, the plain estimate ends the search.
     """
-    estimate = (F.col("node") == _GOAL).cast("double")
-    for number in range(_MAX_PASSES):
+    plain = blend = (F.col("node") == _GOAL).cast("double")
+    for number in count():
         slots = range(min(number + 1, _MEMORY))
         value, error = f"value_{number % _MEMORY}", f"error_{number % _MEMORY}"
-        advanced = states.join(_advance(states, estimate, links), "node", "left").fillna({"chance": 0.0})
-        states = materialize(
-            advanced.withColumns({value: F.col("chance"), error: F.col("chance") - estimate}).drop("chance")
-        )
+        advanced = _advance(states.select("node", plain, blend), links)
+        outcomes = {"plain": F.col("next_plain"), value: F.col("next_blend")}
+        outcomes |= {"plain_error": F.col("next_plain") - plain, error: F.col("next_blend") - blend}
+        joined = states.join(advanced, "node", "left").fillna(0.0, list(_ESTIMATES))
+        states = materialize(joined.withColumns(outcomes).drop(*_ESTIMATES))
 
+        moving = [F.count_if(F.abs(column) > tolerance) for column in ("plain_error", error)]
         products = [F.expr(f"sum(exits * error_{i} * error_{j})") for i, j in combinations_with_replacement(slots, 2)]
-        unsettled, *inner_products = states.agg(F.count_if(F.abs(error) > tolerance), *products).first()
-        if not unsettled:
-            return states.select("node", F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0)).alias("chance"))
+        plain_moves, blend_moves, *inner_products = states.agg(*moving, *products).first()
+        if not (plain_moves and blend_moves):
+            settled = "plain" if blend_moves else value
+            return states.select("node", F.least(F.greatest(settled, F.lit(0.0)), F.lit(1.0)).alias("chance"))
         weights = _blend(len(slots), inner_products)
-        estimate = sum(F.col(f"value_{slot}") * float(weights[slot]) for slot in slots)
-    raise RuntimeError(f"the chances did not settle in {_MAX_PASSES} passes")
+        plain, blend = F.col("plain"), sum(F.col(f"value_{slot}") * float(weights[slot]) for slot in slots)
 
 
-def _advance(states: DataFrame, estimate: Column, links: DataFrame) -> DataFrame:
-    chances = states.select("node", estimate).hint("merge")
-    worth = F.sum(F.col("share") * F.col("chance")).alias("chance")
+def _advance(estimates: DataFrame, links: DataFrame) -> DataFrame:
+    worth = [F.sum(F.col("share") * F.col(name)).alias(name) for name in _ESTIMATES]
     for _ in range(_STRIDE):
-        chances = links.join(chances.toDF("next_node", "chance"), "next_node").groupBy("node").agg(worth).hint("merge")
-    return chances
+        followers = estimates.toDF("next_node", *_ESTIMATES).hint("merge")
+        estimates = links.join(followers, "next_node").groupBy("node").agg(*worth)
+    return estimates.hint("merge")
 
 
 def _blend(size: int, inner_products: list[float]) -> np.ndarray:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.keys import KEY_HASH, is_busy_key, with_key_hash
+from tillwatch.operators.keys import KEY_HASH, is_busy_key, key_bucket, with_key_hash
 from tillwatch.session import shuffle_partitions
 
 INSERTED = "inserted"
@@ -14,6 +14,7 @@ DELETED = "deleted"
 
 BROADCAST_SETTING = "spark.tillwatch.broadcastBytes"
 _BROADCAST_BYTES = 32 << 20
+_FILTER_CELLS = 1 << 21
 
 
 def join_by_hash(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -57,6 +58,19 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return salted_join(rows, table, keys, how)
 
 
+def possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All `rows` whose keys occur among the `others`, and few more, found without shuffling `rows`.
+
+    The keys of `others` are set in a Bloom filter of at most `_FILTER_CELLS` longs, which is broadcast. It lets
+    through about one row in a hundred at ten million keys, and more beyond.
+    """
+    cell = key_bucket(keys, _FILTER_CELLS)
+    draws = f"xxhash64(1, {', '.join(keys)})"
+    bits = F.expr(" | ".join(f"shiftleft(1L, INT(shiftright({draws}, {6 * draw}) & 63))" for draw in range(4)))
+    cells = others.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(cells), (cell == F.col("_cell")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+
+
 def diff_rows(old: DataFrame, new: DataFrame, key: Sequence[str], ignore: Sequence[str] = ()) -> DataFrame:
     """The rows that differ between two versions, with a `change_type` of inserted, updated or deleted.
 

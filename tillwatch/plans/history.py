@@ -1,12 +1,13 @@
 """One history of events over all runs, in which overlapping runs don't count an event twice."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.operators.joins import look_up, possible_matches
 from tillwatch.sources.lake import Lake
-from tillwatch.sources.table import Partition
+from tillwatch.sources.scratch import materialize
+
+_ID = ["event_id"]
 
 
 def add_to_history(lake: Lake, events: DataFrame) -> None:
@@ -14,23 +15,32 @@ def add_to_history(lake: Lake, events: DataFrame) -> None:
 
     Each stored event remembers its runs, so neither the order of merges nor a repeated one matters.
 
-    Runs overlap on few days. Those days are found from the ids alone, and only their rows are shuffled.
-    Stored days that have no part in the merge keep their files.
+    The history's ids are filtered by the arriving ones before any shuffle. Only days on which a stored event meets
+    another copy are written anew; all other events are appended.
     """
     history = lake.history
     history.recover()
     arriving = events.withColumns({"run_ids": F.array("run_id"), "is_new": F.lit(True)})
-    copies = arriving.unionByName(history.read().withColumn("is_new", F.lit(False)))
-    arriving_days, stored_days = history.partitions_of(arriving), history.partitions()
-
-    overlap = _days_with_repeats(copies, arriving_days | stored_days)
-    merged = _one_row_per_event(copies.where(history.within(overlap)))
-    if not stored_days:
-        history.write(merged.unionByName(arriving.where(~history.within(overlap))))
+    suspects = possible_matches(history.read(), events, _ID).select("event_id", "event_date")
+    copies = suspects.unionByName(events.select(_ID), allowMissingColumns=True).groupBy(_ID)
+    tally = copies.agg(F.count("*").alias("copies"), F.max("event_date").alias("event_date"))
+    repeated = materialize(tally.where("copies > 1"))
+    losing = history.partitions_of(repeated.where("event_date IS NOT NULL"))
+
+    def with_repeats(rows: DataFrame, how: str) -> DataFrame:
+        return look_up(rows, repeated.select(_ID), _ID, how)
+
+    stored = history.read_partitions(losing).withColumn("is_new", F.lit(False))
+    merged = materialize(_one_row_per_event(with_repeats(arriving.unionByName(stored), "left_semi")))
+    single = with_repeats(arriving, "left_anti")
+    if not losing:
+        history.append(single.unionByName(merged))
         return
-    extended = (arriving_days & stored_days) - overlap
-    content = merged.unionByName(copies.where(history.within(extended)))
-    history.rewrite(content, overlap | extended, additions=arriving.where(~history.within(overlap | extended)))
+    # An event that moves must leave and arrive in one step, or a stop could lose the record of its runs.
+    rewritten = losing | history.partitions_of(merged)
+    kept = with_repeats(history.read_partitions(rewritten), "left_anti")
+    history.rewrite(kept.unionByName(merged.select(history.columns)), rewritten)
+    history.append(single)
 
 
 def read_history(lake: Lake) -> DataFrame:
@@ -39,17 +49,6 @@ def read_history(lake: Lake) -> DataFrame:
     return lake.history.read().withColumns(provenance).drop("run_ids")
 
 
-def _days_with_repeats(copies: DataFrame, days: Collection[Partition]) -> set[Partition]:
-    """Those of the `days` that lie between the first and the last copy of an event that has several."""
-    # Two hashes stand in for the long id. If they ever collide, more days are merged than needed, no more.
-    events = copies.groupBy(F.xxhash64("event_id"), F.hash("event_id")).agg(
-        F.count("*").alias("copies"), F.min("event_date").alias("first"), F.max("event_date").alias("last")
-    )
-    repeated = events.where(F.col("copies") > 1).groupBy("first").agg(F.max("last"))
-    spans = [(first.isoformat(), last.isoformat()) for first, last in repeated.collect()]
-    return {(day,) for (day,) in days if any(first <= day <= last for first, last in spans)}
-
-
 def _one_row_per_event(copies: DataFrame) -> DataFrame:
     # An event has one copy per run at most, so these groups are small.
     best_first = Window.partitionBy("event_id").orderBy(F.desc("run_id"), F.desc("is_new"))

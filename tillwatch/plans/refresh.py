@@ -27,10 +27,11 @@ def catch_up(lake: Lake, bronze: DataFrame, rules: FraudRules = DEFAULT_RULES) -
     Silver is changed last. After a stop, a restart therefore finds the same changes again and
     finishes the marts.
     """
-    delta = plan_merge(lake, bronze)
-    if lacking := sorted(set(delta.run_ids) - set(lake.funnel_mart.runs())):
+    run_ids = runs_in(bronze)
+    delta = plan_merge(lake, bronze, run_ids)
+    if lacking := sorted(set(run_ids) - set(lake.funnel_mart.runs())):
         build_funnel_mart(lake, delta.stored, lacking)
-    if lacking := sorted(set(delta.run_ids) - set(lake.fraud_mart.runs())):
+    if lacking := sorted(set(run_ids) - set(lake.fraud_mart.runs())):
         build_fraud_mart(lake, delta.stored, lacking, rules)
     refresh_funnel_mart(lake, delta)
     refresh_fraud_mart(lake, delta, rules)
@@ -38,16 +39,15 @@ def catch_up(lake: Lake, bronze: DataFrame, rules: FraudRules = DEFAULT_RULES) -
     return delta
 
 
-def plan_merge(lake: Lake, bronze: DataFrame) -> SilverDelta:
-    """Work out what `bronze` changes in the stored silver of its runs."""
-    run_ids = runs_in(bronze)
+def plan_merge(lake: Lake, bronze: DataFrame, run_ids: Sequence[str]) -> SilverDelta:
+    """Work out what `bronze` changes in the stored silver of those runs."""
     lake.silver.recover(run_ids)
-    return SilverDelta.between(lake.silver.read(run_ids), bronze)
+    return SilverDelta.between(lake.silver.read(run_ids), bronze.where(F.col("run_id").isin(run_ids)))
 
 
 def apply_merge(lake: Lake, delta: SilverDelta) -> None:
-    """Store the new and corrected events. A moved event leaves its old day; days without changes are untouched."""
-    lake.silver.upsert(delta.new_rows(), EVENT, removed=delta.replaced_rows())
+    """Store the new and corrected events. Only days on which a stored event is replaced are written anew."""
+    lake.silver.change(delta.new_rows(), delta.replaced_rows(), EVENT)
 
 
 def merge_into_silver(lake: Lake, bronze: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def merge_into_silver(lake: Lake, bronze: DataFrame) -> DataFrame:
     if not arriving & stored:
         return table.read().withColumn("merge_action", default_action)
 
-    delta = plan_merge(lake, bronze.where(run_id.isin(sorted(arriving & stored))))
+    delta = plan_merge(lake, bronze, sorted(arriving & stored))
     apply_merge(lake, delta)
     events, on_changed_day = table.read(), table.within(delta.days)
     matched = join_by_hash(events.where(on_changed_day), delta.actions(), EVENT, "left")
@@ -96,14 +96,19 @@ def refresh_fraud_mart(lake: Lake, delta: SilverDelta, rules: FraudRules = DEFAU
 
 
 def apply_difference(
-    table: Table, stored: DataFrame, wanted: DataFrame, key: Sequence[str], ignore: Sequence[str] = ()
+    table: Table,
+    stored: DataFrame,
+    wanted: DataFrame,
+    key: Sequence[str],
+    ignore: Sequence[str] = (),
+    at_once: bool = False,
 ) -> DataFrame:
     """Turn some `stored` rows of a table into the `wanted` ones, and return the changes that this took.
 
-    Only partitions with a difference are rewritten, so doing it twice changes nothing.
+    Only the differences are stored, so doing it twice changes nothing. For `at_once`, see `Table.change`.
     """
     identity = list(dict.fromkeys([*key, *table.partition_columns]))
     changes = materialize(diff_rows(stored, wanted, identity, ignore))
-    deleted = F.col("change_type") == DELETED
-    table.upsert(changes.where(~deleted), key, removed=changes.where(deleted))
+    kind = F.col("change_type")
+    table.change(changes.where(kind != DELETED), changes.where(kind != INSERTED), key, at_once)
     return changes

@@ -10,7 +10,7 @@ from tillwatch.fraud.rules import DEFAULT_RULES, FraudRules
 from tillwatch.functions.shop import is_step
 from tillwatch.plans import layers
 from tillwatch.sources.lake import Lake, require_run_id
-from tillwatch.sources.topics import Topic
+from tillwatch.sources.topics import KafkaTopic, Topic
 from tillwatch.streaming.ingest import start_ingest
 
 STAGES = ("bronze", "silver", "funnel", "fraud")
@@ -34,6 +34,8 @@ def process_run(
     if "bronze" in stages:
         if topic is None:
             raise ValueError("the bronze stage needs a topic")
+        if isinstance(topic, KafkaTopic) and topic.starting_offsets == "latest":
+            raise ValueError("a build stops at the topic's latest offsets, so it cannot also start there")
         start_ingest(lake, run_id, topic).awaitTermination()
     if "silver" in stages:
         layers.build_silver(lake, lake.read_layer("bronze", run_id), run)

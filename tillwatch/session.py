@@ -1,9 +1,21 @@
-"""Starting a Spark session, reading its settings and changing them for a while."""
+"""Starting a Spark session, reading its settings, and running a job under others without changing them."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Mapping
+from contextlib import suppress
+from functools import lru_cache
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+# The settings under which tables are written, whoever started the session.
+WRITE_SETTINGS = {
+    # Unlike Spark's default, these timestamps have statistics to skip by, and other engines read them as instants.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.adaptive.enabled": "true",
+    # Split a hot join key even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def build_session(app_name: str = "tillwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -12,10 +24,8 @@ def build_session(app_name: str = "tillwatch", settings: Mapping[str, str] | Non
     Any other session works as well: no result depends on its time zone or ANSI mode.
     """
     defaults = {
+        **WRITE_SETTINGS,
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.enabled": "true",
-        # Split a hot join key even where the next step then needs a shuffle of its own.
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Streams and iterative jobs repeat more plans than the default cache of compiled code holds.
         "spark.sql.codegen.cache.maxEntries": "1000",
         # Recording the Python line of every column expression costs more than planning the query.
@@ -30,29 +40,33 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block and put the earlier values back afterwards."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+def under_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a sibling session that has these SQL settings on top of their own session's.
+
+    The caller's session is not changed, so jobs that share it don't disturb each other.
+    """
+    spark = rows.sparkSession
+    current = spark.conf.getAll
+    if settings.items() <= current.items():
+        return rows
+    return in_session(rows, _sibling(spark, frozenset({**current, **settings}.items())))
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """Hand rows over to another session of the same application."""
+    name = f"tillwatch_{uuid4().hex}"
+    rows.createGlobalTempView(name)
     try:
-        yield
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
-def write_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """The settings under which tables are written, whoever started the session."""
-    settings = {
-        # Unlike Spark's default, these timestamps have statistics to skip by, and other engines read them as instants.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        # With several input splits per core, a job for one run of many still keeps all cores busy.
-        "spark.sql.files.minPartitionNum": str(4 * spark.sparkContext.defaultParallelism),
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    }
-    return session_settings(spark, settings)
+        spark.catalog.dropGlobalTempView(name)
+
+
+@lru_cache(maxsize=16)
+def _sibling(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    sibling = spark.newSession()
+    for name, value in settings - sibling.conf.getAll.items():
+        # Settings that only take effect at the start of the application are refused, and need not be copied.
+        with suppress(AnalysisException):
+            sibling.conf.set(name, value)
+    return sibling

@@ -29,6 +29,13 @@ class Files:
         matches = self._system.globStatus(self._path(pattern))
         return matches[0].getPath().toString() if matches else None
 
+    def usage(self, folder: str) -> tuple[int, int]:
+        """The number of files under a folder and their bytes."""
+        if not self.exists(folder):
+            return 0, 0
+        summary = self._system.getContentSummary(self._path(folder))
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

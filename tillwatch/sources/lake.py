@@ -19,6 +19,9 @@ from tillwatch.sources.files import Files
 from tillwatch.sources.scratch import scratch_folder
 from tillwatch.sources.table import Table, folder_name, folder_value
 
+# Most jobs want one type of event or one stretch of time.
+_EVENT_FILE_ORDER = ("event_type", "event_time")
+
 
 class MissingLayer(LookupError):
     """A job needs a layer that the run does not have."""
@@ -39,7 +42,7 @@ class Lake:
         self.root = root.rstrip("/")
         self.bronze = Bronze(spark, self.root)
         self.quarantine = self.table("quarantine", schemas.QUARANTINE, levels=("run_id", "table"))
-        self.silver = self.table("clean_events", schemas.CLEAN_EVENTS, rebalance=False)
+        self.silver = self.table("clean_events", schemas.CLEAN_EVENTS, order=_EVENT_FILE_ORDER)
         self.funnel_mart = self.table("funnel_mart", schemas.FUNNEL_MART)
         self.fraud_mart = self.table("fraud_mart", schemas.FRAUD_MART)
         self.user_sketches = self.table("user_sketches", schemas.USER_SKETCHES)
@@ -48,7 +51,7 @@ class Lake:
         self.sessions = self.table("sessions", schemas.SESSIONS)
         self.cart_conversions = self.table("cart_conversions", schemas.CART_CONVERSIONS)
         self.history = self.table(
-            "event_history", schemas.EVENT_HISTORY, levels=("table", "event_date"), rebalance=False
+            "event_history", schemas.EVENT_HISTORY, levels=("table", "event_date"), order=_EVENT_FILE_ORDER
         )
 
     @classmethod

@@ -53,7 +53,7 @@ BURSTS = """
 
 SESSIONS = """
     run_id string, user_id string, session_start timestamp, session_end timestamp, event_count bigint,
-    purchase_count bigint, event_date date
+    purchase_count bigint, batch_id bigint, event_date date
 """
 
 CART_CONVERSIONS = """

@@ -1,7 +1,8 @@
 """A partitioned Parquet table of the lake, and the ways in which jobs replace parts of it.
 
-Every write is a dynamic partition overwrite, so old files stay readable until all tasks have succeeded
-and partitions that are not concerned are never touched. A run's part of a table takes one writer at a time.
+Rows are added as new files and replaced by Spark's partition overwrite, so old files stay readable until all tasks
+have succeeded, and partitions that are not concerned are never touched. A run's part of a table takes one writer at
+a time.
 """
 
 import json
@@ -12,12 +13,13 @@ from functools import cached_property, reduce
 from operator import and_
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.operators.joins import join_by_hash
-from tillwatch.session import session_settings, write_settings
+from tillwatch.operators.joins import join_by_hash, look_up, possible_matches
+from tillwatch.operators.projection import with_computed_once
+from tillwatch.session import WRITE_SETTINGS, under_settings
 from tillwatch.sources.files import Files
 from tillwatch.sources.scratch import materialize
 
@@ -28,7 +30,10 @@ Partition = tuple[str, ...]
 _ESCAPED = re.compile(r"""["#%'*/:=?\\\[\]^{\x01-\x1f\x7f]""")
 
 # Opening a file takes longer than filling a small one, so even a small table is written by all cores.
-_REBALANCING = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+_SETTINGS = {**WRITE_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+
+_SPARE_FILES = 64
+_SMALL_FILE_BYTES = 8 << 20
 
 
 def folder_name(column: str, value: str) -> str:
@@ -49,7 +54,8 @@ class Table:
     while a single job can still write many runs.
 
     `rebalance` gathers each partition's rows into files of a good size before writing. Turn it off
-    for tables whose tasks hold enough rows per partition anyway, to save that shuffle.
+    for tables whose tasks hold enough rows per partition anyway, to save that shuffle. Within
+    files, rows are sorted by `order`, so that filters on those columns skip row groups.
     """
 
     spark: SparkSession
@@ -58,6 +64,7 @@ class Table:
     schema: str
     levels: tuple[str, ...] = ("run_id", "table", "event_date")
     rebalance: bool = True
+    order: tuple[str, ...] = ()
 
     @property
     def partition_columns(self) -> list[str]:
@@ -73,7 +80,7 @@ class Table:
 
     def partitions(self, run_ids: Collection[str] | None = None) -> set[Partition]:
         """The partitions that have a folder."""
-        below = "".join(f"/{level}=*" for level in self.levels[self.levels.index("table") + 1 :])
+        below = "".join(f"/{level}=*" for level in self._inner_levels)
         paths = [path for folder in self._table_folders(run_ids) for path in self._files.glob(folder + below)]
         return {self._partition_at(path) for path in paths}
 
@@ -104,6 +111,10 @@ class Table:
         """The rows of those runs, or of all."""
         return self.read_folders(self._table_folders(run_ids))
 
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        """The rows of those partitions, as far as they exist. No other folder is listed."""
+        return self.read_folders([self.folder(*values) for values in sorted(partitions) if self.has_partition(*values)])
+
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows under some of the table's folders."""
         if not folders:
@@ -112,62 +123,75 @@ class Table:
 
     def write(self, rows: DataFrame) -> None:
         """Replace the partitions for which there are rows."""
-        spark = rows.sparkSession
-        rows = rows.select(*self.columns, F.lit(self.name).alias("table"))
-        with write_settings(spark), session_settings(spark, _REBALANCING if self.rebalance else {}):
-            if self.rebalance:
-                rows = rows.hint("rebalance", *self.partition_columns)
-            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(*self.levels).parquet(self.root)
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.root)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as new files. A stop can leave some of the files added, but never part of one."""
+        # Spark's own appends under one root share a temporary folder, so those of two runs would clash.
+        with self._files.work_folder(self.root, f"_append-{self.name}") as work:
+            self._writer(rows).parquet(f"{work}/rows")
+            for path in self._files.glob(f"{work}/rows/{'*/' * len(self.levels)}*.parquet"):
+                source, _, name = path.rpartition("/")
+                folder = self.folder(*self._partition_at(source))
+                self._files.make_folder(folder)
+                self._files.rename(path, f"{folder}/{name}")
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Like `write`, but those of `partitions` that get no rows are left empty."""
-        folders = [self.folder(*values) for values in partitions]
-        old_files = {folder: self._files.first_match(f"{folder}/*.parquet") for folder in folders}
+        """Like `write`, but those of `partitions` that get no rows are overwritten with nothing."""
+        old_files = {values: self._files.first_match(f"{self.folder(*values)}/*.parquet") for values in partitions}
         self.write(rows)
         # Each write names its files anew, so a file that is still there marks a folder without new rows.
-        for folder, old_file in old_files.items():
+        for values, old_file in old_files.items():
             if old_file and self._files.exists(old_file):
-                self._no_rows.drop(*self.levels).write.mode("overwrite").parquet(folder)
+                self._overwrite_with_nothing(values)
 
     def replace_runs(self, rows: DataFrame, run_ids: Collection[str]) -> None:
-        """Make `rows` the whole content of those runs."""
+        """Make `rows` the whole content of those runs. After a stop and `recover`, they hold one build or the other."""
         self.recover(run_ids)
-        self.replace_partitions(rows, self.partitions(run_ids))
+        if stored := self.partitions(run_ids):
+            self.rewrite(rows, stored)
+        else:
+            self.write(rows)
         for run_id in run_ids:
             self._files.make_folder(self.folder(run_id))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None) -> None:
-        """Put `rows` in place of the stored rows with the same key and partition, and take out `removed`.
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Put materialized `rows` in place of the rows with the same key and partition, and add the others."""
+        identity = self._identity(key)
+        stored = possible_matches(self.read_partitions(self.partitions_of(rows)).select(identity), rows, identity)
+        self.change(rows, materialize(join_by_hash(stored, rows.select(identity), identity, "left_semi")), key)
 
-        Both inputs are read several times, so they should be materialized.
-        """
-        identity = list(dict.fromkeys([*key, *self.partition_columns]))
-        rows = rows.select(self.columns)
-        outdated = rows.select(identity) if removed is None else rows.select(identity).union(removed.select(identity))
-        touched = self.partitions_of(outdated)
-        if rewritten := [values for values in touched if self.has_partition(*values)]:
-            inside = self.within(rewritten)
-            stored = self.read_folders([self.folder(*values) for values in rewritten])
-            kept = join_by_hash(stored, outdated.where(inside), identity, "left_anti")
-            self.rewrite(kept.unionByName(rows.where(inside)), rewritten, additions=rows.where(~inside))
-        elif touched:
-            self.write(rows)
+    def change(self, added: DataFrame, removed: DataFrame, key: Sequence[str], at_once: bool = False) -> None:
+        """Take out the rows with the key and partition of those in `removed`, and put in `added`.
 
-    def rewrite(self, content: DataFrame, partitions: Collection[Partition], additions: DataFrame) -> None:
-        """Replace `partitions` by `content` that is made from the table's own rows, and write `additions` elsewhere.
+        Only partitions that lose a row, or have too many small files, are rewritten. All others keep their files and
+        get the added rows afterwards. If a repeated job could not make those again without the removed ones, ask for
+        both steps `at_once`. The inputs are read several times, so they should be materialized.
+        """
+        identity, growing = self._identity(key), self.partitions_of(added)
+        losing = self.partitions_of(removed)
+        rewritten = losing | (growing if losing and at_once else set(filter(self._is_scattered, growing)))
+        inside = self.within(rewritten)
+        if rewritten:
+            kept = look_up(self.read_partitions(rewritten), removed.select(identity), identity, "left_anti")
+            self.rewrite(kept.unionByName(added.select(self.columns).where(inside)), rewritten)
+        if growing - rewritten:
+            self.append(added.where(~inside))
+
+    def rewrite(self, content: DataFrame, partitions: Collection[Partition]) -> None:
+        """Replace `partitions`, and any others that `content` has rows for, as a whole or not at all.
 
         The content is staged first, since a stop during the swap could leave nothing to make it from again.
-        `recover` then finishes the swap, and the job is repeated for the additions.
+        `recover` then finishes the swap.
         """
-        with self._files.work_folder(self._staging, "rewrite") as work:
+        with self._files.work_folder(self.root, f"_rewrite-{self.name}") as work:
             staged = materialize(content.select(self.columns), f"{work}/rows")
             self._files.publish_text(f"{work}/pending.json", json.dumps(sorted(partitions)))
-            self._finish_rewrite(work, staged.union(additions.select(self.columns)), partitions)
+            self._finish_rewrite(work, staged, partitions)
 
     def recover(self, run_ids: Collection[str] | None = None) -> None:
         """Finish the rewrites that stopped midway. Call it before reading rows in order to change them."""
-        for marker in self._files.glob(f"{self._staging}/*/pending.json"):
+        for marker in self._files.glob(f"{self.root}/_rewrite-{self.name}-*/pending.json"):
             work = marker.rpartition("/")[0]
             partitions = [tuple(values) for values in json.loads(self._files.read_text(marker))]
             if run_ids is None or any(values[0] in run_ids for values in partitions):
@@ -177,6 +201,40 @@ class Table:
         self.replace_partitions(rows, partitions)
         self._files.rename(f"{work}/pending.json", f"{work}/done.json")
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # With several input splits per core, a job for one run of many still keeps all cores busy.
+        splits = {"spark.sql.files.minPartitionNum": str(4 * self.spark.sparkContext.defaultParallelism)}
+        rows = under_settings(rows.select(self.columns), _SETTINGS | splits)
+        if self.rebalance:
+            rows = rows.hint("rebalance", *self.partition_columns)
+        # A plain literal would be dropped from the sort. The writer would miss it, and sort again by the levels alone.
+        rows = with_computed_once(rows, "table", F.lit(self.name))
+        return rows.sortWithinPartitions(*self.levels, *self.order).write.partitionBy(*self.levels)
+
+    def _overwrite_with_nothing(self, values: Partition) -> None:
+        """Leave no folder for the partition, unless it is a run's whole part of the table."""
+        if not self._inner_levels:
+            self._no_rows.drop(*self.levels).write.mode("overwrite").parquet(self.folder(*values))
+            return
+        outer = len(values) - len(self._inner_levels)
+        reader = self.spark.read.schema(self.schema).option("partitionOverwriteMode", "static")
+        part = reader.parquet(self.folder(*values[:outer]))
+        spec = ", ".join(f"{level} = :{level}" for level in self._inner_levels)
+        self.spark.sql(
+            f"INSERT OVERWRITE {{part}} PARTITION ({spec}) TABLE {{nothing}}",
+            dict(zip(self._inner_levels, values[outer:])),
+            part=part,
+            nothing=self._no_rows.drop(*self._inner_levels),
+        )
+
+    def _is_scattered(self, values: Partition) -> bool:
+        """Whether a partition has many small files. The larger it is, the more appends pay for merging them."""
+        files, size = self._files.usage(self.folder(*values))
+        return files > _SPARE_FILES + size // _SMALL_FILE_BYTES
+
+    def _identity(self, key: Sequence[str]) -> list[str]:
+        return list(dict.fromkeys([*key, *self.partition_columns]))
+
     def _table_folders(self, run_ids: Collection[str] | None) -> list[str]:
         if run_ids is not None:
             return [folder for folder in map(self.folder, sorted(set(run_ids))) if self._files.exists(folder)]
@@ -191,8 +249,8 @@ class Table:
         return [F.col(column).cast("string") for column in self.partition_columns]
 
     @property
-    def _staging(self) -> str:
-        return f"{self.root}/_staging/{self.name}"
+    def _inner_levels(self) -> tuple[str, ...]:
+        return self.levels[self.levels.index("table") + 1 :]
 
     @cached_property
     def _files(self) -> Files:

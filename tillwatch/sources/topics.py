@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.events import EVENT_TOPIC
+from tillwatch.operators.timeline import Timeline, accumulate
 from tillwatch.sources import schemas
 from tillwatch.sources.datasets import stream_parquet
 from tillwatch.sources.files import Files
-
-# `monotonically_increasing_id` numbers the rows of each task from a multiple of this.
-_IDS_PER_TASK = 1 << 33
+from tillwatch.sources.scratch import materialize
 
 
 def _as_bytes(messages: DataFrame) -> DataFrame:
@@ -72,18 +71,23 @@ class FolderTopic:
 
     path: str
     files_per_batch: int | None = None
+    partitions: int = 8
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """Stream the records that are there and all that are added later."""
         return stream_parquet(spark, self.path, schemas.TOPIC_RECORDS, self.files_per_batch)
 
     def publish(self, messages: DataFrame) -> None:
-        """Append the messages after all earlier offsets. Each writing task acts as one partition."""
-        first_offset = self._next_offset(messages.sparkSession)
-        records = _as_bytes(messages).select(
+        """Append the messages to the partitions of their keys, with the next offsets. Those without a key scatter."""
+        partition = F.pmod(F.xxhash64(F.coalesce("key", "value")), F.lit(self.partitions)).cast("int")
+        route = {"kafka_partition": partition, "sent": F.monotonically_increasing_id()}
+        routed = materialize(_as_bytes(messages).withColumns(route)).withColumn("count", F.lit(1).cast("long"))
+        numbered = accumulate(routed, Timeline(("topic", "kafka_partition"), ("sent",)), {"count": F.sum})
+        last_offset = F.lit(self._last_offsets(messages.sparkSession))[F.col("kafka_partition")]
+        records = numbered.select(
             "topic",
-            F.spark_partition_id().alias("kafka_partition"),
-            (F.monotonically_increasing_id() % _IDS_PER_TASK + first_offset).alias("kafka_offset"),
+            "kafka_partition",
+            (last_offset + F.col("count")).alias("kafka_offset"),
             F.date_trunc("millisecond", F.current_timestamp()).alias("record_timestamp"),
             F.lit(0).alias("timestamp_type"),
             F.col("key").alias("record_key"),
@@ -91,11 +95,12 @@ class FolderTopic:
         )
         records.write.mode("append").parquet(self.path)
 
-    def _next_offset(self, spark: SparkSession) -> int:
-        if not Files(spark, self.path).exists(self.path):
-            return 0
-        records = spark.read.schema(schemas.TOPIC_RECORDS).parquet(self.path)
-        return records.agg(F.coalesce(F.max("kafka_offset") + 1, F.lit(0))).first()[0]
+    def _last_offsets(self, spark: SparkSession) -> list[int]:
+        last = {}
+        if Files(spark, self.path).exists(self.path):
+            records = spark.read.schema(schemas.TOPIC_RECORDS).parquet(self.path)
+            last = dict(records.groupBy("kafka_partition").max("kafka_offset").collect())
+        return [last.get(partition, -1) for partition in range(self.partitions)]
 
 
 @dataclass(frozen=True)

@@ -1,114 +1,139 @@
 """Live results that a late event can change or withdraw: fraud alerts, sessions and cart conversions.
 
-Spark's session windows and stream joins need a watermark and drop what comes after it. These streams keep
-the little they need of each batch in a journal table instead. They work out the results again for just the
-keys that a batch touches, with the operators of the batch jobs, and store the difference.
+Spark's session windows and stream joins need a watermark and drop what comes after it. These streams instead work
+out the results again in the neighbourhood of each arriving event, with the operators of the batch jobs, and store the
+difference. Results further away are neither computed nor rewritten, not even those of the same user.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.behaviour.products import CART_WAIT, USER_PRODUCT, cart_matches, product_events
-from tillwatch.events import CART, EVENT_ORDER, PURCHASE, SESSION, SESSION_TIMEOUT, USER
+from tillwatch.events import CART, EVENT, EVENT_ORDER, PURCHASE, SESSION, SESSION_TIMEOUT, USER
 from tillwatch.fraud.rules import DEFAULT_RULES, FraudRules, raise_alerts
+from tillwatch.functions.measures import holds
 from tillwatch.functions.shop import is_step
-from tillwatch.functions.times import utc_day
+from tillwatch.functions.times import micros, time_bucket, utc_day
+from tillwatch.operators.joins import join_by_hash, possible_matches
 from tillwatch.operators.spans import activity_buckets, merge_buckets
 from tillwatch.plans.refresh import apply_difference
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.scratch import materialize
-from tillwatch.sources.table import Table
+from tillwatch.streaming.journal import Reach, record_batch
 from tillwatch.streaming.runner import start_batches
 
-Step = Callable[[DataFrame], DataFrame]
-
-
-@dataclass(frozen=True)
-class JournalledView:
-    """A table that always equals `derive` over all that a stream has delivered.
-
-    Results must depend only on journal rows with the same `scope` columns. `key` identifies a result,
-    `condense` shrinks a batch before it is journalled, and `ignore` names columns that don't count as a change.
-    """
-
-    lake: Lake
-    table: Table
-    derive: Step
-    scope: Sequence[str]
-    key: Sequence[str]
-    condense: Step | None = None
-    ignore: Sequence[str] = ()
-
-    def follow(self, stream: DataFrame, every: str | None) -> StreamingQuery:
-        """Start keeping the table current."""
-        return start_batches(stream, self.store, self.lake.checkpoint(self.table.name), every)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one batch. It replaces its own part of the journal, so a replay adds nothing."""
-        entries = (self.condense(batch) if self.condense else batch).withColumn("batch_id", F.lit(str(batch_id)))
-        levels = ("run_id", "table", "batch_id")
-        journal = self.lake.table(f"{self.table.name}_journal", entries.schema.toDDL(), levels=levels, rebalance=False)
-        journal.write(entries)
-
-        run_ids = [run_id for run_id in journal.runs() if journal.has_partition(run_id, str(batch_id))]
-        history = journal.read(run_ids)
-        self.table.recover(run_ids)
-        if not self.table.partitions(run_ids):
-            self.table.write(self.derive(history))
-            return
-        scope = list(self.scope)
-        touched = materialize(history.where(F.col("batch_id") == str(batch_id)).select(scope).distinct())
-        stored = self.table.read(run_ids).join(touched, scope, "left_semi")
-        wanted = self.derive(history.join(touched, scope, "left_semi"))
-        apply_difference(self.table, stored, wanted, self.key, self.ignore)
+_ALERT_BUCKET = timedelta(minutes=10)
 
 
 def start_alerts(
     lake: Lake, events: DataFrame, every: str | None = None, rules: FraudRules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Keep the fraud mart current. A late purchase can add, change or withdraw alerts of the user's next one."""
-    purchases = events.where(is_step(PURCHASE)).select(
-        *SESSION, *EVENT_ORDER, "event_date", "event_type", "amount", "country"
-    )
-    alerts = partial(raise_alerts, rules=rules)
-    view = JournalledView(lake, lake.fraud_mart, alerts, scope=USER, key=["alert_id"], ignore=["detected_at"])
-    return view.follow(purchases, every)
+    mart = lake.fraud_mart
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        arrivals = materialize(batch)
+        run_ids = Reach.of(arrivals).run_ids
+        journal = record_batch(lake, mart.name, arrivals, batch_id)
+        mart.recover(run_ids)
+        if not mart.partitions(run_ids) and batch_id == 0:
+            mart.write(raise_alerts(arrivals, rules))
+            return
+        nearby = materialize(_around_batch(possible_matches(journal.read(run_ids), arrivals, USER), batch_id))
+        affected = nearby.where("is_affected")
+        stored, wanted = (
+            join_by_hash(alerts, affected, EVENT, "left_semi")
+            for alerts in (Reach.of(affected).read(mart, "event_time"), raise_alerts(nearby, rules))
+        )
+        apply_difference(mart, stored, wanted, ["alert_id"], ignore=["detected_at"])
+
+    columns = [*SESSION, *EVENT_ORDER, "event_date", "event_type", "amount", "country"]
+    return start_batches(events.where(is_step(PURCHASE)).select(columns), store, lake.checkpoint(mart.name), every)
+
+
+def _around_batch(purchases: DataFrame, batch_id: int) -> DataFrame:
+    """The purchases in each user's time buckets that the batch touches, and in the buckets before and after them.
+
+    All but those before are marked `is_affected`. The bucket before may be days back, so the buckets are first listed
+    from the users and times alone.
+    """
+    purchases = purchases.withColumn("bucket", time_bucket("event_time", _ALERT_BUCKET))
+    buckets = purchases.groupBy(*USER, "bucket").agg(F.bool_or(F.col("batch_id") == batch_id).alias("touched"))
+    in_order = Window.partitionBy(*USER).orderBy("bucket")
+    follows, precedes = (holds(F.lag("touched", step).over(in_order)) for step in (1, -1))
+    marked = buckets.withColumns({"is_affected": F.col("touched") | follows, "precedes": precedes})
+    return join_by_hash(purchases, marked.where("is_affected OR precedes"), [*USER, "bucket"])
 
 
 def start_sessions(
     lake: Lake, events: DataFrame, every: str | None = None, timeout: timedelta = SESSION_TIMEOUT
 ) -> StreamingQuery:
-    """Keep every user's sessions, open ones included. A late event can extend a session or join two."""
-    totals = [F.sum(name).alias(name) for name in ("event_count", "purchase_count")]
+    """Keep every user's sessions, open ones included. A late event can extend a session or join two.
 
-    def condense(batch: DataFrame) -> DataFrame:
-        counts = F.count("*").alias("event_count"), F.count_if(is_step(PURCHASE)).alias("purchase_count")
-        return activity_buckets(batch, USER, timeout, *counts)
-
-    def sessions(journal: DataFrame) -> DataFrame:
-        return (
-            merge_buckets(journal, USER, timeout, *totals)
+    A batch is merged with the stored sessions that adjoin it, so there is no journal. Each session remembers the last
+    batch that changed it, and a replay leaves such sessions as they are.
+    """
+    table = lake.sessions
+    counts = {"event_count": F.count("*"), "purchase_count": F.count_if(is_step(PURCHASE))}
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        measures = (count.alias(name) for name, count in counts.items())
+        arrivals = materialize(activity_buckets(batch, USER, timeout, *measures))
+        reach = Reach.of(arrivals, "first_time", "last_time").widened(timeout)
+        table.recover(reach.run_ids)
+        adjoining = table.read(reach.run_ids).where(reach.meets("session_start", "session_end"))
+        stored = materialize(possible_matches(adjoining, arrivals, USER))
+
+        parts = stored.withColumnsRenamed({"session_start": "first_time", "session_end": "last_time"})
+        is_arrival, is_replayed = F.col("batch_id").isNull(), F.col("batch_id") == batch_id
+        totals = [F.coalesce(F.sum(F.when(is_replayed, F.col(name))), F.sum(name)).alias(name) for name in counts]
+        last_batch = F.when(F.bool_or(is_arrival), batch_id).otherwise(F.max("batch_id")).alias("batch_id")
+        wanted = (
+            merge_buckets(parts.unionByName(arrivals, allowMissingColumns=True), USER, timeout, *totals, last_batch)
             .withColumnsRenamed({"span_start": "session_start", "span_end": "session_end"})
             .withColumn("event_date", utc_day("session_start"))
         )
+        apply_difference(table, stored, wanted, [*USER, "session_start"], at_once=True)
 
-    view = JournalledView(lake, lake.sessions, sessions, scope=USER, key=[*USER, "session_start"], condense=condense)
-    return view.follow(events.select(*USER, "event_time", "event_type"), every)
+    return start_batches(events.select(*USER, "event_time", "event_type"), store, lake.checkpoint(table.name), every)
 
 
 def start_cart_conversions(
     lake: Lake, events: DataFrame, every: str | None = None, wait: timedelta = CART_WAIT
 ) -> StreamingQuery:
-    """Keep every cart addition with the purchase that follows it, whichever of the two arrives first."""
+    """Keep every cart addition with the purchase that follows it, whichever of the two arrives first.
+
+    In time buckets as wide as the wait, an event affects the carts of its own bucket and the one before, and these
+    can be matched up to the bucket after.
+    """
+    table = lake.cart_conversions
+
+    def conversions(entries: DataFrame) -> DataFrame:
+        return cart_matches(entries, wait).withColumn("event_date", utc_day("cart_time"))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        arrivals = materialize(batch)
+        reach = Reach.of(arrivals).widened(2 * wait)
+        journal = record_batch(lake, table.name, arrivals, batch_id)
+        table.recover(reach.run_ids)
+        if not table.partitions(reach.run_ids) and batch_id == 0:
+            table.write(conversions(arrivals))
+            return
+
+        def near_arrivals(rows: DataFrame, time: str, steps: Sequence[int]) -> DataFrame:
+            around = F.array(*(time_bucket("event_time", wait) + step * micros(wait) for step in steps))
+            buckets = arrivals.select(*USER_PRODUCT, F.explode(around).alias("bucket")).distinct()
+            marked = rows.withColumn("bucket", time_bucket(time, wait))
+            return join_by_hash(marked, buckets, buckets.columns, "left_semi").drop("bucket")
 
-    def conversions(journal: DataFrame) -> DataFrame:
-        return cart_matches(journal, wait).withColumn("event_date", utc_day("cart_time"))
+        nearby = materialize(near_arrivals(reach.read(journal, "event_time"), "event_time", (-1, 0, 1)))
+        stored = near_arrivals(reach.read(table, "cart_time"), "cart_time", (-1, 0))
+        wanted = near_arrivals(conversions(nearby), "cart_time", (-1, 0))
+        apply_difference(table, stored, wanted, ["cart_event_id"])
 
-    view = JournalledView(lake, lake.cart_conversions, conversions, scope=USER_PRODUCT, key=["cart_event_id"])
-    return view.follow(product_events(events, CART, PURCHASE).select(*USER_PRODUCT, *EVENT_ORDER, "event_type"), every)
+    entries = product_events(events, CART, PURCHASE).select(*USER_PRODUCT, *EVENT_ORDER, "event_date", "event_type")
+    return start_batches(entries, store, lake.checkpoint(table.name), every)

@@ -1,8 +1,7 @@
 """Live counts kept in Spark's state store: the daily funnel, hourly traffic and purchase bursts.
 
-Each batch is aggregated before the shuffle and touches only the state of its own keys. By default no event
-is too late and no state is dropped. Setting `lateness`, say to "7 days", bounds the state by a watermark,
-at the price of ignoring events that come later than that.
+Each batch is aggregated before the shuffle and touches only the state of its own keys. No event is too late, so no
+state is dropped. To bound it, give each run a lake, and with it a checkpoint, of its own.
 """
 
 from collections.abc import Sequence
@@ -22,47 +21,41 @@ from tillwatch.sources.table import Table
 from tillwatch.streaming.runner import start_batches
 
 _STEP = [*RUN_DAY, "step_name"]
+_USER_DAY = [*RUN_DAY, "user_id"]
 _TALLY_SCHEMA = "run_id string, event_date date, step_name string, user_count bigint, batch_id bigint"
 
 
-def start_funnel(
-    lake: Lake, events: DataFrame, every: str | None = None, lateness: str | None = None
-) -> StreamingQuery:
+def start_funnel(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the funnel mart current, with exact user counts.
 
-    The state knows who has been seen at each step of each day. Only first sightings are passed on and
-    added to a stored tally, so a batch costs the same however full the day is.
+    The state counts each user's events per day and step. A user is new at a step if all of those are in the present
+    batch. Only new users are added to a stored tally, so a batch costs the same however full the day is.
     """
     tally = lake.table("funnel_tally", _TALLY_SCHEMA, levels=("run_id", "table"))
-    newcomers = _first_sightings(_with_watermark(events, lateness))
+    # An aggregation, unlike dropDuplicates, shrinks a busy user's events before the shuffle.
+    so_far = events.groupBy(_USER_DAY).agg(*(F.count_if(is_step(step)).alias(step) for step in FUNNEL_STEPS))
+    taken_back = events.select(*_USER_DAY, *(-is_step(step).cast("long") for step in FUNNEL_STEPS))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrivals = materialize(batch.groupBy(_STEP).agg(F.count("*").alias("arrived")))
+        arrivals = materialize(_new_users(batch))
         days = lake.funnel_mart.partitions_of(arrivals)
         if not days:
             return
         tally.recover()
         stored = tally.read({run_id for run_id, _ in days}).where(lake.funnel_mart.within(days))
         counts = materialize(_add_arrivals(stored, arrivals, batch_id))
-        tally.upsert(counts, _STEP)
+        tally.change(counts, stored, _STEP)
         lake.funnel_mart.write(with_conversion(counts))
 
-    return start_batches(newcomers, store, lake.checkpoint(lake.funnel_mart.name), every)
+    return start_batches(so_far.union(taken_back), store, lake.checkpoint(lake.funnel_mart.name), every)
 
 
-def _first_sightings(events: DataFrame) -> DataFrame:
-    """The run, day and step, once for each user, in the batch in which the user is first seen there."""
-    # An aggregation, unlike dropDuplicates, shrinks a busy user's events before the shuffle, and one row of
-    # state serves all steps. The current time is fixed per batch, also in a replay, and so names the batch.
-    first_seen = [F.min(F.when(is_step(step), F.col("batch_time"))).alias(step) for step in FUNNEL_STEPS]
-    user_days = (
-        events.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*USER, F.window("event_time", "1 day"))
-        .agg(*first_seen)
-        .withColumn("event_date", utc_day("window.start"))
-    )
-    steps = user_days.unpivot(list(RUN_DAY), list(FUNNEL_STEPS), "step_name", "first_seen")
-    return steps.where(F.col("first_seen") == F.current_timestamp()).select(_STEP)
+def _new_users(counts: DataFrame) -> DataFrame:
+    """How many users `arrived` at each step: those of whose count nothing is left when the batch is taken back."""
+    is_new = [((F.sum(step) == 0) & (F.max(step) > 0)).alias(step) for step in FUNNEL_STEPS]
+    days = counts.groupBy(_USER_DAY).agg(*is_new).groupBy(*RUN_DAY)
+    arrived = days.agg(*(F.count_if(step).alias(step) for step in FUNNEL_STEPS))
+    return arrived.unpivot(list(RUN_DAY), list(FUNNEL_STEPS), "step_name", "arrived").where("arrived > 0")
 
 
 def _add_arrivals(stored: DataFrame, arrivals: DataFrame, batch_id: int) -> DataFrame:
@@ -72,24 +65,17 @@ def _add_arrivals(stored: DataFrame, arrivals: DataFrame, batch_id: int) -> Data
     return both.withColumns({"user_count": F.col("user_count") + added, "batch_id": F.lit(batch_id).cast("long")})
 
 
-def start_traffic(
-    lake: Lake, events: DataFrame, every: str | None = None, lateness: str | None = None
-) -> StreamingQuery:
+def start_traffic(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the events of each step and the revenue per run and UTC hour."""
-    hours = (
-        _with_watermark(events, lateness)
-        .groupBy("run_id", F.window("event_time", "1 hour"))
-        .agg(*step_counts(), money_total(purchase_amount()).alias("revenue"))
-    )
+    revenue = money_total(purchase_amount()).alias("revenue")
+    hours = events.groupBy("run_id", F.window("event_time", "1 hour")).agg(*step_counts(), revenue)
     return _store_windows(lake, lake.traffic, hours, ["run_id"], every)
 
 
-def start_bursts(
-    lake: Lake, events: DataFrame, every: str | None = None, lateness: str | None = None, min_purchases: int = 3
-) -> StreamingQuery:
+def start_bursts(lake: Lake, events: DataFrame, every: str | None = None, min_purchases: int = 3) -> StreamingQuery:
     """Keep the ten-minute windows, starting every five minutes, in which a user buys `min_purchases` times or more."""
     windows = (
-        _with_watermark(events.where(is_step(PURCHASE)), lateness)
+        events.where(is_step(PURCHASE))
         .groupBy(*USER, F.window("event_time", "10 minutes", "5 minutes"))
         .agg(F.count("*").alias("purchase_count"), money_total().alias("total_amount"))
     )
@@ -97,10 +83,6 @@ def start_bursts(
     return _store_windows(lake, lake.bursts, windows.where(F.col("purchase_count") >= min_purchases), USER, every)
 
 
-def _with_watermark(events: DataFrame, lateness: str | None) -> DataFrame:
-    return events.withWatermark("event_time", lateness) if lateness else events
-
-
 def _store_windows(
     lake: Lake, table: Table, windows: DataFrame, keys: Sequence[str], every: str | None
 ) -> StreamingQuery:

@@ -47,7 +47,7 @@ def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's sessions by the 30-minute rule, those still open included."""
-    return _drained(spark, data_dir, corrections.start_sessions).sessions.read().drop("event_date")
+    return _drained(spark, data_dir, corrections.start_sessions).sessions.read().drop("batch_id", "event_date")
 
 
 def stream_cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

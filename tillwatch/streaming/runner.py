@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillwatch.session import session_settings
+from tillwatch.session import in_session, under_settings
 from tillwatch.sources.scratch import scratch_scope
 
 STATE_PARTITIONS_SETTING = "spark.tillwatch.statePartitions"
@@ -41,16 +41,16 @@ def start_batches(
 
     Every batch opens and commits every partition of the state, however little it holds. So there is one per core,
     or as many as `spark.tillwatch.statePartitions` says. The number is fixed when the stream first starts.
+    These settings go to a session of the stream's own, so the query is not listed in `spark.streams`. Storing a
+    batch is ordinary work and runs in the caller's session.
     """
     spark = stream.sparkSession
     for_state = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
     for_state[_PARTITIONS] = spark.conf.get(STATE_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism))
-    # Storing a batch is ordinary work. It needs the adaptive plans that a stream with state turns off.
-    for_storing = {_PARTITIONS: spark.conf.get(_PARTITIONS), "spark.sql.adaptive.enabled": "true"}
 
     def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(spark), session_settings(batch.sparkSession, for_storing):
-            store(batch, batch_id)
+        with scratch_scope(spark):
+            store(in_session(batch, spark), batch_id)
 
-    with session_settings(spark, for_state):
-        return start(stream.writeStream.outputMode("update").foreachBatch(store_and_tidy), checkpoint, every)
+    writer = under_settings(stream, for_state).writeStream
+    return start(writer.outputMode("update").foreachBatch(store_and_tidy), checkpoint, every)
