@@ -27,8 +27,6 @@ from tillwatch.sources.topics import FolderTopic, KafkaTopic, StoredMessages
 from tillwatch.streaming import corrections, counters
 from tillwatch.streaming.ingest import ingest_progress, start_catch_up, start_ingest, start_silver
 
-_SHOWN_ROWS = 100
-
 # The live tables: what starts each stream, and the schema of its input.
 _STREAMS = {
     "silver": (start_silver, schemas.RAW_EVENTS),
@@ -183,8 +181,13 @@ def _deliver(title: str, rows: DataFrame, output: str | None) -> None:
 
 
 def _show(title: str, rows: DataFrame) -> None:
+    """Print all rows, with tabs between the values. They are fetched one partition at a time."""
     print(title)
-    rows.show(_SHOWN_ROWS, truncate=False)
+    print(*rows.columns, sep="\t")
+    by_position = rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
+    for row in by_position.select([by_position[name].cast("string") for name in by_position.columns]).toLocalIterator():
+        print(*("NULL" if value is None else value for value in row), sep="\t")
+    print()
 
 
 def _lake(args: Namespace) -> Lake:
@@ -193,7 +196,11 @@ def _lake(args: Namespace) -> Lake:
 
 def _topic(args: Namespace) -> KafkaTopic | FolderTopic:
     if args.servers:
-        return KafkaTopic(args.servers, args.topic, args.starting_offsets)
+        keeps_running = getattr(args, "every", None)
+        if args.starting_offsets == "latest" and not keeps_running:
+            raise argparse.ArgumentError(None, "a job that stops at the latest offsets cannot also start there")
+        default = "latest" if keeps_running else "earliest"
+        return KafkaTopic(args.servers, args.topic, args.starting_offsets or default)
     if args.topic_folder:
         return FolderTopic(args.topic_folder)
     raise argparse.ArgumentError(None, "name the topic with --servers or --topic-folder")
@@ -218,7 +225,9 @@ def _topic_options(parser: ArgumentParser) -> None:
     place.add_argument("--servers", help="Kafka bootstrap servers, as host:port")
     place.add_argument("--topic-folder", help="Parquet records that stand in for a topic")
     parser.add_argument("--topic", default=EVENT_TOPIC, help="default: %(default)s")
-    parser.add_argument("--starting-offsets", default="latest", help="where a new run starts; default: %(default)s")
+    parser.add_argument(
+        "--starting-offsets", help="where a new run starts; default: latest if the job keeps running, else earliest"
+    )
 
 
 def _trigger_options(parser: ArgumentParser) -> None:
