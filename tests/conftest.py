@@ -27,16 +27,22 @@ def spark():
     return session
 
 
+def given_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Some twelve thousand realistic events."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
     """Ten times as many, enough to judge estimates and models."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -3,9 +3,9 @@
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
+from tests.sessions import session_settings
 from tillwatch.catalog import named_queries
 from tillwatch.operators.timeline import SLICE_SETTING
-from tillwatch.session import session_settings
 from tillwatch.specs import spec_names, spec_sql
 
 QUERIES = named_queries()
@@ -28,7 +28,7 @@ def test_query_returns_what_its_statement_says(spark, data_dir, name):
     assert_same_rows(result, run_sql(data_dir, spec_sql(STATEMENTS[name])))
 
 
-@pytest.mark.parametrize("slice_seconds", ["1", "200000"])
+@pytest.mark.parametrize("slice_rows", ["1", "5", "200000"])
 @pytest.mark.parametrize(
     "name",
     [
@@ -41,6 +41,6 @@ def test_query_returns_what_its_statement_says(spark, data_dir, name):
         "search_conversion",
     ],
 )
-def test_result_does_not_depend_on_the_slice_width(spark, awkward_dir, name, slice_seconds):
-    with session_settings(spark, {SLICE_SETTING: slice_seconds}):
+def test_result_does_not_depend_on_the_slice_size(spark, awkward_dir, name, slice_rows):
+    with session_settings(spark, {SLICE_SETTING: slice_rows}):
         assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, spec_sql(name)))

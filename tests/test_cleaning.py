@@ -3,6 +3,7 @@
 import json
 from datetime import UTC, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
@@ -10,9 +11,9 @@ from tests.rows import at, bronze, delivery, dicts, event, payload, record, silv
 from tillwatch.cleaning.audits import redeliveries
 from tillwatch.cleaning.drift import schema_drift
 from tillwatch.cleaning.messages import to_bronze, to_messages
-from tillwatch.cleaning.offsets import offset_issues
+from tillwatch.cleaning.offsets import offset_issues, partition_balance
 from tillwatch.cleaning.repair import repair_records
-from tillwatch.cleaning.silver import parse_records, to_silver
+from tillwatch.cleaning.silver import parse_records, rejected_records, to_silver
 from tillwatch.functions.payloads import EVENT_FIELDS
 from tillwatch.sources.topics import FolderTopic
 
@@ -32,6 +33,7 @@ def test_only_a_single_well_formed_object_is_a_payload(spark):
     broken = [None, "", " ", "null", "7", '"text"', f"[{VALID}]", VALID[:-1], VALID.replace('"', "'")]
     broken += [VALID + tail for tail in (" x", "}", "]", f",{VALID}", VALID, ",null]", ',null] {"a": 1}')]
     broken += [with_extra('"amount": NaN'), with_extra('"amount": 012'), with_extra('"note": "line\nbreak"')]
+    broken += [with_extra(text) for text in ("1: 2", '"a": 1.', '"a": .5', '"a": -', '"a": +1', '"a": 1e', '"a": 1 2')]
     expected = dict.fromkeys(broken, "not_json_object") | {VALID: None, f" \n{VALID}\t ": None}
     assert parsed(spark, list(expected), "reason") == expected
 
@@ -55,6 +57,7 @@ def test_times_are_iso_8601_and_in_utc_unless_they_say_otherwise(spark):
     half_past_two = datetime(2026, 3, 8, 2, 30, tzinfo=UTC)
     valid = ["2026-03-08T02:30:00+00:00", "2026-03-08T02:30:00Z", "2026-03-08 02:30:00", "2026-03-08T02:30:00.000"]
     valid += ["2026-03-08T11:30:00+09:00", "2026-03-07T19:30:00-0700", "2026-03-08T03:30+01", "2026-03-08T02:30"]
+    valid += ["2026-03-08T02:30:00,0Z"]
     invalid = ["2026-03-08", "2026-02-30T00:00:00Z", "2026-03-08T25:00:00Z", " 2026-03-08T02:30:00Z", "n/a", ""]
     invalid += ["2026-03-08T02:30:00 Asia/Seoul", "2026-3-8T2:30:00Z", 1774833860342]
     times = dict.fromkeys(valid, half_past_two) | dict.fromkeys(invalid)
@@ -75,6 +78,46 @@ def test_other_values_in_text_fields_become_their_json_text(spark):
     assert parsed(spark, list(expected), "product_id") == expected
 
 
+@pytest.fixture(params=["ours", "plain"])
+def any_session(request, spark):
+    if request.param == "ours":
+        return spark
+    plain = spark.newSession()
+    for name in plain.conf.getAll:
+        if plain.conf.isModifiable(name) and name != "spark.sql.shuffle.partitions":
+            plain.conf.unset(name)
+    return plain
+
+
+def test_numbers_in_text_fields_keep_their_spelling(any_session):
+    spellings = ["1.50", "1e3", "-0", "1E+400", '[1.10,{"a":2e0}]']
+    spellings += ["12345678901234567890.10", "12345678901234567890.20"]
+    texts = [with_extra(f'"note": "\\"7\\\\", "event_id": {text}') for text in spellings]
+    rows = bronze(any_session, *(record(offset, text) for offset, text in enumerate(texts)))
+    assert tuples(to_silver(rows), "event_id") == [(text,) for text in sorted(spellings)]
+
+
+def test_a_repeated_name_in_a_nested_object_rejects_nothing(any_session):
+    rows = bronze(any_session, record(1, with_extra('"amount": {"n": {"a": 1, "a": 2}}')))
+    assert tuples(to_silver(rows), "event_id", "amount") == [("e", None)]
+    assert rejected_records(rows).isEmpty()
+    text = '{"x": {"a": 1, "a": 2}, "y": 1e999, "\\u007a": "true", "t": true, "s": ["s"], "": "{"}'
+    assert tuples(schema_drift(bronze(any_session, record(2, text))), "field_name", "json_kind") == [
+        ("", "string"),
+        ("s", "array"),
+        ("t", "boolean"),
+        ("x", "object"),
+        ("y", "number"),
+        ("z", "string"),
+    ]
+
+
+def test_a_payload_with_very_many_escapes_and_values_is_parsed(spark):
+    text = payload(event("e", 0), search_query='"\n' * 50_000, extra=["a"] * 50_000 + [1] * 50_000)
+    assert tuples(to_silver(bronze(spark, record(1, text))), "amount") == [(20.0,)]
+    assert schema_drift(bronze(spark, record(1, text))).count() == 10
+
+
 def test_the_highest_valid_delivery_of_each_run_wins(spark):
     rows = bronze(
         spark,
@@ -112,11 +155,13 @@ def test_known_slips_are_mended_and_other_faults_are_not(spark):
 def test_published_events_come_back_unchanged(spark, awkward_events, tmp_path):
     events = awkward_events.where(F.col("run_id") == "0070")
     topic = FolderTopic(str(tmp_path / "topic"))
-    for _ in range(2):
-        topic.publish(to_messages(events))
+    for splits in (2, 5):
+        topic.publish(to_messages(events).repartition(splits))
     records = spark.read.parquet(topic.path)
     assert records.select("kafka_partition", "kafka_offset").distinct().count() == 2 * events.count()
-    returned = to_silver(to_bronze(records).withColumn("run_id", F.lit("0070")))
+    replayed = to_bronze(records).withColumn("run_id", F.lit("0070"))
+    assert offset_issues(replayed).isEmpty() and partition_balance(replayed).where("straying_keys > 0").isEmpty()
+    returned = to_silver(replayed)
     assert_same_rows(returned.select(*EVENT_FIELDS), events.select(*EVENT_FIELDS))
 
 

@@ -4,9 +4,10 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.rows import bronze, delivery, event, silver, tuples
+from tests.sessions import session_settings
 from tillwatch.catalog import named_queries
 from tillwatch.cli import main
-from tillwatch.session import session_settings
+from tillwatch.sources.topics import KafkaTopic
 
 
 @pytest.fixture
@@ -61,6 +62,22 @@ def test_adopt_refresh_quarantine_and_replay(spark, lake, run, tmp_path):
     assert tuples(lake.fraud_mart.read(), "event_id", "evidence") == [("b", "previous_purchase_gap_sec=10")]
 
 
+def test_a_report_shows_all_tied_users(spark, lake, run):
+    lake.silver.write(silver(spark, *(event(f"e{n}", 0, amount=500.0, user_id=f"tied_{n}") for n in range(150))))
+    run("build", "--run-id", "r1", "--stages", "funnel", "fraud")
+    assert run("report", "--run-id", "r1").count("tied_") == 150
+
+
+def test_a_build_reads_a_broker_topic_from_its_earliest_offsets(run, monkeypatch):
+    def subscribe(topic, _spark):
+        raise ConnectionError(topic.starting_offsets)
+
+    monkeypatch.setattr(KafkaTopic, "subscribe", subscribe)
+    for command, offsets in (("build", "earliest"), ("ingest", "latest")):
+        with pytest.raises(ConnectionError, match=offsets):
+            run(command, "--run-id", "r1", "--servers", "broker.invalid:9092")
+
+
 def test_following_a_folder_of_events(spark, lake, run, tmp_path):
     silver(spark, event("a", 0), event("b", 3599), event("c", 3600)).write.parquet(str(tmp_path / "inbox"))
     run("follow", "traffic", "--source", tmp_path / "inbox", "--once")

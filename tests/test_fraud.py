@@ -86,6 +86,13 @@ def test_a_huge_amount_leaves_no_trace_once_it_is_out_of_the_window(spark):
     assert totals == [1e300, 1e300, 1e17 + 10.01, 10.02, 20.05]
 
 
+def test_huge_amounts_of_different_sizes_do_not_disturb_each_other(spark):
+    amounts = {0: 1e40, 23 * 3600: 2e18, 25 * 3600: 10.0, 5 * DAY: 3e18}
+    events = silver(spark, *(event(f"e{time}", time, amount=amount) for time, amount in amounts.items()))
+    totals = [total for _, total in tuples(recent_activity(events), "event_time", "amount_24h")]
+    assert totals == [1e40, 1e40, 2e18, 3e18]
+
+
 def test_explanations_quote_the_evidence_of_exactly_the_rules_met(awkward_events):
     evidence = defaultdict(dict)
     for alert in dicts(raise_alerts(awkward_events)):

@@ -12,15 +12,23 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.rows import dicts, tuples
+from tests.sessions import session_settings
 from tillwatch.behaviour.value import purchase_chances
 from tillwatch.events import EVENT_ORDER, SESSION
+from tillwatch.operators import absorption
 from tillwatch.operators.absorption import success_chances
 from tillwatch.operators.graph import connected_components, nearest_sources
-from tillwatch.operators.joins import broadcast_if_small, diff_rows, join_by_hash
+from tillwatch.operators.joins import (
+    BROADCAST_SETTING,
+    broadcast_if_small,
+    diff_rows,
+    join_by_hash,
+    look_up,
+    possible_matches,
+)
 from tillwatch.operators.keys import is_busy_key
 from tillwatch.operators.quantiles import exact_quantiles
 from tillwatch.operators.timeline import Timeline, accumulate, with_next, with_previous
-from tillwatch.session import session_settings
 from tillwatch.sources.datasets import read_silver
 
 ROWS = 6_000
@@ -33,9 +41,9 @@ def skewed(spark):
     return spark.range(ROWS).withColumns({"key": key, "time": F.xxhash64("id") % 500, "value": value})
 
 
-@pytest.mark.parametrize("width", [1, 7, 10_000])
-def test_neighbours_are_those_of_a_window_over_the_whole_key(skewed, width):
-    timeline, value = Timeline(("key",), ("time", "id"), width), F.struct("value")
+@pytest.mark.parametrize("slice_rows", [1, 7, 10_000])
+def test_neighbours_are_those_of_a_window_over_the_whole_key(skewed, slice_rows):
+    timeline, value = Timeline(("key",), ("time", "id"), slice_rows), F.struct("value")
     whole_key = Window.partitionBy("key").orderBy("time", "id")
     lags = {"previous": F.lag(value).over(whole_key), "earlier": F.lag(value, 2).over(whole_key)}
     behind = with_previous(skewed, timeline, ["value"], list(lags))
@@ -44,9 +52,9 @@ def test_neighbours_are_those_of_a_window_over_the_whole_key(skewed, width):
     assert dicts(ahead.orderBy("id")) == dicts(skewed.withColumn("next", F.lead(value).over(whole_key)).orderBy("id"))
 
 
-@pytest.mark.parametrize("width", [1, 7, 10_000])
-def test_running_totals_are_those_of_a_window_over_the_whole_key(skewed, width):
-    totals = accumulate(skewed, Timeline(("key",), ("time",), width), {"value": F.sum})
+@pytest.mark.parametrize("slice_rows", [1, 7, 10_000])
+def test_running_totals_are_those_of_a_window_over_the_whole_key(skewed, slice_rows):
+    totals = accumulate(skewed, Timeline(("key",), ("time",), slice_rows), {"value": F.sum})
     assert_same_rows(totals, skewed.withColumn("value", F.sum("value").over(Window.partitionBy("key").orderBy("time"))))
 
 
@@ -71,6 +79,20 @@ def test_joining_by_hash_changes_no_result(spark, how):
     assert_same_rows(join_by_hash(left, right, ["x", "y"], how), left.join(right, ["x", "y"], how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("limit", ["0", "1000000"])
+def test_a_lookup_equals_a_plain_join_with_or_without_a_broadcast(spark, skewed, how, limit):
+    table = skewed.where("id < 300").select("key", (F.col("id") % 2).alias("side")).distinct()
+    with session_settings(spark, {BROADCAST_SETTING: limit}):
+        assert_same_rows(look_up(skewed, table, ["key"], how), skewed.join(table, "key", how))
+
+
+def test_a_key_filter_keeps_all_matches_and_little_else(spark):
+    rows, others = spark.range(100_000), spark.range(0, 200_000, 100)
+    assert 1000 <= possible_matches(rows, others, ["id"]).count() < 1010
+    assert possible_matches(rows, others, ["id"]).where("id % 100 = 0").count() == 1000
+
+
 def test_only_a_small_side_is_broadcast(spark, capsys):
     for max_rows, expected in ((10, True), (9, False)):
         with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -143,6 +165,17 @@ def test_chances_settle_along_a_long_chain_and_in_a_slow_loop(spark):
     assert chances["lost"] == 0.0 and "won" not in chances
 
 
+@pytest.mark.parametrize(("states", "steps"), [(81, [1]), (81, [1, 2]), (3000, [1])])
+def test_chains_settle_in_few_passes(spark, monkeypatch, states, steps):
+    passes, advance = [], absorption._advance
+    monkeypatch.setattr(absorption, "_advance", lambda *arguments: passes.append(1) or advance(*arguments))
+    moves = [(f"s{n}", f"s{n + step}" if n + step < states else "won", 1) for n in range(states) for step in steps]
+    moves += [("round", "about", 1), ("about", "round", 1), ("about", None, 1)]
+    rows = spark.createDataFrame(moves, "state string, next_state string, count long")
+    chances = dict(tuples(success_chances(rows, "won"), "state", "chance"))
+    assert (chances["s0"], chances["round"]) == (pytest.approx(1), 0) and len(passes) <= 12
+
+
 def test_purchase_chances_solve_the_equations_of_the_visits(spark, data_dir):
     events = read_silver(spark, data_dir)
     sessions = defaultdict(list)

@@ -4,13 +4,13 @@ import re
 
 import pytest
 
+from tests.sessions import session_settings
 from tillwatch.cleaning.silver import to_silver
 from tillwatch.fraud.reports import latest_rule_summary
 from tillwatch.fraud.rules import HIGH_AMOUNT, raise_alerts
 from tillwatch.funnel.mart import daily_funnel
 from tillwatch.plans.layers import build_fraud_mart
 from tillwatch.plans.previews import preview
-from tillwatch.session import session_settings
 from tillwatch.sources.datasets import read_bronze
 
 

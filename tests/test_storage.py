@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from tests.rows import (
     topic_record,
     tuples,
 )
+from tests.sessions import UNAIDED, measured, session_settings
 from tillwatch.cleaning.silver import to_silver
 from tillwatch.fraud.rules import FraudRules, raise_alerts
 from tillwatch.funnel.mart import daily_funnel
@@ -27,12 +29,13 @@ from tillwatch.plans import layers, refresh
 from tillwatch.plans.compaction import compact_bronze
 from tillwatch.plans.history import add_to_history, read_history
 from tillwatch.plans.run import process_run
+from tillwatch.session import under_settings
 from tillwatch.sources import schemas
 from tillwatch.sources.bronze import Bronze
 from tillwatch.sources.lake import MissingLayer
 from tillwatch.sources.scratch import materialize, scratch_folder, scratch_scope
 from tillwatch.sources.table import Table
-from tillwatch.sources.topics import FolderTopic
+from tillwatch.sources.topics import FolderTopic, KafkaTopic
 from tillwatch.specs import spec_sql
 from tillwatch.streaming.ingest import start_catch_up, start_ingest
 
@@ -72,11 +75,55 @@ def test_a_rebuild_leaves_no_stale_day_and_does_not_touch_other_runs(spark, lake
 
     layers.build_fraud_mart(lake, events, ["007"], FraudRules(amount_threshold=490))
     assert tuples(lake.fraud_mart.read(), "run_id", "event_id") == [("007", "b"), ("8", "a"), ("8", "b")]
+    assert lake.fraud_mart.partitions() == {("007", day(1)), ("8", day(0)), ("8", day(1))}
     layers.build_fraud_mart(lake, events, ["007"], FraudRules(amount_threshold=500))
-    assert lake.read_layer("fraud", "007").isEmpty()
+    assert lake.read_layer("fraud", "007").isEmpty() and not lake.fraud_mart.partitions(["007"])
     assert data_files(lake.fraud_mart.folder("8")) == other_run
 
 
+def test_a_rebuild_that_stops_after_the_write_leaves_one_build(spark, lake, monkeypatch):
+    events = silver(spark, event("a", 0, amount=480.0), event("b", DAY, amount=499.0))
+    layers.build_fraud_mart(lake, events)
+    write = Table.write
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Table, "write", lambda table, rows: stop(write(table, rows)))
+        layers.build_fraud_mart(lake, events, rules=FraudRules(amount_threshold=490))
+    lake.fraud_mart.recover()
+    assert tuples(lake.fraud_mart.read(), "evidence") == [("amount=499.00 threshold=490.00",)]
+    assert lake.fraud_mart.partitions() == {("r1", day(1))}
+
+
+def test_silver_gets_one_sorted_file_per_small_day_and_its_rows_are_reported(spark, lake, caplog):
+    steps = ("view", "purchase", "search")
+    records = [delivery(n, event(f"e{n}", n * 997 % (2 * DAY), steps[n % 3])) for n in range(300)]
+    with session_settings(spark, UNAIDED), caplog.at_level("INFO", "tillwatch"):
+        layers.build_silver(lake, bronze(spark, *records))
+    assert "silver: 300 rows written" in caplog.text
+    assert len(files := data_files(lake.root)) == 2
+    for path in files:
+        stored = pq.ParquetFile(path).read(["event_type", "event_time"])
+        assert stored == stored.sort_by([("event_type", "ascending"), ("event_time", "ascending")])
+
+
+def test_new_events_leave_stored_files_alone_and_their_replay_adds_nothing(spark, lake):
+    lake.silver.write(silver(spark, *(event(f"e{number}", number) for number in range(2000))))
+    stored_files, arriving = data_files(lake.root), bronze(spark, delivery(11, event("new", 5)))
+    with session_settings(spark, UNAIDED), measured(spark) as work:
+        refresh.merge_into_silver(lake, arriving)
+    assert work.shuffled < 100
+    assert len(files := data_files(lake.root)) == len(stored_files) + 1 and stored_files < files
+    refresh.merge_into_silver(lake, arriving)
+    assert data_files(lake.root) == files and lake.silver.read().count() == 2001
+
+
+def test_a_day_of_many_small_files_is_merged_by_the_next_change(spark, lake):
+    events = silver(spark, *(event(f"e{number}", number) for number in range(70)))
+    lake.silver.append(under_settings(events, {"spark.sql.files.maxRecordsPerFile": "1"}))
+    assert len(data_files(lake.root)) == 70 and spark.conf.get("spark.sql.files.maxRecordsPerFile") == "0"
+    lake.silver.upsert(silver(spark, event("new", 0)), ["event_id"])
+    assert len(data_files(lake.root)) == 1 and lake.silver.read().count() == 71
+
+
 def test_a_rerun_replaces_the_quarantine(spark, lake):
     layers.build_quarantine(lake, bronze(spark, record(1, "made-up junk"), record(1, "made-up junk")))
     assert tuples(lake.quarantine.read(), "reason") == [("not_json_object",)]
@@ -121,6 +168,7 @@ def test_catching_up_equals_a_rebuild_and_rewrites_only_what_changes(spark, lake
 
     merged, alerts = lake.silver.read(), lake.fraud_mart.read()
     assert tuples(merged.where("event_id = 'moved'"), "event_date") == [(at(2 * DAY).date(),)]
+    assert all(("r1", day(1)) not in table.partitions() for table in tables)
     assert_same_rows(lake.funnel_mart.read(), daily_funnel(merged))
     assert_same_rows(alerts.drop("detected_at"), raise_alerts(merged).drop("detected_at"))
     detected = dict(tuples(alerts, "event_id", "detected_at"))
@@ -140,6 +188,13 @@ def test_catching_up_builds_the_marts_that_a_run_lacks(spark, lake):
     assert tuples(lake.fraud_mart.read(), "event_id") == [("old",)]
 
 
+def test_catching_up_builds_missing_marts_even_if_silver_is_current(spark, lake):
+    records = bronze(spark, delivery(11, event("a", 0, amount=490.0)))
+    layers.build_silver(lake, records)
+    refresh.catch_up(lake, records)
+    assert lake.funnel_mart.partitions() == lake.fraud_mart.partitions() == {("r1", day(0))}
+
+
 def test_events_from_clocks_that_are_centuries_off_are_stored_like_any_other(spark, lake):
     times = ["0001-01-01T00:00:00Z", "1582-10-10T00:00:00Z", "1969-12-31T23:59:59.5Z", "9999-12-31T23:59:59Z"]
     for version in (1, 2):
@@ -169,7 +224,7 @@ def test_history_does_not_depend_on_the_order_of_merges(lake, awkward_events, aw
 
 def test_history_extends_a_shared_day_and_keeps_the_files_of_other_days(spark, lake):
     add_to_history(lake, silver(spark, event("a", 0), event("b", DAY), event("moved", 2 * DAY)))
-    first_day = data_files(lake.history.folder(day(0)))
+    first_day, shared_day = (data_files(lake.history.folder(day(number))) for number in (0, 1))
     later = [event("c", DAY), event("moved", 3 * DAY), event("d", 4 * DAY)]
     add_to_history(lake, silver(spark, *(row | {"run_id": "r2"} for row in later)))
     assert tuples(read_history(lake), "event_id", "run_id", "first_run_id", "run_count") == [
@@ -180,6 +235,20 @@ def test_history_extends_a_shared_day_and_keeps_the_files_of_other_days(spark, l
         ("moved", "r2", "r1", 2),
     ]
     assert data_files(lake.history.folder(day(0))) == first_day
+    assert data_files(lake.history.folder(day(1))) > shared_day
+    assert lake.history.partitions() == {(day(number),) for number in (0, 1, 3, 4)}
+
+
+def test_adding_a_run_does_not_shuffle_the_history(spark, lake):
+    add_to_history(lake, silver(spark, *(event(f"e{number}", number * 100) for number in range(3000))))
+    with session_settings(spark, UNAIDED), measured(spark) as work:
+        add_to_history(lake, silver(spark, event("new", DAY, run_id="r2")))
+    assert work.shuffled < 100 and lake.history.read().count() == 3001
+
+
+def test_a_build_cannot_start_at_the_offsets_where_it_stops(lake):
+    with pytest.raises(ValueError, match="latest offsets"):
+        process_run(lake, "r1", KafkaTopic("broker.invalid:9092"))
 
 
 def test_compaction_keeps_every_record_while_the_ingest_goes_on(spark, lake, topic):

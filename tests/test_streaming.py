@@ -1,5 +1,9 @@
 """Streams give the batch result, however their input is cut and wherever they are stopped."""
 
+import re
+from functools import partialmethod
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
@@ -7,10 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import DAY, at, dicts, event, silver, tuples
+from tests.rows import DAY, at, data_files, dicts, event, silver, tuples
+from tests.sessions import measured
 from tillwatch.cleaning.messages import to_bronze, to_messages
 from tillwatch.sources import schemas
 from tillwatch.sources.datasets import TOPIC_RUN_ID, dataset_path, read_dataset, stream_parquet
+from tillwatch.sources.files import Files
 from tillwatch.sources.table import Table
 from tillwatch.sources.topics import FolderTopic, KafkaTopic
 from tillwatch.specs import spec_sql
@@ -55,13 +61,13 @@ def deliver(lake, inbox):
 @pytest.mark.parametrize("statement", STREAMS)
 def test_late_rows_restarts_and_replays_change_nothing(spark, lake, inbox, awkward_dir, monkeypatch, statement):
     source, start, attribute = STREAMS[statement]
-    rows, table, write = read_dataset(spark, awkward_dir, source), getattr(lake, attribute), Table.write
+    rows, table = read_dataset(spark, awkward_dir, source), getattr(lake, attribute)
 
     def take_in(wave):
         wave.write.mode("append").parquet(inbox)
         start(lake, stream_parquet(spark, inbox, rows.schema.toDDL())).awaitTermination()
 
-    def write_and_stop(target, content):
+    def write_and_stop(target, content, write):
         write(target, content)
         if target is table:
             raise ConnectionError("stopped after the write, before the batch was committed")
@@ -69,7 +75,8 @@ def test_late_rows_restarts_and_replays_change_nothing(spark, lake, inbox, awkwa
     first, second, third = waves(rows)
     take_in(first)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after the write"):
-        patch.setattr(Table, "write", write_and_stop)
+        for name in ("write", "append"):
+            patch.setattr(Table, name, partialmethod(write_and_stop, write=getattr(Table, name)))
         take_in(second)
     take_in(third)
 
@@ -112,11 +119,49 @@ def test_a_late_event_joins_two_sessions_across_midnight(lake, deliver):
     ]
 
 
-def test_with_a_bound_on_lateness_a_closed_day_stays_as_it_is(lake, deliver):
-    deliver(counters.start_funnel, event("a", 0), event("b", 5 * DAY), lateness="2 days")
-    late = [event("c", 0, user_id="user_2"), event("d", 5 * DAY, user_id="user_2"), event("e", 5 * DAY)]
-    deliver(counters.start_funnel, *late, lateness="2 days")
-    assert tuples(lake.funnel_mart.read(), "event_date", "user_count") == [(at(0).date(), 1), (at(5 * DAY).date(), 2)]
+def test_an_event_counts_however_late_it_comes(lake, deliver):
+    deliver(counters.start_funnel, event("a", 0), event("b", 500 * DAY))
+    deliver(counters.start_funnel, event("c", 0, user_id="user_2"), event("d", 500 * DAY))
+    assert [count for _, count in tuples(lake.funnel_mart.read(), "event_date", "user_count")] == [2, 1]
+
+
+@pytest.mark.parametrize("clock_shift_ms", [0, -1000])
+def test_a_known_user_is_not_counted_again_when_the_clock_goes_back(lake, deliver, monkeypatch, clock_shift_ms):
+    deliver(counters.start_funnel, event("a", 0))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "recover", None)
+        deliver(counters.start_funnel, event("b", 1), event("c", 2, user_id="user_2"))
+
+    offsets, clock = Path(lake.checkpoint(lake.funnel_mart.name), "offsets"), r'(?<="batchTimestampMs":)\d+'
+    first_time = int(re.search(clock, (offsets / "0").read_text())[0])
+    planned = re.sub(clock, str(first_time + clock_shift_ms), (offsets / "1").read_text())
+    files = Files(lake.spark, lake.root)
+    files.publish_text(f"{lake.root}/planned", planned)
+    files.copy(f"{lake.root}/planned", str(offsets / "1"))
+    deliver(counters.start_funnel)
+    assert tuples(lake.funnel_mart.read(), "user_count") == [(2,)]
+
+
+def test_a_late_purchase_changes_the_alert_of_the_next_one_days_later(lake, deliver):
+    deliver(corrections.start_alerts, event("a", 0), event("d", 9 * DAY), event("e", 9 * DAY + 3600))
+    deliver(corrections.start_alerts, event("b", 4 * DAY, country="US"))
+    assert tuples(lake.fraud_mart.read(), "event_id", "evidence") == [
+        ("b", "prev_country=KR current_country=US"),
+        ("d", "prev_country=US current_country=KR"),
+    ]
+
+
+@pytest.mark.parametrize("statement", ["fraud_alerts", "stream_sessions", "stream_cart_conversion"])
+def test_a_batch_on_a_new_day_does_not_recompute_the_same_users_earlier_days(lake, deliver, statement):
+    _, start, attribute = STREAMS[statement]
+    steps = ("add_to_cart", "purchase")
+    deliver(start, *(event(f"e{number}", number * 40, steps[number % 2]) for number in range(6000)))
+    files = data_files(lake.root)
+    with measured(lake.spark) as work:
+        deliver(start, event("cart", 5 * DAY, "add_to_cart"), event("bought", 5 * DAY + 1, amount=500.0))
+    assert files < data_files(lake.root) and getattr(lake, attribute).has_partition("r1", str(at(5 * DAY).date()))
+    # The purchase before may lie on any day, so alerts list the user's earlier time buckets.
+    assert work.shuffled < 1500 if statement == "fraud_alerts" else work.scanned < 100
 
 
 def test_a_broker_topic_is_read_from_its_latest_offsets_and_tolerates_losses(spark, monkeypatch):
