@@ -49,10 +49,13 @@ def with_randomness(tokens: DataFrame) -> DataFrame:
     values = F.transform(F.split(token, ""), lambda character: F.instr("alphabet", character) - middle)
     typed = typed.withColumn("values", F.when(F.col("encoding").isNotNull(), values))
 
-    scores = {"characters": _character_score(), "classes": _class_score(), **_order_scores()}
+    scores = _chi_squared() | _order_scores()
     scored = typed.withColumns({name: F.when(F.col("encoding").isNotNull(), score) for name, score in scores.items()})
+    # Fisher's method needs independent tests, so what the classes and the runs explain is taken out of the others.
+    classes, class_count = F.col("classes"), F.col("class_count")
+    within_classes = _normal_score(F.col("characters") - classes, F.length("alphabet") - class_count)
     serial = (F.col("serial") - _SCORE_CORRELATION * F.col("runs")) / (1 - _SCORE_CORRELATION**2) ** 0.5
-    tails = [_upper_tail(F.col("characters")), _upper_tail(F.col("classes"))]
+    tails = [_upper_tail(within_classes), _upper_tail(_normal_score(classes, class_count - 1))]
     tails += [2 * _upper_tail(F.abs(score)) for score in (F.col("runs"), serial)]
     combined = scored.withColumn("surprise", -reduce(add, (F.log(F.greatest(tail, F.lit(1e-60))) for tail in tails)))
 
@@ -90,20 +93,20 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _character_score() -> Column:
+def _chi_squared() -> dict[str, Column]:
+    """The statistics over the `characters` and over their `classes`, and the alphabet's `class_count`."""
     length, size = F.length("token"), F.length("alphabet")
     squares = F.transform(F.split("alphabet", ""), lambda symbol: (length - F.length(F.replace("token", symbol))) ** 2)
-    return _normal_score(_sum(squares) * size / length - length, size - 1)
 
+    def class_term(pattern: str) -> Column:
+        expected = F.regexp_count("alphabet", F.lit(pattern)) / size * length
+        return F.coalesce(F.try_divide((F.regexp_count("token", F.lit(pattern)) - expected) ** 2, expected), F.lit(0))
 
-def _class_score() -> Column:
-    terms, classes = [], []
-    for pattern in _CHARACTER_CLASSES:
-        expected = F.regexp_count("alphabet", F.lit(pattern)) / F.length("alphabet") * F.length("token")
-        surplus = F.regexp_count("token", F.lit(pattern)) - expected
-        terms.append(F.coalesce(F.try_divide(surplus**2, expected), F.lit(0)))
-        classes.append(F.col("alphabet").rlike(pattern).cast("int"))
-    return _normal_score(reduce(add, terms), reduce(add, classes) - 1)
+    return {
+        "characters": _sum(squares) * size / length - length,
+        "classes": reduce(add, map(class_term, _CHARACTER_CLASSES)),
+        "class_count": reduce(add, (F.col("alphabet").rlike(pattern).cast("int") for pattern in _CHARACTER_CLASSES)),
+    }
 
 
 def _order_scores() -> dict[str, Column]:
