@@ -44,6 +44,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """Join `rows` to a `table` with few rows per key, and spread the `rows` of busy keys over all tasks.
 
     `how` is inner, left, left_semi or left_anti. The keys of `rows` are counted now, so they should be cheap to read.
+    Rows are dealt by their content, so that a repeated task deals them alike; equal rows therefore stay together.
     """
     salts = F.when(is_busy_key(rows, keys), shuffle_partitions(rows.sparkSession)).otherwise(1).cast("long")
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), salts))
@@ -55,7 +56,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     """Join `rows` to a stored `table`: by broadcast if it is small enough, and as a `salted_join` beyond that."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    return salted_join(possible_matches(rows, table, keys) if how in ("inner", "left_semi") else rows, table, keys, how)
 
 
 def possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
