@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.events import EVENT, EVENT_ORDER, PURCHASE, SESSION, USER
-from tillwatch.fraud.rules import country_changed, purchase_history
+from tillwatch.events import EVENT, EVENT_ORDER, PURCHASE, USER
+from tillwatch.fraud.rules import RULE_COLUMNS, country_changed, purchase_history
 from tillwatch.functions.measures import ratio
 from tillwatch.functions.shop import is_step
 from tillwatch.operators.ranking import first_rows, on_latest_day
@@ -22,11 +22,10 @@ def latest_country_changes(events: DataFrame, count: int = 20) -> DataFrame:
 
     The purchase before may lie on an earlier day, so of those days each user's last purchase is kept.
     """
-    purchases = events.where(is_step(PURCHASE))
+    purchases = events.where(is_step(PURCHASE)).select(*RULE_COLUMNS)
     latest = on_latest_day(purchases)
     last_before = first_rows(purchases.where(~latest), USER, [F.desc(column) for column in EVENT_ORDER], 1)
-    needed = purchases.where(latest).union(last_before.select(purchases.columns))
-    needed = materialize(needed.select(*SESSION, *EVENT_ORDER, "event_date", "event_type", "country", "amount"))
+    needed = materialize(purchases.where(latest).union(last_before.select(purchases.columns)))
     changes = _changes(purchase_history(needed)).where(latest)
     first = first_rows(changes, ["run_id"], ["user_id", *EVENT_ORDER], count).orderBy("run_id", "row_position")
     return first.select(

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.fraud.rules import DEFAULT_RULES, FraudRules, flag_purchases
+from tillwatch.events import PURCHASE
+from tillwatch.fraud.rules import DEFAULT_RULES, RULE_COLUMNS, FraudRules, flag_purchases
+from tillwatch.functions.shop import is_step
 from tillwatch.operators.graph import connected_components, nearest_sources
+from tillwatch.operators.joins import salted_join
 from tillwatch.sources.scratch import materialize
 
 _SESSION_ID = ["run_id", "session_id"]
@@ -25,7 +28,8 @@ def account_groups(events: DataFrame, rules: FraudRules = DEFAULT_RULES) -> Data
     links = members.join(hubs, _SESSION_ID).select("a", F.col("user_id").alias("b"))
     groups = connected_components(links).toDF("user_id", "group_id")
 
-    linked_events = events.join(members.select("user_id").distinct(), "user_id", "left_semi")
+    purchases = events.where(is_step(PURCHASE)).select(*RULE_COLUMNS)
+    linked_events = materialize(salted_join(purchases, members.select("user_id").distinct(), ["user_id"], "left_semi"))
     alerts = flag_purchases(linked_events, rules).groupBy("user_id").agg(F.sum("alert_count").alias("user_alerts"))
     users = materialize(groups.join(alerts, "user_id", "left").fillna({"user_alerts": 0}))
     totals = users.groupBy("group_id").agg(F.count("*").alias("group_size"), F.sum("user_alerts").alias("group_alerts"))

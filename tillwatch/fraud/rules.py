@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.events import PURCHASE, USER
+from tillwatch.events import EVENT_ORDER, PURCHASE, SESSION, USER
 from tillwatch.functions.measures import holds
 from tillwatch.functions.shop import is_step
 from tillwatch.functions.times import utc_clock
@@ -25,6 +25,9 @@ RULE_NAMES = tuple(EVIDENCE_FORMATS)
 HIGH = "high"
 MEDIUM = "medium"
 
+# The columns of an event that the rules and their alerts need.
+RULE_COLUMNS = (*SESSION, *EVENT_ORDER, "event_date", "event_type", "amount", "country")
+
 
 @dataclass(frozen=True)
 class FraudRules:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.cleaning.merge import SilverDelta
 from tillwatch.cleaning.silver import to_silver
 from tillwatch.events import EVENT, PURCHASE, USER
-from tillwatch.fraud.rules import DEFAULT_RULES, FraudRules, raise_alerts
+from tillwatch.fraud.rules import DEFAULT_RULES, RULE_COLUMNS, FraudRules, raise_alerts
 from tillwatch.functions.shop import is_step
 from tillwatch.funnel.mart import daily_funnel
 from tillwatch.operators.joins import DELETED, INSERTED, diff_rows, join_by_hash
@@ -89,7 +89,7 @@ def refresh_fraud_mart(lake: Lake, delta: SilverDelta, rules: FraudRules = DEFAU
     mart.recover(delta.run_ids)
     buyers = materialize(delta.buyers())
     purchases = delta.merged().where(F.col("run_id").isin(delta.run_ids) & is_step(PURCHASE))
-    events = join_by_hash(purchases, buyers, USER, "left_semi")
+    events = materialize(join_by_hash(purchases.select(*RULE_COLUMNS), buyers, USER, "left_semi"))
     stored = join_by_hash(mart.read(delta.run_ids), buyers, USER, "left_semi")
     changes = apply_difference(mart, stored, raise_alerts(events, rules), ["alert_id"], ignore=["detected_at"])
     return changes.select("run_id", "change_type", *changes.select(mart.columns).drop("run_id", "detected_at").columns)

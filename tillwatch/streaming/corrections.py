@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.behaviour.products import CART_WAIT, USER_PRODUCT, cart_matches, product_events
-from tillwatch.events import CART, EVENT, EVENT_ORDER, PURCHASE, SESSION, SESSION_TIMEOUT, USER
-from tillwatch.fraud.rules import DEFAULT_RULES, FraudRules, raise_alerts
+from tillwatch.events import CART, EVENT, EVENT_ORDER, PURCHASE, SESSION_TIMEOUT, USER
+from tillwatch.fraud.rules import DEFAULT_RULES, RULE_COLUMNS, FraudRules, raise_alerts
 from tillwatch.functions.measures import holds
 from tillwatch.functions.shop import is_step
 from tillwatch.functions.times import micros, time_bucket, utc_day
@@ -51,8 +51,8 @@ def start_alerts(
         )
         apply_difference(mart, stored, wanted, ["alert_id"], ignore=["detected_at"])
 
-    columns = [*SESSION, *EVENT_ORDER, "event_date", "event_type", "amount", "country"]
-    return start_batches(events.where(is_step(PURCHASE)).select(columns), store, lake.checkpoint(mart.name), every)
+    purchases = events.where(is_step(PURCHASE)).select(*RULE_COLUMNS)
+    return start_batches(purchases, store, lake.checkpoint(mart.name), every)
 
 
 def _around_batch(purchases: DataFrame, batch_id: int) -> DataFrame:
