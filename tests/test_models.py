@@ -38,8 +38,10 @@ def area_under_roc(rows, label: str, score: str) -> float:
     return (judged[score].rank()[judged[label]].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-def test_the_fraud_score_ranks_the_held_out_week_well(events, labels):
-    trial = score_fraud(events, labels)
+def test_the_fraud_score_ranks_the_held_out_week_well(events, labels, caplog):
+    with caplog.at_level("INFO", "tillwatch"):
+        trial = score_fraud(events, labels)
+    assert f"fraud_score: area under the ROC curve on held-out rows is {trial.area_under_roc}" in caplog.text
     last_week = events.where((F.col("event_type") == "purchase") & (F.col("event_date") >= holdout_start(events)))
     assert_same_rows(trial.scores.select("run_id", "event_id"), last_week.select("run_id", "event_id"))
     assert all(0 <= score <= 1 for (score,) in tuples(trial.scores, "fraud_score"))
@@ -54,7 +56,7 @@ def test_the_fraud_score_ignores_the_verdicts_on_held_out_purchases(spark, awkwa
     assert_same_rows(informed.drop("is_fraud"), blind.drop("is_fraud"))
 
 
-def test_session_conversion_is_predicted_better_than_by_chance(events):
+def test_session_conversion_is_predicted_better_than_by_chance(events, caplog):
     sessions, start = defaultdict(list), holdout_start(events)
     for row in dicts(events.orderBy(*EVENT_ORDER).select(*SESSION, "event_date", "event_type")):
         sessions[tuple(row[column] for column in SESSION)].append((row["event_date"], row["event_type"] == "purchase"))
@@ -63,7 +65,9 @@ def test_session_conversion_is_predicted_better_than_by_chance(events):
         for key, steps in sessions.items()
         if len(steps) >= 3 and steps[0][0] >= start and not any(bought for _, bought in steps[:3])
     ]
-    trial = score_conversion(events)
+    with caplog.at_level("INFO", "tillwatch"):
+        trial = score_conversion(events)
+    assert f"conversion_score: area under the ROC curve on held-out rows is {trial.area_under_roc}" in caplog.text
     assert tuples(trial.scores, *SESSION, "converted") == sorted(expected)
     assert area_under_roc(trial.scores, "converted", "conversion_score") >= 0.6
 
@@ -101,7 +105,7 @@ def test_five_distinct_users_get_five_segments_however_many_share_one(spark):
 
 
 @pytest.mark.parametrize("folder", ["larger_dir", "awkward_dir"])
-def test_suggestions_are_new_to_the_user_and_beat_the_best_sellers(spark, request, folder):
+def test_suggestions_are_new_to_the_user_and_beat_the_best_sellers(spark, request, folder, caplog):
     events = read_silver(spark, request.getfixturevalue(folder))
     seen, later, start = defaultdict(set), defaultdict(set), holdout_start(events)
     contacts = events.where("event_type != 'search' AND product_id IS NOT NULL")
@@ -111,7 +115,9 @@ def test_suggestions_are_new_to_the_user_and_beat_the_best_sellers(spark, reques
     by_popularity = sorted(users, key=lambda product: (-users[product], product))
     popular = {user: [p for p in by_popularity[: 10 + len(own)] if p not in own][:10] for user, own in seen.items()}
 
-    result = recommend_products(events)
+    with caplog.at_level("INFO", "tillwatch"):
+        result = recommend_products(events)
+    assert f"{result.hits} users with a hit, against {result.popularity_hits}" in caplog.text
     suggested = defaultdict(list)
     for user_id, rank, product_id in tuples(result.suggestions, "user_id", "suggestion_rank", "product_id"):
         assert product_id in users and product_id not in seen[user_id] and product_id not in suggested[user_id]
