@@ -35,7 +35,7 @@ def dedup_lines(
     distinct = lines.groupBy("line").agg(F.first("raw").alias("raw"), (F.count("*") > 1).alias("repeated"))
     signatures = materialize(line_simhashes(distinct.where(F.col("raw").rlike(r"[\p{L}\p{N}]")), hash_words))
 
-    similar = similar_line_groups(signatures, lines.select("line", "raw"), min_similarity, hash_words)
+    similar = similar_line_groups(signatures, lines, min_similarity, hash_words)
     equal = signatures.where("repeated").select("line", F.col("line").alias("group"))
     groups = materialize(similar.union(equal).groupBy("line").agg(F.min("group").alias("group")))
     places = materialize(look_up(lines.select("line", F.struct("document", "number").alias("place")), groups, ["line"]))
