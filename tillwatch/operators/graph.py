@@ -52,7 +52,8 @@ def _simple(edges: DataFrame) -> DataFrame:
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
     draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("target")) for end in ("a", "b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("offer"))
-    best_nearby = offers.groupBy("node").agg(F.min("offer").alias("offer")).withColumnRenamed("node", "neighbour")
+    # Spark splits a hot join key only where both sides come straight from a shuffle, so this side is stored first.
+    best_nearby = materialize(offers.groupBy("node").agg(F.min("offer")).toDF("neighbour", "offer"))
     neighbours = edges.select("a", "b").union(edges.select("b", "a")).toDF("node", "neighbour")
     return neighbours.join(best_nearby, "neighbour").groupBy("node").agg(F.min("offer")["target"].alias("target"))
 
