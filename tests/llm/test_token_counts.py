@@ -30,6 +30,11 @@ def count(vocabulary):
     return vocabulary.counter()
 
 
+@pytest.fixture(scope="module")
+def other() -> Tokenizer:
+    return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+
+
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
 @given(TEXTS, st.lists(st.tuples(st.integers(0, 80), st.integers(0, 20), TEXTS), max_size=6), st.integers(1, 9))
 def test_a_tree_always_has_the_count_of_its_whole_text(count, text, edits, leaf_chars):
@@ -48,6 +53,12 @@ def test_an_edit_encodes_only_its_surroundings(count):
     assert tree.encoded_chars - built < 600 and tree.total == count(tree.text)
 
 
+def test_long_white_space_is_counted_as_by_another_library(count, other):
+    for length in (199, 200, 201, 202, 203, 402, 1_200_000):
+        for text in (f"a{' ' * length}b", "a" + "\n" * length):
+            assert TokenTree.build(text, count, 256).total == len(other.encode(text, add_special_tokens=False))
+
+
 def test_stored_trees_take_edits_also_on_odd_rows(spark, vocabulary, count, tmp_path):
     rows = odd_rows()
     count_tokens(with_clashing_columns(corpus(spark, rows)), vocabulary).write.parquet(str(tmp_path / "counted"))
@@ -69,8 +80,7 @@ def test_rows_without_edits_stay_as_they_are(spark, vocabulary):
     ]
 
 
-def test_counts_of_the_sample_corpus_equal_those_of_another_library(spark, sample_dir):
-    other = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+def test_counts_of_the_sample_corpus_equal_those_of_another_library(spark, sample_dir, other):
     docs = queries.read_table(spark, sample_dir, "documents")
     counted = dicts(queries.masked_token_counts(spark, sample_dir).join(docs, "doc_id"))
     assert all(doc["n_tokens"] == len(other.encode(doc["text"], add_special_tokens=False)) for doc in counted)

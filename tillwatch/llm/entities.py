@@ -83,7 +83,7 @@ class _Detector(NamedTuple):
 _NORTH_AMERICAN = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
 # Only scripts that put spaces between words, or an address would swallow the sentence around it.
 _LETTERS = r"\p{Latin}\p{Cyrillic}\p{Greek}"
-_EMAIL = rf"(?<![{_LETTERS}0-9_.%+-])[{_LETTERS}0-9_.%+-]++@(?:[{_LETTERS}0-9-]++\.)+[{_LETTERS}]{{2,}}"
+_EMAIL = rf"(?<![{_LETTERS}0-9_.%+-])[{_LETTERS}0-9_.%+-]++@(?:[{_LETTERS}0-9-]++\.){{1,20}}[{_LETTERS}]{{2,}}"
 _DETECTORS = (
     _Detector(EMAIL, "@", _EMAIL, str.lower),
     _Detector(IBAN, "[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),

@@ -18,8 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tillwatch.llm.documents import unused_name, with_fields
 from tillwatch.llm.token_tree import TokenTree
 
-# How byte-level BPE vocabularies in the manner of GPT-2 cut a text into pre-tokens.
-PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies in the manner of GPT-2 cut a text into pre-tokens. Taking long white space in
+# strides changes no match, but keeps the matcher from running out of stack.
+PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{200}(?=\s\s))*\s+(?!\S)|\s+"""
 
 EDITS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "replacement": pa.string()}))
 _TREE = pa.struct({"chars": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32())})
