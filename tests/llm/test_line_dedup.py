@@ -11,6 +11,7 @@ from xxhash import xxh64_intdigest
 from tests.llm.corpus import corpus, groups_of, numbered, odd_rows, prose, row, with_clashing_columns, word
 from tests.rows import dicts, frame, tuples
 from tests.sessions import UNAIDED, measured, session_settings
+from tillwatch.llm.edit_similarity import are_similar
 from tillwatch.llm.line_dedup import dedup_lines, similar_line_groups
 from tillwatch.llm.line_hashes import SHORT_LINE_BYTES, buckets, line_simhashes
 
@@ -43,6 +44,19 @@ def test_a_bit_is_set_if_over_half_the_distinct_features_have_it(spark):
             assert value & MASK == sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes))
 
 
+@pytest.mark.parametrize("limit", [0.5, 0.8, 0.95])
+def test_the_similarity_test_agrees_with_the_plain_edit_distance(spark, limit):
+    random, rows = Random(3), []
+    vocabulary = ["a", "of", "é😀", "there", "longer", "longest"]
+    for _ in range(400):
+        words = random.choices(vocabulary, k=random.randint(1, 30))
+        edited = [random.choices(vocabulary, k=random.randrange(4)) if random.random() < 0.2 else [w] for w in words]
+        left, right = " ".join(words), " ".join(sum(edited, [])) or "a"
+        rows.append({"left": left, "right": right, "expected": bool(edit_similarity(left, right) >= limit - 1e-12)})
+    pairs = frame(spark, rows, "left string, right string, expected boolean")
+    assert pairs.where(~are_similar(F.col("left"), F.col("right"), limit).eqNullSafe(F.col("expected"))).isEmpty()
+
+
 def test_hashes_within_five_bits_always_share_a_bucket(spark):
     random = Random(0)
     flips = [sum(1 << bit for bit in random.sample(range(128), 5)) for _ in range(2000)]

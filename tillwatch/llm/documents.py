@@ -5,6 +5,8 @@ the same result. Rows that share only the id are different documents. An operato
 except those that have the name of one of its results, which it replaces.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +48,11 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once even if it is looked at for every element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
 def seeded_fraction(seed: int, *columns: Column | str) -> Column:
     """A number from 0 up to 1 that looks random but depends only on the seed and the columns."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(1 << 53)

@@ -8,14 +8,13 @@ connected group keeps its first occurrence.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.documents import document_key, join_findings
+from tillwatch.llm.documents import bound, document_key, join_findings
+from tillwatch.llm.edit_similarity import are_similar
 from tillwatch.llm.line_hashes import buckets, differing_bits, line_simhashes, normalised
 from tillwatch.operators.graph import connected_components
 from tillwatch.operators.joins import look_up, salted_join
 from tillwatch.sources.scratch import materialize
 
-_LOOKAHEAD_WORDS = 8
-
 
 def dedup_lines(
     docs: DataFrame, min_similarity: float = 0.8, hash_words: int = 2, dropped_column: str = "dropped_lines"
@@ -47,8 +46,7 @@ def dedup_lines(
         numbers = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), dropped_column)
         return F.array_join(F.transform(numbers, lambda number: pieces[number]), "\n")
 
-    # The array of one element binds the split text to a variable, so that it is split once and not once per line.
-    shortened = F.transform(F.array(F.split("text", "\n")), remaining)[0]
+    shortened = bound(F.split("text", "\n"), remaining)
     text = F.when(F.col(dropped_column).isNull(), F.col("text")).otherwise(shortened)
     numbers = F.coalesce(dropped_column, F.array())
     return join_findings(docs, dropped).withColumns({"text": text, dropped_column: numbers})
@@ -97,21 +95,4 @@ def _pairs_across_groups(members: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs (`a`, `b`) whose normalised texts have at least this edit similarity. Leaders are on side `a`."""
     pairs = salted_join(pairs, texts.toDF("a", "text_a"), ["a"]).join(texts.toDF("b", "text_b"), "b")
-    longer = F.greatest(F.length("text_a"), F.length("text_b"))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
-    # The cheap bound settles most pairs, which spares them the quadratic search for the exact distance.
-    bounded = F.exists(F.array(F.split("text_b", " ")), lambda words: _distance_bound(words) <= allowed)
-    distance = F.call_function("levenshtein", F.col("text_a"), F.col("text_b"), allowed)
-    return pairs.where(bounded | (distance >= 0)).select("a", "b")
-
-
-def _distance_bound(words_b: Column) -> Column:
-    """The cost of one way to edit: keep the words that a greedy walk pairs up, and delete and insert all others."""
-
-    def step(walk: Column, word: Column) -> Column:
-        ahead = F.array_position(F.slice(words_b, walk["next"], _LOOKAHEAD_WORDS), word).cast("int")
-        kept = F.when(ahead > 0, F.length(word) + 1).otherwise(0)
-        return F.struct((walk["next"] + ahead).alias("next"), (walk["kept"] + kept).alias("kept"))
-
-    walk = F.aggregate(F.split("text_a", " "), F.struct(F.lit(1).alias("next"), F.lit(0).alias("kept")), step)
-    return F.length("text_a") + F.length("text_b") + 2 - 2 * walk["kept"]
+    return pairs.where(are_similar(F.col("text_a"), F.col("text_b"), min_similarity)).select("a", "b")
