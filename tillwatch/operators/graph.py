@@ -9,10 +9,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import look_up
+from tillwatch.operators.joins import look_up, salted_join
 from tillwatch.operators.keys import key_bucket
 from tillwatch.sources.scratch import materialize, scratch_folder
 
+_EDGES_PER_FILE = 250_000
 _ROWS_PER_BUCKET = 500_000
 _MIN_BUCKETS = 16
 
@@ -26,12 +27,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes = []
     edges = materialize(_simple(edges))
-    while not edges.isEmpty():
-        moves = materialize(_moves(edges, seed=len(passes)))
+    while size := edges.count():
+        # The graph shrinks fast, and its last passes should not be written as thousands of nearly empty files.
+        files = max(edges.sparkSession.sparkContext.defaultParallelism, size // _EDGES_PER_FILE)
+        moves = _moves(edges, len(passes), files)
         passes.append(moves)
         for end in ("a", "b"):
             edges = edges.join(moves.toDF(end, "target"), end).withColumn(end, F.col("target")).drop("target")
-        edges = materialize(_simple(edges))
+        edges = materialize(_simple(edges).coalesce(files))
     if not passes:
         return edges.toDF("node", "component")
 
@@ -41,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = followed.select("node", F.coalesce("root", "target").alias("target"))
     roots = materialize(roots)
     names = roots.groupBy("target").agg(F.min("node").alias("component"))
-    return roots.join(names, "target").select("node", "component")
+    return salted_join(roots, names, ["target"]).select("node", "component")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -49,13 +52,14 @@ def _simple(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
+def _moves(edges: DataFrame, seed: int, files: int) -> DataFrame:
     draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("target")) for end in ("a", "b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("offer"))
     # Spark splits a hot join key only where both sides come straight from a shuffle, so this side is stored first.
-    best_nearby = materialize(offers.groupBy("node").agg(F.min("offer")).toDF("neighbour", "offer"))
+    best_nearby = materialize(offers.groupBy("node").agg(F.min("offer")).toDF("neighbour", "offer").coalesce(files))
     neighbours = edges.select("a", "b").union(edges.select("b", "a")).toDF("node", "neighbour")
-    return neighbours.join(best_nearby, "neighbour").groupBy("node").agg(F.min("offer")["target"].alias("target"))
+    moves = neighbours.join(best_nearby, "neighbour").groupBy("node").agg(F.min("offer")["target"].alias("target"))
+    return materialize(moves.coalesce(files))
 
 
 def nearest_sources(memberships: DataFrame, group: Sequence[str], sources: DataFrame) -> DataFrame:
