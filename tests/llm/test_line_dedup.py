@@ -12,7 +12,7 @@ from tests.llm.corpus import corpus, groups_of, numbered, odd_rows, prose, row,
 from tests.rows import dicts, frame, tuples
 from tests.sessions import UNAIDED, measured, session_settings
 from tillwatch.llm.edit_similarity import are_similar
-from tillwatch.llm.line_dedup import dedup_lines, similar_line_groups
+from tillwatch.llm.line_dedup import bucket_members, dedup_lines, similar_line_groups
 from tillwatch.llm.line_hashes import SHORT_LINE_BYTES, buckets, line_simhashes
 
 MASK = (1 << 64) - 1
@@ -75,9 +75,9 @@ def test_groups_are_those_of_all_pairs_even_if_unrelated_lines_share_every_bucke
             place = random.randrange(len(words))
             words[place : place + random.randrange(3)] = [word(random) for _ in range(random.randint(1, 3))]
     lines = line_table(spark, texts)
-    signatures = lines.select("line", F.lit([0]).cast("array<long>").alias("simhash"))
+    members = bucket_members(lines.select("line", F.lit([0]).cast("array<long>").alias("simhash")), 1)
     with session_settings(spark, settings):
-        found = tuples(similar_line_groups(signatures, lines, 0.8, 1), "line", "group")
+        found = tuples(similar_line_groups(members, lines, 0.8, 1), "line", "group")
     pairs = combinations(range(len(texts)), 2)
     groups = groups_of(range(len(texts)), ((a, b) for a, b in pairs if edit_similarity(texts[a], texts[b]) >= 0.8))
     assert found == [(line, min(group)) for line, group in groups.items() if len(group) > 1]

@@ -26,18 +26,24 @@ def dedup_lines(
     last, and there the earliest. More `hash_words` find more of the similar lines, at six bucket keys per line
     each. Lines are told apart by a 64-bit hash.
 
-    Lines without a letter or digit always stay, and so do null texts. A text that loses every line becomes empty.
-    Repeated rows are one document and get the same result.
+    Lines without a letter, mark or digit always stay, and so do null texts. A text that loses every line becomes
+    empty. Repeated rows are one document and get the same result.
     """
     lines = docs.select(document_key(), "text").select("document", F.posexplode(F.split("text", "\n")))
     lines = lines.toDF("document", "number", "raw").withColumn("line", F.xxhash64("raw"))
     distinct = lines.groupBy("line").agg(F.first("raw").alias("raw"), (F.count("*") > 1).alias("repeated"))
-    signatures = materialize(line_simhashes(distinct.where(F.col("raw").rlike(r"[\p{L}\p{N}]")), hash_words))
-
-    similar = similar_line_groups(signatures, lines, min_similarity, hash_words)
-    equal = signatures.where("repeated").select("line", F.col("line").alias("group"))
-    groups = materialize(similar.union(equal).groupBy("line").agg(F.min("group").alias("group")))
-    places = materialize(look_up(lines.select("line", F.struct("document", "number").alias("place")), groups, ["line"]))
+    signatures = materialize(line_simhashes(distinct, hash_words))
+
+    # One more pass fetches the places of all lines that may have a duplicate, and the texts of those to be compared.
+    members = bucket_members(signatures, hash_words)
+    wanted = members.select("line", F.lit(True).alias("compared"))
+    wanted = wanted.union(signatures.where("repeated").select("line", F.lit(False)))
+    wanted = materialize(wanted.groupBy("line").agg(F.bool_or("compared").alias("compared")))
+    place, raw = F.struct("document", "number").alias("place"), F.when(F.col("compared"), F.col("raw")).alias("raw")
+    fetched = materialize(look_up(lines, wanted, ["line"]).select("line", place, raw))
+
+    groups = similar_line_groups(members, fetched.where("raw IS NOT NULL"), min_similarity, hash_words)
+    places = _with_group(fetched.drop("raw"), groups)
     firsts = places.groupBy("group").agg(F.min("place").alias("first"))
     repeats = salted_join(places, firsts, ["group"]).where("place != first")
     dropped = repeats.groupBy("place.document").agg(F.sort_array(F.collect_set("place.number")).alias(dropped_column))
@@ -52,17 +58,20 @@ def dedup_lines(
     return join_findings(docs, dropped).withColumns({"text": text, dropped_column: numbers})
 
 
-def similar_line_groups(signatures: DataFrame, lines: DataFrame, min_similarity: float, hash_words: int) -> DataFrame:
-    """The smallest line of its `group` for each `line` that is linked to another, given `simhash` and `raw` texts.
+def bucket_members(signatures: DataFrame, hash_words: int) -> DataFrame:
+    """Each `line` and its `simhash`, once for every `bucket` that it shares with another line."""
+    keys = signatures.select("line", "simhash", F.explode(buckets(F.col("simhash"), hash_words)).alias("bucket"))
+    shared = keys.groupBy("bucket").count().where("count > 1").select("bucket")
+    return materialize(look_up(keys, materialize(shared), ["bucket"], "left_semi"))
+
+
+def similar_line_groups(members: DataFrame, lines: DataFrame, min_similarity: float, hash_words: int) -> DataFrame:
+    """The smallest line of its `group` for each `line` that is linked to another, given the members' `raw` texts.
 
     First each line is compared with one leader per bucket, which joins a large family of variants in linear work.
     Then only pairs that are still in different groups are compared, so the groups are those of all pairs.
     """
-    keys = signatures.select("line", "simhash", F.explode(buckets(F.col("simhash"), hash_words)).alias("bucket"))
-    shared = keys.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = materialize(look_up(keys, materialize(shared), ["bucket"], "left_semi"))
-    suspects = look_up(lines, materialize(members.select("line").distinct()), ["line"], "left_semi")
-    texts = materialize(suspects.dropDuplicates(["line"]).select("line", normalised("raw").alias("text")))
+    texts = materialize(lines.dropDuplicates(["line"]).select("line", normalised("raw").alias("text")))
 
     def links(pairs: DataFrame) -> DataFrame:
         close = pairs.where(differing_bits(F.col("simhash"), F.col("other.simhash"), hash_words) <= 16 * hash_words)
@@ -73,8 +82,7 @@ def similar_line_groups(signatures: DataFrame, lines: DataFrame, min_similarity:
     followers = materialize(salted_join(members, leaders, ["bucket"]).where("line != other.line"))
     groups = _components(links(followers))
 
-    followers = followers.drop("other").join(groups, "line", "left").withColumn("group", F.coalesce("group", "line"))
-    later_links = links(_pairs_across_groups(materialize(followers)))
+    later_links = links(_pairs_across_groups(_with_group(followers.drop("other"), groups)))
     return groups if later_links.isEmpty() else _components(groups.toDF("a", "b").union(later_links))
 
 
@@ -82,6 +90,10 @@ def _components(links: DataFrame) -> DataFrame:
     return materialize(connected_components(links).toDF("line", "group"))
 
 
+def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    return materialize(look_up(rows, groups, ["line"], "left").withColumn("group", F.coalesce("group", "line")))
+
+
 def _pairs_across_groups(members: DataFrame) -> DataFrame:
     """Each member of a bucket with every `other` of another group. The bucket's largest group never meets itself."""
     sizes = members.groupBy("bucket", "group").count()

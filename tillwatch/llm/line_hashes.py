@@ -33,31 +33,39 @@ def normalised(raw: str) -> Column:
 def line_simhashes(lines: DataFrame, hash_words: int) -> DataFrame:
     """Replace the `raw` text of distinct lines by its `simhash`: the bits set in over half its features' hashes.
 
-    The features are the distinct words or trigrams of the normalised line. Where there are more than a lane can
-    count, they are represented by those with the smallest hashes.
+    Lines of which normalising leaves nothing get no row.
     """
-    others = lines.drop("raw").columns
-    trigrams = "transform(sequence(1, greatest(length(text) - 2, 1)), start -> xxhash64(substring(text, start, 3)))"
-    words = "transform(split(CAST(text AS STRING), ' '), word -> xxhash64(word))"
-    features = f"array_distinct(IF(length(text) <= {SHORT_LINE_BYTES}, {trigrams}, {words}))"
-    voters = f"IF(size(features) > {_MAX_VOTERS}, slice(sort_array(features), 1, {_MAX_VOTERS}), features)"
-    votes = (
-        lines.withColumn("text", normalised("raw").cast("binary"))
-        .withColumn("features", F.expr(features))
-        .selectExpr(*others, f"explode({voters}) AS feature")
-        .selectExpr(*others, *(f"xxhash64(feature, {word}) AS hash_{word}" for word in range(hash_words)))
-    )
+    others, words = lines.drop("raw").columns, range(hash_words)
+    texts = lines.withColumn("text", normalised("raw").cast("binary"))
+    triples = _with_features(texts).withColumn("voters", F.size("features"))
+    triples = triples.withColumn("first", F.expr("explode(IF(voters > 0, sequence(0, voters - 1, 3), NULL))"))
 
-    def majorities(word: int, shift: int) -> str:
-        # Each lane is topped up so that it reaches the majority bit exactly if it holds over half the votes.
-        counts = f"sum(shiftrightunsigned(hash_{word}, {shift}) & {_LANE_ONES})"
-        top_up = f"({(1 << _MAJORITY_BIT) - 1} - shiftright(count(*), 1)) * {_LANE_ONES}"
-        return f"shiftleft(shiftright({counts} + {top_up}, {_MAJORITY_BIT}) & {_LANE_ONES}, {shift})"
+    # A full adder turns three hashes into two, worth one and two votes a bit, so a third as many rows are summed.
+    def added(word: int) -> list[str]:
+        a, b, c = (f"IF(first + {n} < voters, xxhash64(features[first + {n}], {word}), 0L)" for n in range(3))
+        return [f"{a} ^ {b} ^ {c} AS ones_{word}", f"({a} & {b}) | ({c} & ({a} ^ {b})) AS twos_{word}"]
 
-    simhash = (F.expr(" | ".join(majorities(word, shift) for shift in range(_LANE_BITS))) for word in range(hash_words))
+    def majorities(word: int, shift: int) -> str:
+        ones, twos = (f"shiftrightunsigned({worth}_{word}, {shift}) & {_LANE_ONES}" for worth in ("ones", "twos"))
+        lanes = f"sum((({ones}) | shiftleft({twos}, 1)) + head_start)"
+        return f"shiftleft(shiftright({lanes}, {_MAJORITY_BIT}) & {_LANE_ONES}, {shift})"
+
+    # With this head start, a lane reaches the majority bit exactly if it gets over half the votes.
+    head_start = f"IF(first = 0, {(1 << _MAJORITY_BIT) - 1} - shiftright(voters, 1), 0) * {_LANE_ONES} AS head_start"
+    votes = triples.selectExpr(*others, head_start, *(plane for word in words for plane in added(word)))
+    simhash = (F.expr(" | ".join(majorities(word, shift) for shift in range(_LANE_BITS))) for word in words)
     return votes.groupBy(others).agg(F.array(*simhash).alias("simhash"))
 
 
+def _with_features(texts: DataFrame) -> DataFrame:
+    """Add the hashes of the distinct words or trigrams. If a lane can't count them all, the smallest stand for them."""
+    trigrams = "transform(sequence(1, greatest(length(text) - 2, 1)), start -> xxhash64(substring(text, start, 3)))"
+    words = "transform(split(CAST(text AS STRING), ' '), word -> xxhash64(word))"
+    hashes = f"CASE WHEN length(text) > {SHORT_LINE_BYTES} THEN {words} WHEN length(text) > 0 THEN {trigrams} END"
+    countable = f"IF(size(features) > {_MAX_VOTERS}, slice(sort_array(features), 1, {_MAX_VOTERS}), features)"
+    return texts.withColumn("features", F.expr(f"array_distinct({hashes})")).withColumn("features", F.expr(countable))
+
+
 def buckets(simhash: Column, hash_words: int) -> Column:
     """One key for every two blocks of a word: the number of that choice, and the blocks' bits."""
 
