@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.events import EVENT, EVENT_ORDER, PURCHASE, USER
-from tillwatch.fraud.rules import RULE_COLUMNS, country_changed, purchase_history
+from tillwatch.fraud.rules import RULE_COLUMNS, country_changed
 from tillwatch.functions.measures import ratio
 from tillwatch.functions.shop import is_step
 from tillwatch.operators.ranking import first_rows, on_latest_day
 from tillwatch.operators.timeline import Timeline, with_previous
-from tillwatch.sources.scratch import materialize
 
 
 def _changes(history: DataFrame) -> DataFrame:
@@ -25,8 +24,9 @@ def latest_country_changes(events: DataFrame, count: int = 20) -> DataFrame:
     purchases = events.where(is_step(PURCHASE)).select(*RULE_COLUMNS)
     latest = on_latest_day(purchases)
     last_before = first_rows(purchases.where(~latest), USER, [F.desc(column) for column in EVENT_ORDER], 1)
-    needed = materialize(purchases.where(latest).union(last_before.select(purchases.columns)))
-    changes = _changes(purchase_history(needed)).where(latest)
+    timeline, on_the_day = Timeline(USER), purchases.where(latest)
+    needed = on_the_day.union(last_before.select(purchases.columns))
+    changes = _changes(with_previous(needed, timeline, ["country"], cuts=timeline.cuts(on_the_day))).where(latest)
     first = first_rows(changes, ["run_id"], ["user_id", *EVENT_ORDER], count).orderBy("run_id", "row_position")
     return first.select(
         *EVENT, "event_date", "event_time", "user_id", "session_id", "prev_country", "current_country", "amount"

@@ -121,13 +121,18 @@ class Timeline:
 
 
 def with_previous(
-    rows: DataFrame, timeline: Timeline, columns: Sequence[str], names: Sequence[str] = ("previous",)
+    rows: DataFrame,
+    timeline: Timeline,
+    columns: Sequence[str],
+    names: Sequence[str] = ("previous",),
+    cuts: Cuts | None = None,
 ) -> DataFrame:
     """Add the `columns` of the row before as the struct `previous`; null for a key's first row.
 
-    With several `names`, the second holds the row two places before, and so on. Each takes one shuffle.
+    With several `names`, the second holds the row two places before, and so on. Each takes one shuffle. `cuts` may
+    be taken from a part of the rows that is cheaper to read.
     """
-    cuts, values = timeline.cuts(rows), F.struct(*columns)
+    cuts, values = cuts or timeline.cuts(rows), F.struct(*columns)
     for name in names:
         rows, values = _with_neighbour(rows, timeline, cuts, values, name, lag=1), F.col(name)
     return rows
