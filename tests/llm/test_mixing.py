@@ -12,7 +12,7 @@ from tests.rows import dicts, frame, tuples
 from tests.sessions import UNAIDED, measured, session_settings
 from tillwatch.llm import queries
 from tillwatch.llm.flow import route_tokens, source_targets
-from tillwatch.llm.mixing import Recipe, mix_sources, word_count
+from tillwatch.llm.mixing import Recipe, mix_sources, plan_mix, word_count
 
 
 def test_what_a_small_source_cannot_take_is_shared_by_weight():
@@ -62,6 +62,8 @@ def test_overlapping_sources_reach_their_targets_with_even_repetition(spark):
         again = mix_sources(docs.repartition(3), other, F.col("tags"), word_count())
         return tuples(again, "doc_id", "epoch", "mix_source")
 
+    plan = plan_mix(docs, recipe, F.col("tags"), word_count()).select("document.doc_id", F.inline("draws"))
+    assert tuples(plan, "doc_id", "epoch", "mix_source") == drawn
     assert redrawn(recipe) == drawn != redrawn(Recipe(recipe.weights, seed=1))
 
 

@@ -29,13 +29,13 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def join_findings(docs: DataFrame, findings: DataFrame, how: str = "left", key: Column | None = None) -> DataFrame:
-    """Join `docs` to `findings`, whose column `document` holds each `key` (the document key) at most once.
+    """Join `docs` to `findings`, whose first column has each `key`, by default the document key, at most once.
 
     Findings that are small enough are broadcast, so that the texts stay where they are. Larger ones cost one
     shuffle of the texts.
     """
     name = unused_name(docs, "document")
-    findings = materialize(findings).withColumnRenamed("document", name)
+    findings = materialize(findings).withColumnRenamed(findings.columns[0], name)
     keyed = docs.withColumn(name, document_key() if key is None else key)
     keyed = keyed.drop(*(column for column in findings.columns if column != name))
     return keyed.join(F.broadcast(findings) if fits_broadcast(findings) else findings, name, how).drop(name)

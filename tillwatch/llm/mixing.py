@@ -10,19 +10,20 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.documents import document_key, join_findings, seeded_fraction, unused_name, with_fields
 from tillwatch.llm.flow import Source, route_tokens, source_targets
-from tillwatch.operators.joins import look_up
+from tillwatch.operators.joins import fits_broadcast, look_up
 from tillwatch.session import shuffle_partitions
 from tillwatch.sources.scratch import materialize
 
-_ROUTES = (
-    "sources array<string>, tape long, "
-    "stretches array<struct<source: string, source_size: long, target: double, start: long, end: long>>"
+_STRETCH = pa.struct(
+    {"source": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "start": pa.int64(), "end": pa.int64()}
 )
+_ROUTE = pa.struct({"sources": pa.list_(pa.string()), "tape": pa.int64(), "stretches": pa.list_(_STRETCH)})
 
 
 @dataclass(frozen=True)
@@ -50,8 +51,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe, sources: Column, size: Column) ->
     targets. Otherwise a source misses its target by at most one document per pattern. Null is a source like any
     other. Documents with no sources or a null or zero size are never drawn. Repeated rows are drawn together.
     """
-    sized = docs.select(_membership(sources).alias("key"), F.greatest(size.cast("long"), F.lit(0)).alias("size"))
-    sized = sized.groupBy("key.document", "key.sources").agg(F.max("size").alias("size"), F.count("*").alias("rows"))
+    tokens = F.greatest(size.cast("long"), F.lit(0))
+    sized = docs.select(document_key(), _pattern(sources).alias("sources"), tokens.alias("size"))
+    sized = sized.groupBy("document", "sources").agg(F.max("size").alias("size"), F.count("*").alias("rows"))
     sized = materialize(sized.withColumn("tokens", F.col("size") * F.col("rows")))
     placed = look_up(_on_tape(sized, recipe.seed), materialize(_routes(sized, recipe)), ["sources"])
 
@@ -66,17 +68,35 @@ def plan_mix(docs: DataFrame, recipe: Recipe, sources: Column, size: Column) ->
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe, sources: Column, size: Column) -> DataFrame:
-    """The mixed corpus: each row of `docs` once for each of its draws in `plan_mix`, with `mix_source` and `epoch`."""
-    name = unused_name(docs, "draws")
-    plan = plan_mix(docs, recipe, sources, size).where(F.size("draws") > 0)
-    draws = plan.select(F.struct("document", "sources").alias("document"), F.col("draws").alias(name))
-    drawn = join_findings(docs, draws, "inner", _membership(sources))
-    return with_fields(drawn, F.explode(name)).drop(name)
+    """The mixed corpus: each row of `docs` once for each of its draws in `plan_mix`, with `mix_source` and `epoch`.
+
+    The documents that share a draw are a range of the seeded order. So only the ends of these ranges are joined to
+    the texts: by broadcast, or salted if there are too many patterns for that.
+    """
+
+    def order(document: Column) -> Column:
+        return F.struct(seeded_fraction(recipe.seed, document).alias("rank"), document.alias("document"))
+
+    name, ends = unused_name(docs, "ranges"), order(F.col("document"))
+    ranges = materialize(
+        plan_mix(docs, recipe, sources, size)
+        .withColumn("draw", F.explode("draws"))
+        .groupBy("sources", "draw")
+        .agg(F.min(ends).alias("first"), F.max(ends).alias("last"))
+        .groupBy("sources")
+        .agg(F.collect_list(F.struct("draw", "first", "last")).alias(name))
+    )
+    own = F.filter(name, lambda taken: order(document_key()).between(taken["first"], taken["last"]))
+    salts = 1 if fits_broadcast(ranges) else shuffle_partitions(docs.sparkSession)
+    salted = ranges.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    key = F.struct(_pattern(sources).alias("sources"), F.pmod(F.hash(document_key()), F.lit(salts)).alias("salt"))
+    sized = docs.where(size.cast("long") > 0)
+    candidates = join_findings(sized, salted.select(F.struct("sources", "salt").alias("key"), name), "inner", key)
+    return with_fields(candidates, F.explode(own["draw"])).drop(name)
 
 
-def _membership(sources: Column) -> Column:
-    pattern = F.array_sort(F.array_distinct(F.coalesce(sources.cast("array<string>"), F.array())))
-    return F.struct(document_key(), pattern.alias("sources"))
+def _pattern(sources: Column) -> Column:
+    return F.array_sort(F.array_distinct(F.coalesce(sources.cast("array<string>"), F.array())))
 
 
 def _routes(sized: DataFrame, recipe: Recipe) -> DataFrame:
@@ -95,7 +115,7 @@ def _routes(sized: DataFrame, recipe: Recipe) -> DataFrame:
         return [(source, source_sizes[source], targets[source], end - given[source], end) for source, end in ends]
 
     routes = [(list(pattern), sizes[pattern], stretches(given)) for pattern, given in flows.items()]
-    return sized.sparkSession.createDataFrame(routes, _ROUTES)
+    return sized.sparkSession.createDataFrame(pa.Table.from_struct_array(pa.array(routes, _ROUTE)))
 
 
 def _on_tape(sized: DataFrame, seed: int) -> DataFrame:
