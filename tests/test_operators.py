@@ -91,6 +91,8 @@ def test_a_key_filter_keeps_all_matches_and_little_else(spark):
     rows, others = spark.range(100_000), spark.range(0, 200_000, 100)
     assert 1000 <= possible_matches(rows, others, ["id"]).count() < 1010
     assert possible_matches(rows, others, ["id"]).where("id % 100 = 0").count() == 1000
+    with pytest.raises(TypeError, match="hash alike"):
+        possible_matches(rows, others.selectExpr("INT(id) AS id"), ["id"])
 
 
 def test_only_a_small_side_is_broadcast(spark, capsys):

@@ -46,6 +46,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     `how` is inner, left, left_semi or left_anti. The keys of `rows` are counted now, so they should be cheap to read.
     Rows are dealt by their content, so that a repeated task deals them alike; equal rows therefore stay together.
     """
+    _require_same_types(rows, table, keys)
     salts = F.when(is_busy_key(rows, keys), shuffle_partitions(rows.sparkSession)).otherwise(1).cast("long")
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -65,6 +66,7 @@ def possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     The keys of `others` are set in a Bloom filter of at most `_FILTER_CELLS` longs, which is broadcast. It lets
     through about one row in a hundred at ten million keys, and more beyond.
     """
+    _require_same_types(rows, others, keys)
     cell = key_bucket(keys, _FILTER_CELLS)
     draws = f"xxhash64(1, {', '.join(keys)})"
     bits = F.expr(" | ".join(f"shiftleft(1L, INT(shiftright({draws}, {6 * draw}) & 63))" for draw in range(4)))
@@ -72,6 +74,12 @@ def possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return rows.join(F.broadcast(cells), (cell == F.col("_cell")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
 
 
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    ours, theirs = ([side.schema[key].dataType.simpleString() for key in keys] for side in (left, right))
+    if ours != theirs:
+        raise TypeError(f"keys of the types {ours} and {theirs} would not hash alike; cast one side")
+
+
 def diff_rows(old: DataFrame, new: DataFrame, key: Sequence[str], ignore: Sequence[str] = ()) -> DataFrame:
     """The rows that differ between two versions, with a `change_type` of inserted, updated or deleted.
 
