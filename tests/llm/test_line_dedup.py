@@ -30,6 +30,39 @@ def edit_similarity(left: str, right: str) -> float:
     return 1 - distances[-1] / max(len(left), len(right))
 
 
+def invented_line(random: Random, length: int) -> str:
+    return " ".join(word(random) for _ in range(length))[: length - 1] + "a"
+
+
+def damaged(random: Random, text: str, kind: str) -> str:
+    """A copy with 10 to 20% of the characters changed. The damage is made up for the test."""
+    edits, letters = random.randint(-(-len(text) // 10), len(text) // 5), list(text)
+    if kind == "cut":
+        return text[edits:].strip()
+    start = random.randrange(len(text) - edits)
+    for place in random.sample(range(len(text)), edits) if kind == "typos" else range(start, start + edits):
+        wrong = random.choice("cjqvwxyz")
+        letters[place] = random.choice([wrong, wrong, "", letters[place] + wrong])
+    return " ".join("".join(letters).split())
+
+
+def test_nine_in_ten_barely_similar_pairs_are_found_at_every_length(spark):
+    random, texts, cases = Random(4), [], []
+    for length in (10, 14, 20, 35, 45, 80, 170, 400, 1200):
+        for kind in ("typos", "stretch", "cut") * 100:
+            line = invented_line(random, length)
+            copy = damaged(random, line, kind)
+            texts.append(f"{line}\n{copy}")
+            cases.append((length, kind))
+    docs = numbered(spark, texts)
+    line, copy = (F.split("text", "\n")[number] for number in range(2))
+    similar = docs.where(5 * F.levenshtein(line, copy) <= F.greatest(F.length(line), F.length(copy)))
+    dropped, found = dict(tuples(dedup_lines(docs), "doc_id", "dropped_lines")), {case: [] for case in cases}
+    for (number,) in tuples(similar, "doc_id"):
+        found[cases[number]].append(1 in dropped[number])
+    assert {case: np.mean(hits) for case, hits in found.items() if not np.mean(hits) >= 0.9} == {}
+
+
 def test_a_bit_is_set_if_over_half_the_distinct_features_have_it(spark):
     texts = ["a", "abcd", "día de día", " ".join(f"w{number % 20_000}" for number in range(30_000))]
     for number, simhash in tuples(line_simhashes(line_table(spark, texts), 2), "line", "simhash"):

@@ -1,20 +1,26 @@
 """Removing repeated and nearly repeated lines across a corpus, with built-in functions only.
 
-Equal lines are merged before the first shuffle. Distinct lines are candidates if their SimHashes share a bucket and
-differ in at most a quarter of their bits, and they are linked if their edit similarity is high enough as well. Each
-connected group keeps its first occurrence.
+Equal lines are merged before the first shuffle. Distinct lines are candidates if they share a bucket, by blocks of
+their SimHashes or by pieces of their texts, and their SimHashes are no further apart than the allowed edits explain.
+They are linked if their edit similarity is high enough as well. Each connected group keeps its first occurrence.
 """
 
+from math import acos, pi, sqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.documents import bound, document_key, join_findings
 from tillwatch.llm.edit_similarity import are_similar
-from tillwatch.llm.line_hashes import buckets, differing_bits, line_simhashes, normalised
+from tillwatch.llm.line_hashes import GRAM_CHARS, buckets, differing_bits, line_simhashes, normalised
+from tillwatch.llm.line_pieces import piece_keys
 from tillwatch.operators.graph import connected_components
 from tillwatch.operators.joins import look_up, salted_join
 from tillwatch.sources.scratch import materialize
 
+# It takes this many words of SimHash to tell lines with a fifth of their characters changed from unrelated ones.
+_COMPARED_WORDS = 8
+
 
 def dedup_lines(
     docs: DataFrame, min_similarity: float = 0.8, hash_words: int = 2, dropped_column: str = "dropped_lines"
@@ -23,8 +29,9 @@ def dedup_lines(
 
     Lines end at line feeds, and are compared without regard to case, punctuation and spacing. Edit similarity is 1
     minus the Levenshtein distance over the longer length. The occurrence in the smallest `doc_id` stays, null ids
-    last, and there the earliest. More `hash_words` find more of the similar lines, at six bucket keys per line
-    each. Lines are told apart by a 64-bit hash.
+    last, and there the earliest. Every link is verified, but the search for candidates can miss a pair, most of all
+    one with evenly spread edits; it is laid out for a `min_similarity` of 0.8 or more. Each of the `hash_words` adds
+    six bucket keys per line. Lines are told apart by a 64-bit hash.
 
     Lines without a letter, mark or digit always stay, and so do null texts. A text that loses every line becomes
     empty. Repeated rows are one document and get the same result.
@@ -32,17 +39,19 @@ def dedup_lines(
     lines = docs.select(document_key(), "text").select("document", F.posexplode(F.split("text", "\n")))
     lines = lines.toDF("document", "number", "raw").withColumn("line", F.xxhash64("raw"))
     distinct = lines.groupBy("line").agg(F.first("raw").alias("raw"), (F.count("*") > 1).alias("repeated"))
-    signatures = materialize(line_simhashes(distinct, hash_words))
+    words = max(hash_words, _COMPARED_WORDS)
+    pieces = piece_keys(distinct, min_similarity).hint("merge")
+    signatures = materialize(line_simhashes(distinct, words).join(pieces, "line"))
 
     # One more pass fetches the places of all lines that may have a duplicate, and the texts of those to be compared.
-    members = bucket_members(signatures, hash_words)
+    members = bucket_members(signatures, hash_words, F.col("keys"))
     wanted = members.select("line", F.lit(True).alias("compared"))
     wanted = wanted.union(signatures.where("repeated").select("line", F.lit(False)))
     wanted = materialize(wanted.groupBy("line").agg(F.bool_or("compared").alias("compared")))
     place, raw = F.struct("document", "number").alias("place"), F.when(F.col("compared"), F.col("raw")).alias("raw")
     fetched = materialize(look_up(lines, wanted, ["line"]).select("line", place, raw))
 
-    groups = similar_line_groups(members, fetched.where("raw IS NOT NULL"), min_similarity, hash_words)
+    groups = similar_line_groups(members, fetched.where("raw IS NOT NULL"), min_similarity, words)
     places = _with_group(fetched.drop("raw"), groups)
     firsts = places.groupBy("group").agg(F.min("place").alias("first"))
     repeats = salted_join(places, firsts, ["group"]).where("place != first")
@@ -58,9 +67,10 @@ def dedup_lines(
     return join_findings(docs, dropped).withColumns({"text": text, dropped_column: numbers})
 
 
-def bucket_members(signatures: DataFrame, hash_words: int) -> DataFrame:
+def bucket_members(signatures: DataFrame, hash_words: int, *more_keys: Column) -> DataFrame:
     """Each `line` and its `simhash`, once for every `bucket` that it shares with another line."""
-    keys = signatures.select("line", "simhash", F.explode(buckets(F.col("simhash"), hash_words)).alias("bucket"))
+    all_keys = F.concat(buckets(F.col("simhash"), hash_words), *more_keys)
+    keys = signatures.select("line", "simhash", F.explode(all_keys).alias("bucket"))
     shared = keys.groupBy("bucket").count().where("count > 1").select("bucket")
     return materialize(look_up(keys, materialize(shared), ["bucket"], "left_semi"))
 
@@ -72,14 +82,17 @@ def similar_line_groups(members: DataFrame, lines: DataFrame, min_similarity: fl
     Then only pairs that are still in different groups are compared, so the groups are those of all pairs.
     """
     texts = materialize(lines.dropDuplicates(["line"]).select("line", normalised("raw").alias("text")))
+    # The distance to expect if the allowed edits fall at random places, and two standard deviations on top.
+    bits = 64 * hash_words
+    max_distance = bits * acos(min_similarity**GRAM_CHARS) / pi + sqrt(bits)
 
     def links(pairs: DataFrame) -> DataFrame:
-        close = pairs.where(differing_bits(F.col("simhash"), F.col("other.simhash"), hash_words) <= 16 * hash_words)
+        close = pairs.where(differing_bits(F.col("simhash"), F.col("other.simhash"), hash_words) <= max_distance)
         ends = close.select(F.least("line", "other.line").alias("a"), F.greatest("line", "other.line").alias("b"))
         return materialize(_verified(materialize(ends.distinct()), texts, min_similarity))
 
     leaders = members.groupBy("bucket").agg(F.min(F.struct("line", "simhash")).alias("other"))
-    followers = materialize(salted_join(members, leaders, ["bucket"]).where("line != other.line"))
+    followers = materialize(look_up(members, materialize(leaders), ["bucket"]).where("line != other.line"))
     groups = _components(links(followers))
 
     later_links = links(_pairs_across_groups(_with_group(followers.drop("other"), groups)))
@@ -107,4 +120,6 @@ def _pairs_across_groups(members: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs (`a`, `b`) whose normalised texts have at least this edit similarity. Leaders are on side `a`."""
     pairs = salted_join(pairs, texts.toDF("a", "text_a"), ["a"]).join(texts.toDF("b", "text_b"), "b")
-    return pairs.where(are_similar(F.col("text_a"), F.col("text_b"), min_similarity)).select("a", "b")
+    lengths = F.length("text_a"), F.length("text_b")
+    possible = F.least(*lengths) >= F.greatest(*lengths) * min_similarity - 1
+    return pairs.where(possible & are_similar(F.col("text_a"), F.col("text_b"), min_similarity)).select("a", "b")

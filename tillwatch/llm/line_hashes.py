@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 # Up to this length a line has too few words to outvote a changed one, and its byte trigrams vote instead.
 SHORT_LINE_BYTES = 128
+GRAM_CHARS = 5
 BLOCK_BITS = 16
 
+# Features that are added up within one row, so that few rows are summed. One less than a power of two.
+_BATCH = 15
 # The votes on four bits are counted at once, in the lanes of one long. A lane's top bit stays free, for the sign.
 _LANE_BITS = 16
 _LANE_ONES = sum(1 << shift for shift in range(0, 64, _LANE_BITS))
@@ -30,31 +33,57 @@ def normalised(raw: str) -> Column:
     return F.trim(F.regexp_replace(F.lower(raw), rf"{gap}(?:{gap}+|(?<! ))", " "))
 
 
+def padded(text: Column, spaces: Column) -> Column:
+    """A text with spaces on both sides, at four bytes a character, so that any place is reached in constant time."""
+    margin = F.repeat(F.lit(" "), spaces)
+    return F.encode(F.concat(margin, text, margin), "UTF-32")
+
+
+def gram_hash(text: Column, start: Column, width: Column) -> Column:
+    """The hash of `width` characters of a `padded` text, with `start` counted from 0."""
+    return F.xxhash64(F.substring(text, (4 * start + 1).cast("int"), 4 * width))
+
+
 def line_simhashes(lines: DataFrame, hash_words: int) -> DataFrame:
     """Replace the `raw` text of distinct lines by its `simhash`: the bits set in over half its features' hashes.
 
     Lines of which normalising leaves nothing get no row.
     """
-    others, words = lines.drop("raw").columns, range(hash_words)
+    others = lines.drop("raw").columns
     texts = lines.withColumn("text", normalised("raw").cast("binary"))
-    triples = _with_features(texts).withColumn("voters", F.size("features"))
-    triples = triples.withColumn("first", F.expr("explode(IF(voters > 0, sequence(0, voters - 1, 3), NULL))"))
-
-    # A full adder turns three hashes into two, worth one and two votes a bit, so a third as many rows are summed.
-    def added(word: int) -> list[str]:
-        a, b, c = (f"IF(first + {n} < voters, xxhash64(features[first + {n}], {word}), 0L)" for n in range(3))
-        return [f"{a} ^ {b} ^ {c} AS ones_{word}", f"({a} & {b}) | ({c} & ({a} ^ {b})) AS twos_{word}"]
-
-    def majorities(word: int, shift: int) -> str:
-        ones, twos = (f"shiftrightunsigned({worth}_{word}, {shift}) & {_LANE_ONES}" for worth in ("ones", "twos"))
-        lanes = f"sum((({ones}) | shiftleft({twos}, 1)) + head_start)"
+    batches = _with_features(texts).withColumn("voters", F.size("features"))
+    batches = batches.withColumn("word", F.explode(F.lit(list(range(hash_words)))))
+    batches = batches.withColumn("first", F.expr(f"explode(IF(voters > 0, sequence(0, voters - 1, {_BATCH}), NULL))"))
+    hashes = [f"IF(first + {n} < voters, xxhash64(get(features, first + {n}), word), 0L)" for n in range(_BATCH)]
+    votes, digits = _with_bit_counts(batches, hashes)
+
+    def majorities(shift: int) -> str:
+        bits = (f"shiftrightunsigned({digit}, {shift}) & {_LANE_ONES}" for digit in digits)
+        counts = " | ".join(f"shiftleft({bit}, {place})" for place, bit in enumerate(bits))
+        lanes = f"sum(({counts}) + head_start)"
         return f"shiftleft(shiftright({lanes}, {_MAJORITY_BIT}) & {_LANE_ONES}, {shift})"
 
     # With this head start, a lane reaches the majority bit exactly if it gets over half the votes.
     head_start = f"IF(first = 0, {(1 << _MAJORITY_BIT) - 1} - shiftright(voters, 1), 0) * {_LANE_ONES} AS head_start"
-    votes = triples.selectExpr(*others, head_start, *(plane for word in words for plane in added(word)))
-    simhash = (F.expr(" | ".join(majorities(word, shift) for shift in range(_LANE_BITS))) for word in words)
-    return votes.groupBy(others).agg(F.array(*simhash).alias("simhash"))
+    votes = votes.selectExpr(*others, "word", head_start, *digits)
+    bits = F.expr(" | ".join(majorities(shift) for shift in range(_LANE_BITS)))
+    words = votes.groupBy(*others, "word").agg(bits.alias("bits"))
+    return words.groupBy(others).agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("simhash"))
+
+
+def _with_bit_counts(rows: DataFrame, hashes: list[str]) -> tuple[DataFrame, list[str]]:
+    """Count the hashes that have each bit, by full adders. Also returns the columns of the digits, lowest first."""
+    terms, digits = [f"vote_{number}" for number in range(len(hashes))], []
+    rows = rows.withColumns(dict(zip(terms, map(F.expr, hashes))))
+    while terms:
+        carries = []
+        while len(terms) > 1:
+            a, b, c, *terms = terms
+            rows = rows.selectExpr("*", f"{a} ^ {b} ^ {c} AS {a}s", f"({a} & {b}) | ({c} & ({a} ^ {b})) AS {a}c")
+            terms.append(f"{a}s")
+            carries.append(f"{a}c")
+        digits, terms = digits + terms, carries
+    return rows, digits
 
 
 def _with_features(texts: DataFrame) -> DataFrame:
