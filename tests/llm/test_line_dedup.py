@@ -13,7 +13,7 @@ from tests.rows import dicts, frame, tuples
 from tests.sessions import UNAIDED, measured, session_settings
 from tillwatch.llm.edit_similarity import are_similar
 from tillwatch.llm.line_dedup import bucket_members, dedup_lines, similar_line_groups
-from tillwatch.llm.line_hashes import SHORT_LINE_BYTES, buckets, line_simhashes
+from tillwatch.llm.line_hashes import GRAM_CHARS, buckets, line_simhashes
 
 MASK = (1 << 64) - 1
 
@@ -30,6 +30,18 @@ def edit_similarity(left: str, right: str) -> float:
     return 1 - distances[-1] / max(len(left), len(right))
 
 
+def plain_simhash(line: str, hash_words: int) -> list[int]:
+    text, words = line.center(len(line) + 2 * (GRAM_CHARS - 1)), []
+    grams = {text[start : start + GRAM_CHARS] for start in range(len(text) - GRAM_CHARS + 1)}
+    features = [xxh64_intdigest(gram.encode("utf-32-be"), 42) for gram in grams]
+    for index in range(hash_words):
+        seeds = (xxh64_intdigest(feature.to_bytes(8, "little"), 42) for feature in features)
+        hashes = [xxh64_intdigest(index.to_bytes(4, "little"), seed) for seed in seeds]
+        votes = [sum(found >> bit & 1 for found in hashes) for bit in range(64)]
+        words.append(sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes)))
+    return words
+
+
 def invented_line(random: Random, length: int) -> str:
     return " ".join(word(random) for _ in range(length))[: length - 1] + "a"
 
@@ -66,15 +78,14 @@ def test_nine_in_ten_barely_similar_pairs_are_found_at_every_length(spark):
 def test_a_bit_is_set_if_over_half_the_distinct_features_have_it(spark):
     texts = ["a", "abcd", "día de día", " ".join(f"w{number % 20_000}" for number in range(30_000))]
     for number, simhash in tuples(line_simhashes(line_table(spark, texts), 2), "line", "simhash"):
-        text = texts[number].encode()
-        trigrams = {text[start : start + 3] for start in range(max(len(text) - 2, 1))}
-        parts = trigrams if len(text) <= SHORT_LINE_BYTES else set(text.split())
-        features = [xxh64_intdigest(part, 42) for part in parts]
-        for index, value in enumerate(simhash):
-            seeds = (xxh64_intdigest(feature.to_bytes(8, "little"), 42) for feature in features)
-            hashes = [xxh64_intdigest(index.to_bytes(4, "little"), seed) for seed in seeds]
-            votes = [sum(found >> bit & 1 for found in hashes) for bit in range(64)]
-            assert value & MASK == sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes))
+        assert [value & MASK for value in simhash] == plain_simhash(texts[number], 2)
+
+
+def test_a_line_and_a_slightly_longer_copy_are_linked_at_every_length(spark):
+    random = Random(5)
+    lines = [invented_line(random, length) for length in range(12, 260)]
+    result = dedup_lines(numbered(spark, (f"{line}\n{line} 42" for line in lines)))
+    assert tuples(result, "doc_id", "text") == list(enumerate(lines))
 
 
 @pytest.mark.parametrize("limit", [0.5, 0.8, 0.95])

@@ -12,8 +12,9 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Up to this length a line has too few words to outvote a changed one, and its byte trigrams vote instead.
-SHORT_LINE_BYTES = 128
+from tillwatch.llm.documents import bound
+
+# Lines of every length vote with n-grams of this size. Unrelated long lines would share too many shorter ones.
 GRAM_CHARS = 5
 BLOCK_BITS = 16
 
@@ -50,7 +51,7 @@ def line_simhashes(lines: DataFrame, hash_words: int) -> DataFrame:
     Lines of which normalising leaves nothing get no row.
     """
     others = lines.drop("raw").columns
-    texts = lines.withColumn("text", normalised("raw").cast("binary"))
+    texts = lines.withColumn("text", padded(normalised("raw"), F.lit(GRAM_CHARS - 1)))
     batches = _with_features(texts).withColumn("voters", F.size("features"))
     batches = batches.withColumn("word", F.explode(F.lit(list(range(hash_words)))))
     batches = batches.withColumn("first", F.expr(f"explode(IF(voters > 0, sequence(0, voters - 1, {_BATCH}), NULL))"))
@@ -87,12 +88,15 @@ def _with_bit_counts(rows: DataFrame, hashes: list[str]) -> tuple[DataFrame, lis
 
 
 def _with_features(texts: DataFrame) -> DataFrame:
-    """Add the hashes of the distinct words or trigrams. If a lane can't count them all, the smallest stand for them."""
-    trigrams = "transform(sequence(1, greatest(length(text) - 2, 1)), start -> xxhash64(substring(text, start, 3)))"
-    words = "transform(split(CAST(text AS STRING), ' '), word -> xxhash64(word))"
-    hashes = f"CASE WHEN length(text) > {SHORT_LINE_BYTES} THEN {words} WHEN length(text) > 0 THEN {trigrams} END"
+    """Add the hashes of the distinct n-grams. If a lane can't count them all, the smallest stand for them."""
+    last = F.shiftright(F.length("text"), 2) - GRAM_CHARS
+
+    def grams(text: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), last), lambda start: gram_hash(text, start, F.lit(GRAM_CHARS)))
+
+    features = F.when(last >= GRAM_CHARS - 1, F.array_distinct(bound(F.col("text"), grams)))
     countable = f"IF(size(features) > {_MAX_VOTERS}, slice(sort_array(features), 1, {_MAX_VOTERS}), features)"
-    return texts.withColumn("features", F.expr(f"array_distinct({hashes})")).withColumn("features", F.expr(countable))
+    return texts.withColumn("features", features).withColumn("features", F.expr(countable))
 
 
 def buckets(simhash: Column, hash_words: int) -> Column:
