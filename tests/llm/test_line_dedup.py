@@ -81,6 +81,12 @@ def test_a_bit_is_set_if_over_half_the_distinct_features_have_it(spark):
         assert [value & MASK for value in simhash] == plain_simhash(texts[number], 2)
 
 
+def test_every_feature_of_a_very_long_line_votes(spark):
+    text = " ".join(f"w{number}" for number in range(70_000))
+    [(simhash,)] = tuples(line_simhashes(line_table(spark, [text]), 1), "simhash")
+    assert [value & MASK for value in simhash] == plain_simhash(text, 1)
+
+
 def test_a_line_and_a_slightly_longer_copy_are_linked_at_every_length(spark):
     random = Random(5)
     lines = [invented_line(random, length) for length in range(12, 260)]

@@ -20,11 +20,11 @@ BLOCK_BITS = 16
 
 # Features that are added up within one row, so that few rows are summed. One less than a power of two.
 _BATCH = 15
-# The votes on four bits are counted at once, in the lanes of one long. A lane's top bit stays free, for the sign.
-_LANE_BITS = 16
+# The votes on two bits are counted at once, in the lanes of one long. A lane's top bit stays free, for the sign, and
+# the others can count as many features as an array can hold.
+_LANE_BITS = 32
 _LANE_ONES = sum(1 << shift for shift in range(0, 64, _LANE_BITS))
 _MAJORITY_BIT = _LANE_BITS - 2
-_MAX_VOTERS = (2 << _MAJORITY_BIT) - 1
 
 
 def normalised(raw: str) -> Column:
@@ -88,15 +88,14 @@ def _with_bit_counts(rows: DataFrame, hashes: list[str]) -> tuple[DataFrame, lis
 
 
 def _with_features(texts: DataFrame) -> DataFrame:
-    """Add the hashes of the distinct n-grams. If a lane can't count them all, the smallest stand for them."""
+    """Add the hashes of the distinct n-grams."""
     last = F.shiftright(F.length("text"), 2) - GRAM_CHARS
 
     def grams(text: Column) -> Column:
         return F.transform(F.sequence(F.lit(0), last), lambda start: gram_hash(text, start, F.lit(GRAM_CHARS)))
 
     features = F.when(last >= GRAM_CHARS - 1, F.array_distinct(bound(F.col("text"), grams)))
-    countable = f"IF(size(features) > {_MAX_VOTERS}, slice(sort_array(features), 1, {_MAX_VOTERS}), features)"
-    return texts.withColumn("features", features).withColumn("features", F.expr(countable))
+    return texts.withColumn("features", features)
 
 
 def buckets(simhash: Column, hash_words: int) -> Column:
