@@ -24,7 +24,7 @@ KINDS = {
 
 def known_spans(text: str | None) -> list[str]:
     spans = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, (pattern, group, length)) in enumerate(KINDS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -52,6 +52,17 @@ def test_known_patterns_are_located_by_code_point(spark, tmp_path):
     assert sorted(found, key=repr) == sorted(map(expected, rows), key=repr)
 
 
+def test_an_assignment_spans_its_whole_match_but_only_its_value_must_be_long(spark):
+    # These credentials are made up for the test.
+    texts = ['😀 Token = "0123456789abcdef"', "api_key:made-up-1234", "password = made-up-123"]
+    spans = scan_secrets(numbered(spark, texts)).select("doc_id", F.inline("spans"))
+    assert tuples(spans, "doc_id", "kind", "start", "end") == [
+        (0, "assign", 2, 27),
+        (0, "hex", 11, 27),
+        (1, "assign", 0, 20),
+    ]
+
+
 def test_p_values_of_random_tokens_are_about_uniform(spark):
     random = Random(1)
     rows = [
