@@ -14,6 +14,9 @@ from tests.sessions import UNAIDED, measured, session_settings
 from tillwatch.llm.edit_similarity import are_similar
 from tillwatch.llm.line_dedup import bucket_members, dedup_lines, similar_line_groups
 from tillwatch.llm.line_hashes import GRAM_CHARS, buckets, line_simhashes
+from tillwatch.llm.line_pieces import PASS_SETTING, piece_members, with_sizes
+from tillwatch.sources.files import Files
+from tillwatch.sources.scratch import materialize, scratch_folder, scratch_scope
 
 MASK = (1 << 64) - 1
 
@@ -165,3 +168,31 @@ def test_odd_rows_stay_as_they_are_and_a_very_long_line_can_go(spark):
     rows[-1]["text"] = "Own line"
     assert sorted(dicts(result.select(*rows[0])), key=repr) == sorted(rows, key=repr)
     assert tuples(result.select("document", "line", "group").distinct(), "document", "line") == [("extra", "extra")]
+
+
+def bucket_mates(spark, texts: list[str]) -> set[tuple[int, int]]:
+    table = materialize(with_sizes(line_table(spark, texts).withColumnRenamed("raw", "text")))
+    shared = piece_members(table, 0.8).groupBy("bucket").agg(F.sort_array(F.collect_list("line")).alias("lines"))
+    return {pair for (lines,) in tuples(shared, "lines") for pair in combinations(lines, 2)}
+
+
+def test_scratch_tables_are_smaller_than_the_texts(spark):
+    random = Random(6)
+    texts = [prose(random, 60) for _ in range(2000)]
+    with scratch_scope(spark):
+        scope = scratch_folder(spark, "probe").rpartition("/")[0]
+        assert tuples(dedup_lines(numbered(spark, texts)), "doc_id", "text") == list(enumerate(texts))
+        _, stored = Files(spark, scope).usage(scope)
+    assert 0 < stored < sum(map(len, texts))
+
+
+def test_copies_meet_across_passes_and_lines_that_share_only_a_quotation_rarely_do(spark):
+    random = Random(7)
+    quotation = invented_line(random, 100)
+    lines = [f"{invented_line(random, 140)} {quotation} {invented_line(random, 140)}" for _ in range(100)]
+    texts = lines + [f"{invented_line(random, 35)}{line[35:-35]}{invented_line(random, 35)}" for line in lines[:5]]
+    texts += [damaged(random, line, "typos") for line in lines[5:10]]
+    with session_settings(spark, {PASS_SETTING: "3000"}):
+        mates = bucket_mates(spark, texts)
+    assert {(number, 100 + number) for number in range(10)} <= mates
+    assert len(mates) < 5 * len(texts)
