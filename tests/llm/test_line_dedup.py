@@ -14,7 +14,7 @@ from tests.sessions import UNAIDED, measured, session_settings
 from tillwatch.llm.edit_similarity import are_similar
 from tillwatch.llm.line_dedup import bucket_members, dedup_lines, similar_line_groups
 from tillwatch.llm.line_hashes import GRAM_CHARS, buckets, line_simhashes
-from tillwatch.llm.line_pieces import PASS_SETTING, piece_members, with_sizes
+from tillwatch.llm.line_pieces import PASS_SETTING, ROWS_SETTING, in_passes, piece_members, with_sizes
 from tillwatch.sources.files import Files
 from tillwatch.sources.scratch import materialize, scratch_folder, scratch_scope
 
@@ -196,3 +196,39 @@ def test_copies_meet_across_passes_and_lines_that_share_only_a_quotation_rarely_
         mates = bucket_mates(spark, texts)
     assert {(number, 100 + number) for number in range(10)} <= mates
     assert len(mates) < 5 * len(texts)
+
+
+def test_more_passes_shuffle_no_more_rows(spark):
+    random, shuffled = Random(8), []
+    lines = [invented_line(random, 300) for _ in range(1000)]
+    texts = lines + [f"{line} 42" for line in lines[:10]]
+    for keys in ("100000", "20000"):
+        settings = {PASS_SETTING: keys, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+        with session_settings(spark, settings), measured(spark) as work:
+            assert bucket_mates(spark, texts) == {(number, 1000 + number) for number in range(10)}
+        shuffled.append(work.shuffled)
+    assert shuffled[1] < shuffled[0] + len(texts) / 2
+
+
+def test_lines_of_any_script_are_grouped_without_broadcasting_a_table_of_lines(spark, monkeypatch):
+    random, broadcasts = Random(9), []
+    alphabets = [[chr(first + number) for number in range(24)] for first in (0x61, 0x430, 0x4E00, 0x20000)]
+    lines = ["".join(random.choices(alphabet, k=length)) for alphabet in alphabets for length in (79, 80, 81, 400)]
+    copies = ["".join(char for place, char in enumerate(line, 1) if place % 20) for line in lines]
+    monkeypatch.setattr(F, "broadcast", lambda table: broadcasts.append(table.columns) or table)
+    result = dedup_lines(numbered(spark, map("\n".join, zip(lines, copies))))
+    assert tuples(result, "doc_id", "text") == list(enumerate(lines))
+    assert broadcasts == [["document", "dropped_lines"]]
+
+
+def test_rows_that_outnumber_their_table_are_joined_to_it_in_parts(spark):
+    rows, sizes = spark.range(400).selectExpr("id", "id % 150 AS line"), []
+
+    def step(part):
+        sizes.append(part.count())
+        return part.groupBy("line").count()
+
+    with session_settings(spark, {ROWS_SETTING: "1"}):
+        counts = in_passes(rows, "line", spark.range(150), step)
+    assert tuples(counts, "line", "count") == [(line, 3 if line < 100 else 2) for line in range(150)]
+    assert len(sizes) == 3 and max(sizes) < 200
