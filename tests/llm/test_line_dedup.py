@@ -11,6 +11,7 @@ from xxhash import xxh64_intdigest
 from tests.llm.corpus import corpus, groups_of, numbered, odd_rows, prose, row, with_clashing_columns, word
 from tests.rows import dicts, frame, tuples
 from tests.sessions import UNAIDED, measured, session_settings
+from tillwatch.llm import line_pieces
 from tillwatch.llm.edit_similarity import are_similar
 from tillwatch.llm.line_dedup import bucket_members, dedup_lines, similar_line_groups
 from tillwatch.llm.line_hashes import GRAM_CHARS, buckets, line_simhashes
@@ -232,3 +233,32 @@ def test_rows_that_outnumber_their_table_are_joined_to_it_in_parts(spark):
         counts = in_passes(rows, "line", spark.range(150), step)
     assert tuples(counts, "line", "count") == [(line, 3 if line < 100 else 2) for line in range(150)]
     assert len(sizes) == 3 and max(sizes) < 200
+
+
+def test_passes_pack_only_their_stretch_of_a_line_and_lose_no_key(spark):
+    random = Random(10)
+    texts = [invented_line(random, length) for length in (*range(12, 600, 7), 4000, 20_000)]
+    table = materialize(with_sizes(line_table(spark, texts).withColumnRenamed("raw", "text")))
+    borders = [(0, 1), (-0.3, 0.04), (0.04, 0.5), (0.5, 0.93), (0.93, 1.2)]
+    whole, *passes = ([(kind, lower, upper) for kind in range(1, 8)] for lower, upper in borders)
+
+    def keys(shares):
+        return tuples(line_pieces._keys(table, shares, 0.8), "bucket", "line", "start", "before", "after")
+
+    def blocks(shares):
+        return line_pieces._blocks(table.where("length >= 4000"), shares, 0.8).count()
+
+    dealt = [keys(shares) for shares in passes]
+    assert sorted(sum(dealt, [])) == sorted(keys(whole))
+    for ours, theirs in combinations(dealt, 2):
+        assert {key[0] for key in ours}.isdisjoint(key[0] for key in theirs)
+    assert sum(map(blocks, passes)) < 2 * blocks(whole)
+
+
+def test_steps_are_not_handed_from_session_to_session(spark, monkeypatch):
+    docs, views = numbered(spark, ["Read our terms of use", "Read our term of use"]), []
+    create, settings = type(docs).createGlobalTempView, spark.conf.getAll
+    monkeypatch.setattr(type(docs), "createGlobalTempView", lambda rows, name: views.append(name) or create(rows, name))
+    result = dedup_lines(docs)
+    assert tuples(result, "doc_id", "dropped_lines") == [(0, []), (1, [0])]
+    assert len(views) == 2 and result.sparkSession is spark and spark.conf.getAll == settings
