@@ -2,6 +2,7 @@
 
 from itertools import combinations
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from xxhash import xxh64_intdigest
 from tests.llm.corpus import corpus, groups_of, numbered, odd_rows, prose, row, with_clashing_columns, word
 from tests.rows import dicts, frame, tuples
 from tests.sessions import UNAIDED, measured, session_settings
-from tillwatch.llm import line_pieces
+from tillwatch.llm import line_dedup, line_pieces
 from tillwatch.llm.edit_similarity import are_similar
 from tillwatch.llm.line_dedup import bucket_members, dedup_lines, similar_line_groups
 from tillwatch.llm.line_hashes import GRAM_CHARS, buckets, line_simhashes
@@ -262,3 +263,43 @@ def test_steps_are_not_handed_from_session_to_session(spark, monkeypatch):
     result = dedup_lines(docs)
     assert tuples(result, "doc_id", "dropped_lines") == [(0, []), (1, [0])]
     assert len(views) == 2 and result.sparkSession is spark and spark.conf.getAll == settings
+
+
+def test_lines_that_share_only_a_sentence_are_dismissed_without_the_full_search(spark, monkeypatch):
+    random, rows = Random(11), []
+    sentence = invented_line(random, 40)
+    for length in (200, 400, 2000):
+        for shape in ("{0} {1}", "{1} {0}"):
+            left, right = (shape.format(sentence, "".join(random.choices(ascii_lowercase, k=length))) for _ in range(2))
+            rows.append({"left": left, "right": right})
+    monkeypatch.setattr(F, "call_function", lambda *_: F.raise_error("searched in full").cast("int"))
+    pairs = frame(spark, rows, "left string, right string")
+    assert pairs.where(are_similar(F.col("left"), F.col("right"), 0.8)).isEmpty()
+
+
+def test_pairs_at_the_threshold_are_judged_exactly_if_all_edits_are_at_one_end(spark):
+    random, rows = Random(12), []
+    for length in (5, 20, 100, 600, 605):
+        line = invented_line(random, length)
+        for edits in (length // 5, length // 5 + 1, length - 1):
+            for filler in ("", "😀" * edits):
+                for copy in (filler + line[edits:], line[:-edits] + filler):
+                    rows.append({"left": line, "right": copy, "expected": 5 * edits <= length})
+                    rows.append({"left": copy, "right": line, "expected": 5 * edits <= length})
+    pairs = frame(spark, rows, "left string, right string, expected boolean")
+    assert pairs.where(~are_similar(F.col("left"), F.col("right"), 0.8).eqNullSafe(F.col("expected"))).isEmpty()
+
+
+def test_a_pair_that_meets_in_several_buckets_is_compared_once(spark, monkeypatch):
+    random, verified, compared = Random(13), line_dedup._verified, []
+    lines = line_table(spark, [invented_line(random, 60) for _ in range(3)])
+    rows = [{"line": line, "bucket": bucket, "simhash": [0]} for bucket in range(2) for line in range(bucket, 3)]
+    members = frame(spark, rows, "line long, bucket long, simhash array<long>")
+
+    def recorded(pairs, *rest):
+        compared.extend(tuples(pairs, "a", "b"))
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_verified", recorded)
+    assert similar_line_groups(members.withColumn("pieces", line_pieces.no_pieces()), lines, 0.8, 1).isEmpty()
+    assert sorted(compared) == [(0, 1), (0, 2), (1, 2)]
