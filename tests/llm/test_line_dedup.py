@@ -303,3 +303,20 @@ def test_a_pair_that_meets_in_several_buckets_is_compared_once(spark, monkeypatc
     monkeypatch.setattr(line_dedup, "_verified", recorded)
     assert similar_line_groups(members.withColumn("pieces", line_pieces.no_pieces()), lines, 0.8, 1).isEmpty()
     assert sorted(compared) == [(0, 1), (0, 2), (1, 2)]
+
+
+def test_close_copies_are_accepted_without_any_edit_distance(spark, monkeypatch):
+    random = Random(16)
+    lines = [invented_line(random, length) for length in (40, 200, 600, 5000)]
+    pairs = frame(spark, [{"left": line, "right": f"7 {line} 42"} for line in lines], "left string, right string")
+    for name in ("levenshtein", "call_function"):
+        monkeypatch.setattr(F, name, lambda *_: F.raise_error("distance computed").cast("int"))
+    assert pairs.where(are_similar(F.col("left"), F.col("right"), 0.8)).count() == len(lines)
+
+
+def test_unrelated_lines_are_dismissed_without_a_greedy_edit(spark, monkeypatch):
+    random = Random(17)
+    rows = [{side: invented_line(random, length) for side in ("left", "right")} for length in (200, 700, 3000)]
+    monkeypatch.setattr(F, "aggregate", lambda *_: F.raise_error("edit tried").cast("int"))
+    pairs = frame(spark, rows, "left string, right string")
+    assert pairs.where(are_similar(F.col("left"), F.col("right"), 0.8)).isEmpty()
