@@ -305,6 +305,35 @@ def test_a_pair_that_meets_in_several_buckets_is_compared_once(spark, monkeypatc
     assert sorted(compared) == [(0, 1), (0, 2), (1, 2)]
 
 
+def test_the_few_rows_that_many_tasks_keep_are_stored_together(spark):
+    random = Random(14)
+    lines = [invented_line(random, 100) for _ in range(100)]
+    texts = line_table(spark, lines * 2).withColumnRenamed("raw", "text")
+    keys = line_pieces._shared_keys(materialize(with_sizes(texts).repartition(20)), 0.8)
+    kept = in_passes(spark.range(0, 4000, 1, 40), "id", spark.range(1), lambda part: part.where("id % 100 = 0"))
+    assert tuples(keys.select("line").distinct(), "line") == [(number,) for number in range(200)]
+    assert tuples(kept, "id") == [(number,) for number in range(0, 4000, 100)]
+    assert (len(keys.inputFiles()), len(kept.inputFiles())) == (1, 1)
+
+
+def test_only_buckets_of_over_two_lines_are_searched_for_further_pairs(spark, monkeypatch):
+    random, with_group, searched = Random(15), line_dedup._with_group, []
+    first, second, third = (invented_line(random, 60) for _ in range(3))
+    lines = line_table(spark, [first, second, f"{second} 42", third, f"{third} 42"])
+    content = [(0, 1, 2), (0, 3), (3, 4)]
+    rows = [{"line": line, "bucket": bucket, "simhash": [0]} for bucket, held in enumerate(content) for line in held]
+    members = frame(spark, rows, "line long, bucket long, simhash array<long>")
+
+    def recorded(followers, groups):
+        searched.extend(tuples(followers, "bucket", "line"))
+        return with_group(followers, groups)
+
+    monkeypatch.setattr(line_dedup, "_with_group", recorded)
+    groups = similar_line_groups(members.withColumn("pieces", line_pieces.no_pieces()), lines, 0.8, 1)
+    assert tuples(groups, "line", "group") == [(1, 1), (2, 1), (3, 3), (4, 3)]
+    assert searched == [(0, 1), (0, 2)]
+
+
 def test_close_copies_are_accepted_without_any_edit_distance(spark, monkeypatch):
     random = Random(16)
     lines = [invented_line(random, length) for length in (40, 200, 600, 5000)]
