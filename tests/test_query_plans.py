@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tests.rows import event, silver
 from tests.sessions import session_settings
+from tillwatch.behaviour.sessions import summarise_sessions
 from tillwatch.cleaning.silver import to_silver
 from tillwatch.fraud.reports import latest_rule_summary
 from tillwatch.fraud.rules import HIGH_AMOUNT, raise_alerts
@@ -37,6 +39,13 @@ def test_the_funnel_reads_four_columns_once_and_joins_nothing(awkward_events, pl
     assert "Join" not in text
 
 
+def test_quiet_sessions_are_summarised_one_at_a_time_before_their_only_shuffle(spark, plan):
+    views = [event(f"e{n}", n, "view", session_id=f"s{n // 4}", product_id=f"prod_{n}") for n in range(2000)]
+    text = plan(summarise_sessions(silver(spark, *views)))
+    assert text.count("Exchange") == 1 and re.search(r"Exchange.*SortAggregate.*partial_", text, re.DOTALL)
+    assert "ObjectHashAggregate" not in text
+
+
 def test_all_rules_share_one_scan_of_the_purchases(awkward_events, plan):
     text = plan(raise_alerts(awkward_events))
     assert text.count("FileScan") == 1 and "EqualTo(event_type,purchase)" in text and "search_query" not in text

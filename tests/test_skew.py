@@ -7,6 +7,7 @@ from tests.rows import DAY, event, silver
 from tests.sessions import UNAIDED, measured, session_settings
 from tillwatch.behaviour.journeys import paths_to_purchase, transitions
 from tillwatch.behaviour.products import cart_matches
+from tillwatch.behaviour.sessions import summarise_sessions
 from tillwatch.fraud.rules import raise_alerts
 from tillwatch.funnel.ordered import strict_session_funnel, windowed_user_funnel
 from tillwatch.models.recommendations import recommend_products
@@ -52,6 +53,24 @@ def test_sessions_that_never_buy_are_not_put_in_order_for_paths(spark):
     assert work.shuffled < ROWS and work.largest_task <= 3 * EVEN_SHARE
 
 
+def test_session_summaries_do_not_shuffle_a_row_per_product(spark):
+    views = [event(f"e{n}", n, "view", session_id=f"s{n // 20}", product_id=f"prod_{n}") for n in range(ROWS)]
+    with measured(spark) as work:
+        run(summarise_sessions(silver(spark, *views)))
+    assert work.shuffled < ROWS / 4
+
+
+@pytest.mark.parametrize("products", [1, ROWS // 3])
+def test_session_summaries_spread_the_products_of_an_endless_session(spark, products):
+    endless = [event(f"b{n}", n, user_id="bot", product_id=f"prod_{n % products}") for n in range(ROWS // 3)]
+    others = [event(f"e{n}", n, user_id=f"user_{n // 20}") for n in range(ROWS - len(endless))]
+    with measured(spark) as work:
+        sessions = summarise_sessions(silver(spark, *endless, *others)).collect()
+    assert [row.product_count for row in sessions if row.user_id == "bot"] == [products]
+    assert sum(row.purchase_count for row in sessions) == ROWS
+    assert work.shuffled >= products and work.largest_task <= 3 * EVEN_SHARE
+
+
 def test_all_users_asking_for_the_catalogue_do_not_meet_in_one_task(spark):
     contacts = [event(f"e{n}", n, "view", user_id=f"user_{n}", product_id=f"prod_{n % 997}") for n in range(ROWS)]
     with measured(spark) as work:

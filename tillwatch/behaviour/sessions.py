session_summary: shuffle a quiet session once, as one row

Symptom: Summarising sessions shuffled about three times the size of its input.
Evidence: The distinct product count sent every measure, two event ids included, through two shuffles once per session and product: 712,968 rows (84 MB) and 607,669 rows (71 MB) for 225,360 sessions in 0.05 GB.
Fix: Quiet sessions are aggregated with a set of their products before one shuffle, from sorted rows, so that a task builds one set at a time; for that setting the result belongs to a sibling Spark session. Busy sessions, found by counting the keys first, keep the distinct count that spreads their products over the tasks.
Effect: at 1 GB of input CPU 292 -> 262 s, shuffle 1.61 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.81 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 707 -> 624 s, shuffle 10.01 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 4.88 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 290 -> 252 s, shuffle 1.80 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.81 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -9,9 +9,14 @@ from tillwatch.events import EVENT, EVENT_ORDER, SESSION, SESSION_TIMEOUT, USER
 from tillwatch.functions.measures import money_total
 from tillwatch.functions.shop import purchase_amount, step_counts
 from tillwatch.functions.times import micros
-from tillwatch.operators.keys import KEY_HASH, with_key_hash
+from tillwatch.operators.keys import KEY_HASH, is_busy_key, with_key_hash
 from tillwatch.operators.spans import with_span
 from tillwatch.operators.timeline import Timeline, count_neighbours
+from tillwatch.session import under_settings
+
+# Build one session's set at a time from sorted rows. Spark's default for sets holds many at once, and then falls
+# back to a sort that stores every key twice.
+_SORTED_SETS = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
 
 
 def assign_sessions(events: DataFrame, timeout: timedelta = SESSION_TIMEOUT) -> DataFrame:
@@ -43,7 +48,19 @@ def audit_session_ids(events: DataFrame, timeout: timedelta = SESSION_TIMEOUT) -
 
 
 def summarise_sessions(events: DataFrame) -> DataFrame:
-    """One row per sent session: its span, entry and exit, events per step, products and revenue."""
+    """One row per sent session: its span, entry and exit, events per step, products and revenue.
+
+    A distinct count shuffles a session's measures twice, and once per product. So a quiet session is shuffled as one
+    row with a set of its products, and only a busy one, whose set might not fit in a task, takes the distinct count.
+    The sessions' events are counted now to tell them apart. The result belongs to a sibling of the Spark session.
+    """
+    is_busy = is_busy_key(events, SESSION)
+    quiet = _summarise(events.where(~is_busy), F.size(F.collect_set("product_id")).cast("long"))
+    busy = _summarise(events.where(is_busy), F.count_distinct("product_id"))
+    return under_settings(quiet.union(busy), _SORTED_SETS)
+
+
+def _summarise(events: DataFrame, product_count: Column) -> DataFrame:
     place = F.struct(*EVENT_ORDER, "event_type")
     first, last = F.min(place), F.max(place)
     sessions = with_key_hash(events, SESSION).groupBy(KEY_HASH, *SESSION)
@@ -53,6 +70,6 @@ def summarise_sessions(events: DataFrame) -> DataFrame:
         first["event_type"].alias("entry_type"),
         last["event_type"].alias("exit_type"),
         *step_counts(),
-        F.count_distinct("product_id").alias("product_count"),
+        product_count.alias("product_count"),
         money_total(purchase_amount()).alias("revenue"),
     ).drop(KEY_HASH)
